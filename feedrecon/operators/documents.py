@@ -161,3 +161,34 @@ def oldest_by_status(docs: DataFrame, status: str, limit: int = 100) -> DataFram
 def flatten_state(docs: DataFrame) -> DataFrame:
     """State rows as flat columns: stored event fields, status, comment, time, record id."""
     return docs.select(*ev.flat_state_columns())
+
+
+def requeue(docs: DataFrame, from_status: str, to_status: str, now: dt.datetime | Column) -> DataFrame:
+    """Every state row, with rows in ``from_status`` moved to ``to_status`` at ``now``; adds ``changed``.
+
+    Event, record and comment are kept. A projection, so the state is read
+    once and never shuffled.
+    """
+    hit = F.col("status") == F.lit(from_status)
+    return docs.select(
+        "entity_id",
+        "event",
+        "payload",
+        F.when(hit, F.lit(to_status)).otherwise(F.col("status")).alias("status"),
+        "comment",
+        F.when(hit, _clock(now)).otherwise(F.col("updated_at")).alias("updated_at"),
+        hit.alias("changed"),
+    )
+
+
+def comment_status(docs: DataFrame, status: str, comment: str) -> DataFrame:
+    """Every state row, with ``comment`` set on the rows in ``status``; status and time are kept."""
+    hit = F.col("status") == F.lit(status)
+    return docs.select(
+        "entity_id",
+        "event",
+        "payload",
+        "status",
+        F.when(hit, F.lit(comment)).otherwise(F.col("comment")).alias("comment"),
+        "updated_at",
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedrecon import schemas
 from feedrecon.operators import documents as docs_ops
 from feedrecon.operators import log as log_ops
+from feedrecon.plans import sql_parts as _sql
 from feedrecon.plans import sync
 from feedrecon.session import new_run_dir
 from feedrecon.sources import feed
@@ -177,3 +178,53 @@ def catch_up_paged(store: SyncStore, landed: DataFrame, page_size: int = 1000, m
             break
     return rounds
 
+
+
+# Reference SQL (DuckDB) for the ingestion jobs, over the landed tables.
+_STATE_COLUMNS_SQL = (
+    "entity_id, seq, event_uuid, source_id, registered_at, event_type, municipality, status, comment, "
+    "updated_at, payload.hendelsesidentifikator AS payload_uuid"
+)
+INGEST_FEED_SQL = "WITH " + _sql.INGESTED + f"\nSELECT {_STATE_COLUMNS_SQL} FROM ingested"
+DOCUMENT_UPSERT_SQL = (
+    "WITH "
+    + _sql.INGESTED
+    + """
+SELECT entity_id, seq, event_uuid, event_type, registered_at, status, comment, updated_at,
+       payload.hendelsesidentifikator AS payload_uuid, inserted
+FROM applied"""
+)
+EVENT_LOG_APPEND_SQL = (
+    "WITH "
+    + _sql.LOG
+    + "\nSELECT seq, event_uuid, source_id, entity_id, registered_at, event_type, municipality FROM log"
+)
+EVENT_TRIAGE_SQL = """SELECT seq, event_uuid, entity_id, event_type, registered_at, landed_at,
+       CASE WHEN seq IS NULL THEN 'null_seq' WHEN entity_id IS NULL THEN 'null_entity_id'
+            WHEN event_type IS NULL THEN 'null_event_type' END AS reject_reason
+FROM feed_events"""
+CURSOR_ADVANCE_SQL = "SELECT greatest(coalesce(max(seq), 1), 1) AS cursor FROM feed_events"
+FEED_SCAN_SQL = (
+    "WITH "
+    + _sql.LOG
+    + """
+SELECT seq, event_uuid, source_id, entity_id, registered_at, event_type, municipality FROM log
+WHERE seq > (SELECT max(seq) FROM feed_events WHERE registered_at < TIMESTAMP '2023-12-01 00:00:00')
+ORDER BY seq LIMIT 1000"""
+)
+REVIVED_PROPERTIES_SQL = (
+    "WITH "
+    + _sql.INGESTED
+    + """
+SELECT s.entity_id, s.event.seq AS deleted_seq, i.seq AS revived_seq, i.payload IS NOT NULL AS payload_kept
+FROM property_state s JOIN ingested i ON i.entity_id = s.entity_id
+WHERE s.status = 'SLETTET' AND i.status = 'KREVER_SYNKRONISERING'"""
+)
+CATCH_UP_IN_PAGES_SQL = (
+    "WITH "
+    + _sql.INGESTED
+    + """
+SELECT entity_id, seq, event_type, status, updated_at,
+       CAST((SELECT count(*) FROM log) // 1000 + 1 AS BIGINT) AS rounds
+FROM ingested"""
+)

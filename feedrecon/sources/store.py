@@ -57,10 +57,17 @@ class Commit:
 class SyncStore:
     """Committed batches of one sync, over a base state table."""
 
-    def __init__(self, spark: SparkSession, root: str, base_state: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base_state: DataFrame | None = None,
+        base_log: DataFrame | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_state = base_state
+        self.base_log = base_log
 
     # Paths
 
@@ -100,9 +107,20 @@ class SyncStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def log(self, before: int | None = None) -> DataFrame:
-        """The event log of committed batches: one row per ``seq``."""
+        """The event log: the base log plus the rows of committed batches, one row per ``seq``."""
         paths = [self._path("log", c.batch, c.attempt) for c in self.commits(before)]
-        return self._read(LOG, paths)
+        added = self._read(LOG, paths)
+        if self.base_log is None:
+            return added
+        return self.base_log.select(*LOG.fieldNames()).unionByName(added)
+
+    def write_extra(self, kind: str, batch: int, attempt: str, rows: DataFrame) -> None:
+        """Write a further per-batch table, published by the batch's commit like the others."""
+        rows.write.mode("errorifexists").parquet(self._path(kind, batch, attempt))
+
+    def read_extra(self, kind: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """The rows of a further per-batch table over committed batches."""
+        return self._read(schema, [self._path(kind, c.batch, c.attempt) for c in self.commits(before)])
 
     def quarantine(self, before: int | None = None) -> DataFrame:
         schema = T.StructType(schemas.LANDED_EVENT.fields + [T.StructField("reject_reason", T.StringType())])
