@@ -72,8 +72,11 @@ def ingest_into(work: BatchWork, landed: DataFrame, strict: bool = False, now=No
     changed = docs_ops.document_upsert(work.state(), added, now)
     written = store.write_state_step(work.batch, work.attempt, len(work.changes), changed)
     work.changes.append(written)
-    batch_max = landed.agg(F.max("seq")).first()[0]
-    candidates = [v for v in (work.cursor, batch_max) if v is not None]
+    # Every seq of the batch is either new to the log or already logged, and a
+    # logged seq is never above the cursor, so the new log rows carry the
+    # batch's highest seq whenever it moves the cursor.
+    added_max = added.agg(F.max("seq")).first()[0]
+    candidates = [v for v in (work.cursor, added_max) if v is not None]
     work.cursor = max(candidates) if candidates else None
     return written
 

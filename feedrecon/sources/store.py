@@ -68,6 +68,7 @@ class SyncStore:
         self.root = root.rstrip("/")
         self.base_state = base_state
         self.base_log = base_log
+        self._commits: list[Commit] | None = None
 
     # Paths
 
@@ -81,21 +82,32 @@ class SyncStore:
 
     # Reading
 
-    def commits(self, before: int | None = None) -> list[Commit]:
-        """One commit per batch (the latest attempt), in batch order."""
+    def refresh(self) -> None:
+        """Forget the cached commit rows, to see batches committed by another writer."""
+        self._commits = None
+
+    def _load_commits(self) -> list[Commit]:
         try:
             rows = self.spark.read.schema(COMMIT).parquet(f"{self.root}/commits/*/*").collect()
         except AnalysisException:
             return []
         latest: dict[int, T.Row] = {}
         for row in rows:
-            if before is not None and row.batch >= before:
-                continue
             held = latest.get(row.batch)
             if held is None or row.committed_at > held.committed_at:
                 latest[row.batch] = row
         return [Commit(r.batch, r.attempt, r.cursor, r.steps) for _, r in sorted(latest.items())]
 
+    def commits(self, before: int | None = None) -> list[Commit]:
+        """One commit per batch (the latest attempt), in batch order.
+
+        The commit rows are read once and then kept; this store's own commits
+        are added as they are written.
+        """
+        if self._commits is None:
+            self._commits = self._load_commits()
+        return [c for c in self._commits if before is None or c.batch < before]
+
     def cursor(self, before: int | None = None) -> int | None:
         """The highest ``seq`` seen by committed batches, or None when unset."""
         values = [c.cursor for c in self.commits(before) if c.cursor is not None]
@@ -194,6 +206,8 @@ class SyncStore:
         self.spark.createDataFrame(row, COMMIT).coalesce(1).write.mode("errorifexists").parquet(
             self._path("commits", batch, attempt)
         )
+        known = [c for c in self.commits() if c.batch != batch]
+        self._commits = sorted(known + [Commit(batch, attempt, cursor, steps)], key=lambda c: c.batch)
 
     def next_batch(self) -> int:
         commits = self.commits()
