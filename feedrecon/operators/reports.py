@@ -324,3 +324,77 @@ def payload_units(docs: DataFrame) -> DataFrame:
         F.col("u.bruksenhetsnummer").alias("unit_number"),
         F.col("u.matrikkelUnikIdentifikator").alias("unit_id"),
     )
+
+
+def owner_share_check(docs: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Stored records whose owners' shares do not add up to one whole, or have owners without a share.
+
+    The sum runs over each record's own owner list with array functions, so
+    nothing is shuffled. Shares are fractions ``teller / nevner``; an owner
+    with a missing part or a zero denominator counts as without a share. The
+    total is a double, so it is compared with one within ``tolerance``.
+    """
+    owners = F.col("payload.eieropplysninger")
+
+    def valid(o: Column) -> Column:
+        share = o["eierforhold"]["eierandel"]
+        return share["teller"].isNotNull() & share["nevner"].isNotNull() & (share["nevner"] != 0)
+
+    with_share = F.filter(owners, valid)
+    total = F.aggregate(
+        with_share,
+        F.lit(0.0),
+        lambda acc, o: acc + o["eierforhold"]["eierandel"]["teller"] / o["eierforhold"]["eierandel"]["nevner"],
+    )
+    checked = docs.where(F.col("payload").isNotNull() & (F.size(owners) > 0)).select(
+        "entity_id",
+        "status",
+        F.size(owners).cast("bigint").alias("owners"),
+        (F.size(owners) - F.size(with_share)).cast("bigint").alias("owners_without_share"),
+        total.alias("share_total"),
+    )
+    issue = F.when(F.col("owners_without_share") > 0, F.lit("owner_without_share")).when(
+        F.abs(F.col("share_total") - F.lit(1.0)) > F.lit(tolerance), F.lit("shares_not_whole")
+    )
+    return checked.withColumn("issue", issue).where(F.col("issue").isNotNull())
+
+
+# Record service stop codes by HTTP status: a failure carrying one is not retried.
+def _stopped(status: Column, body: Column) -> Column:
+    return ((status == 403) & body.contains("FFE-005")) | ((status == 404) & body.contains("FFE-007"))
+
+
+def fetch_retry_outcomes(attempts: DataFrame, max_attempts: int = 3) -> DataFrame:
+    """Per API and outcome, the fetches the call log shows and the attempts they used.
+
+    A fetch ends with its final attempt: a success, a failure with a stop
+    code, or the last allowed attempt. Classifying final attempts needs no
+    grouping by URL or event, so a URL polled very often is no hot key.
+    Outcomes: 'success', 'stopped' (stop code), 'timed_out' (last attempt
+    failed by a timeout) and 'exhausted' (last attempt failed otherwise).
+    """
+    status = F.col("http_status")
+    body = F.coalesce(F.col("response_body"), F.lit(""))
+    ok = status.between(200, 299)
+    stopped = _stopped(status, body)
+    last = F.col("attempt") >= F.lit(max_attempts)
+    timed_out = F.coalesce(F.lower(F.col("exception")).contains("timeout"), F.lit(False)) | (
+        F.col("elapsed_ms") >= F.lit(30_000)
+    )
+    outcome = (
+        F.when(ok, F.lit("success"))
+        .when(stopped, F.lit("stopped"))
+        .when(last & timed_out, F.lit("timed_out"))
+        .when(last, F.lit("exhausted"))
+    )
+    return (
+        attempts.withColumn("outcome", outcome)
+        .where(F.col("outcome").isNotNull())
+        .groupBy("api", "outcome")
+        .agg(
+            F.count("*").alias("fetches"),
+            F.sum("attempt").cast("bigint").alias("attempts"),
+            F.max("attempt").cast("int").alias("max_attempt"),
+            F.sum("elapsed_ms").alias("final_attempt_ms"),
+        )
+    )

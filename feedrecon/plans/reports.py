@@ -161,6 +161,16 @@ def payload_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.payload_units(tb.property_state(spark, tables_dir))
 
 
+def owner_share_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored records whose owner shares are incomplete or do not add up to one."""
+    return rep.owner_share_check(tb.property_state(spark, tables_dir))
+
+
+def fetch_retry_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches per API and outcome from the call log, with the attempts they used."""
+    return rep.fetch_retry_outcomes(tb.fetch_attempts(spark, tables_dir))
+
+
 def sync_health_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of the service's gauges after ingestion and enrichment.
 
@@ -331,6 +341,30 @@ FROM u
 UNION ALL
 SELECT entity_id, building_pos, NULL, b.bygningsnummer, b.matrikkelUnikIdentifikator, NULL, NULL
 FROM b WHERE b.bruksenheter IS NULL OR len(b.bruksenheter) = 0"""
+OWNER_SHARE_CHECK_SQL = """WITH c AS (
+  SELECT entity_id, status, CAST(len(payload.eieropplysninger) AS BIGINT) AS owners,
+         CAST(len(list_filter(payload.eieropplysninger, lambda o: o.eierforhold.eierandel.teller IS NOT NULL
+              AND o.eierforhold.eierandel.nevner IS NOT NULL AND o.eierforhold.eierandel.nevner <> 0)) AS BIGINT) AS with_share,
+         list_reduce(list_prepend(0.0::DOUBLE, list_transform(
+              list_filter(payload.eieropplysninger, lambda o: o.eierforhold.eierandel.teller IS NOT NULL
+                  AND o.eierforhold.eierandel.nevner IS NOT NULL AND o.eierforhold.eierandel.nevner <> 0),
+              lambda o: o.eierforhold.eierandel.teller / o.eierforhold.eierandel.nevner)), lambda a, b: a + b) AS share_total
+  FROM property_state WHERE payload IS NOT NULL AND len(payload.eieropplysninger) > 0)
+SELECT entity_id, status, owners, owners - with_share AS owners_without_share, share_total,
+       CASE WHEN owners > with_share THEN 'owner_without_share'
+            WHEN abs(share_total - 1.0) > 1e-9 THEN 'shares_not_whole' END AS issue
+FROM c WHERE owners > with_share OR abs(share_total - 1.0) > 1e-9"""
+FETCH_RETRY_OUTCOMES_SQL = """WITH a AS (
+  SELECT *, CASE WHEN http_status BETWEEN 200 AND 299 THEN 'success'
+                 WHEN (http_status = 403 AND contains(coalesce(response_body, ''), 'FFE-005'))
+                   OR (http_status = 404 AND contains(coalesce(response_body, ''), 'FFE-007')) THEN 'stopped'
+                 WHEN attempt >= 3 AND (coalesce(contains(lower(exception), 'timeout'), false) OR elapsed_ms >= 30000)
+                   THEN 'timed_out'
+                 WHEN attempt >= 3 THEN 'exhausted' END AS outcome
+  FROM fetch_attempts)
+SELECT api, outcome, count(*) AS fetches, CAST(sum(attempt) AS BIGINT) AS attempts,
+       CAST(max(attempt) AS INTEGER) AS max_attempt, sum(elapsed_ms) AS final_attempt_ms
+FROM a WHERE outcome IS NOT NULL GROUP BY api, outcome"""
 SYNC_HEALTH_GAUGES_SQL = (
     "WITH "
     + _sql.ENRICHED
