@@ -45,45 +45,53 @@ def latest_events(log: DataFrame) -> DataFrame:
     )
 
 
+def _upsert_columns(stamp: Column, applies: Column) -> list[Column]:
+    """State columns after applying the latest event ``e`` where ``applies``, else the stored row."""
+    new_event = ev.event_struct("e.")
+    return [
+        F.col("entity_id"),
+        F.when(applies, new_event).otherwise(F.col("event")).alias("event"),
+        F.col("payload"),
+        F.when(applies, ev.status_for_event(F.col("e.event_type"))).otherwise(F.col("status")).alias("status"),
+        F.col("comment"),
+        F.when(applies, stamp).otherwise(F.col("updated_at")).alias("updated_at"),
+    ]
+
+
+def _joined(docs: DataFrame, log: DataFrame, how: str, now) -> tuple[DataFrame, Column, Column]:
+    latest = latest_events(log)
+    stored = docs.select(*STATE_COLUMNS, F.lit(True).alias("_stored"))
+    joined = latest.join(stored, "entity_id", how)
+    clock = _clock(now)
+    stamp = clock if clock is not None else F.coalesce(F.col("e.registered_at"), F.col("e.landed_at"))
+    applies = F.col("e").isNotNull() & (F.col("_stored").isNull() | (F.col("e.seq") > F.col("event.seq")))
+    return joined, stamp, applies
+
+
 def document_upsert(docs: DataFrame, log: DataFrame, now: dt.datetime | Column | None = None) -> DataFrame:
     """State rows changed by each entity's latest accepted event, with an ``inserted`` flag.
 
     An event applies if its entity has no row or its ``seq`` is higher than
     the stored event's; older and repeated events change nothing. Applying
     stores the event, sets status pending ('ny', 'endret') or deleted
-    ('slettet') from any prior status, and keeps payload and comment. The
-    update time is ``now`` or, by default, the event's registration time
-    (its landing time if that is missing).
-    """
-    latest = latest_events(log)
-    clock = _clock(now)
-    stamp = clock if clock is not None else F.coalesce(F.col("e.registered_at"), F.col("e.landed_at"))
-    new_event = ev.event_struct("e.")
-    status = ev.status_for_event(F.col("e.event_type"))
+    ('slettet') from any prior status, and keeps payload and comment (null
+    for a new entity). The update time is ``now`` or, by default, the event's
+    registration time (its landing time if that is missing).
 
-    existing = (
-        docs.join(latest, "entity_id", "inner")
-        .where(F.col("e.seq") > F.col("event.seq"))
-        .select(
-            "entity_id",
-            new_event.alias("event"),
-            "payload",
-            status.alias("status"),
-            "comment",
-            stamp.alias("updated_at"),
-            F.lit(False).alias("inserted"),
-        )
-    )
-    inserted = latest.join(docs.select("entity_id"), "entity_id", "left_anti").select(
-        "entity_id",
-        new_event.alias("event"),
-        F.lit(None).cast(schemas.PAYLOAD).alias("payload"),
-        status.alias("status"),
-        F.lit(None).cast("string").alias("comment"),
-        stamp.alias("updated_at"),
-        F.lit(True).alias("inserted"),
+    One left join of the latest events to the state: each input is read and
+    shuffled once, and adaptive execution may broadcast the state side when
+    it is small.
+    """
+    joined, stamp, applies = _joined(docs, log, "left", now)
+    return joined.where(applies).select(
+        *_upsert_columns(stamp, applies), F.col("_stored").isNull().alias("inserted")
     )
-    return existing.unionByName(inserted)
+
+
+def apply_events(docs: DataFrame, log: DataFrame, now: dt.datetime | Column | None = None) -> DataFrame:
+    """The whole state after :func:`document_upsert`, in one full outer join of state and latest events."""
+    joined, stamp, applies = _joined(docs, log, "full", now)
+    return joined.select(*_upsert_columns(stamp, applies))
 
 
 def replace_rows(docs: DataFrame, changed: DataFrame) -> DataFrame:

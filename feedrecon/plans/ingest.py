@@ -41,7 +41,7 @@ def ingested_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The state after applying the whole landed feed, as a lazy plan (nothing written)."""
     state = tb.property_state(spark, tables_dir)
     log = log_ops.event_log(tb.feed_events(spark, tables_dir))
-    return docs_ops.replace_rows(state, docs_ops.document_upsert(state, log))
+    return docs_ops.apply_events(state, log)
 
 
 def run_ingest(spark: SparkSession, tables_dir: str, job: str = "ingest_feed") -> SyncStore:
@@ -118,14 +118,13 @@ def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revived_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deleted properties that a later event in the feed brings back to pending."""
-    before = tb.property_state(spark, tables_dir).where(F.col("status") == schemas.STATUS_DELETED)
-    log = log_ops.event_log(tb.feed_events(spark, tables_dir))
-    changed = docs_ops.document_upsert(before, log).where(~F.col("inserted"))
-    revived = changed.where(F.col("status") == schemas.STATUS_PENDING)
-    return revived.join(before.select("entity_id", F.col("event.seq").alias("deleted_seq")), "entity_id").select(
+    deleted = tb.property_state(spark, tables_dir).where(F.col("status") == schemas.STATUS_DELETED)
+    latest = docs_ops.latest_events(log_ops.event_log(tb.feed_events(spark, tables_dir)))
+    applied = deleted.join(latest, "entity_id", "inner").where(F.col("e.seq") > F.col("event.seq"))
+    return applied.where(F.col("e.event_type") != schemas.EVENT_DELETED).select(
         "entity_id",
-        "deleted_seq",
-        F.col("event.seq").alias("revived_seq"),
+        F.col("event.seq").alias("deleted_seq"),
+        F.col("e.seq").alias("revived_seq"),
         F.col("payload").isNotNull().alias("payload_kept"),
     )
 
