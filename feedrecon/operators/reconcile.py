@@ -229,3 +229,8 @@ def grace_filter(
     return disc.join(state, "entity_id", "left").where(
         F.col("updated_at").isNull() | (F.col("updated_at") < cutoff)
     ).select(*disc.columns, "updated_at")
+
+
+def discrepancy_count(disc: DataFrame, docs: DataFrame, as_of: dt.datetime | Column, grace: str = "1 day") -> DataFrame:
+    """One row: the number of discrepancies past the grace period."""
+    return grace_filter(disc, docs, as_of, grace).agg(F.count("*").alias("discrepancies"))

@@ -217,17 +217,26 @@ def start_sequence(log: DataFrame, dates: DataFrame) -> DataFrame:
     return dated.unionByName(overall)
 
 
-def feed_lag(landed: DataFrame, cursor_before: dt.datetime, today: dt.date) -> DataFrame:
-    """First ``seq`` registered today (0 if none), the cursor, and their difference.
+def feed_lag(
+    landed: DataFrame, today: dt.date, cursor: int | None = None, cursor_before: dt.datetime | None = None
+) -> DataFrame:
+    """First ``seq`` registered today (0 if none), the consumer's cursor, and their difference.
 
-    The cursor is the highest ``seq`` registered before ``cursor_before``.
+    The cursor is given, or taken as the highest ``seq`` registered before
+    ``cursor_before``. The lag is negative once the consumer has caught up.
     """
     start = F.lit(dt.datetime.combine(today, dt.time())).cast("timestamp_ntz")
+    if cursor is not None:
+        cursor_col = F.lit(cursor).cast("bigint")
+    elif cursor_before is not None:
+        cursor_col = F.max(F.when(F.col("registered_at") < _ts(cursor_before), F.col("seq")))
+    else:
+        raise ValueError("give cursor or cursor_before")
     figures = landed.agg(
         F.coalesce(F.min(F.when(F.col("registered_at") >= start, F.col("seq"))), F.lit(0).cast("bigint")).alias(
             "first_today"
         ),
-        F.max(F.when(F.col("registered_at") < _ts(cursor_before), F.col("seq"))).alias("cursor"),
+        cursor_col.alias("cursor"),
     )
     return figures.select("first_today", "cursor", (F.col("first_today") - F.col("cursor")).alias("lag"))
 

@@ -133,7 +133,7 @@ def start_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cursor's lag behind the first event of 2024-01-13."""
-    return rep.feed_lag(tb.feed_events(spark, tables_dir), LAG_CURSOR_BEFORE, LAG_TODAY)
+    return rep.feed_lag(tb.feed_events(spark, tables_dir), LAG_TODAY, cursor_before=LAG_CURSOR_BEFORE)
 
 
 def fetch_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:

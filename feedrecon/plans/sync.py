@@ -81,15 +81,29 @@ def ingest_into(work: BatchWork, landed: DataFrame, strict: bool = False, now=No
     return written
 
 
-def enrich_into(work: BatchWork, payloads: DataFrame) -> DataFrame:
-    """Enrich every pending row of an open batch from a table of fetched records.
-
-    The fetch results are written first and read back, then matched to the
-    state on ``(entity_id, seq)``; returns the changed rows as written.
+def enrich_into(
+    work: BatchWork,
+    payloads: DataFrame | None = None,
+    fetch=None,
+    concurrency: int = 10,
+    partitions: int = 1,
+) -> DataFrame:
+    """Enrich every pending row of an open batch, from a table of records or a remote service.
+
+    With ``payloads`` the records are looked up by event id; with ``fetch``
+    (see :func:`feedrecon.operators.enrich.payload_fetch`) they are fetched
+    from the executors, at most ``concurrency`` calls at once. The fetch
+    results are written first and read back, so a recomputed plan never
+    calls the service again, then matched to the state on
+    ``(entity_id, seq)``; returns the changed rows as written.
     """
     store = work.store
     state = work.state()
-    results = enrich_ops.payload_lookup(state, payloads)
+    if fetch is not None:
+        pending = enrich_ops.pending_rows(state)
+        results = enrich_ops.payload_fetch(pending, fetch, concurrency=concurrency, partitions=partitions)
+    else:
+        results = enrich_ops.payload_lookup(state, payloads)
     stored = store.write_results(work.batch, work.attempt, results)
     work.results = stored
     changed = docs_ops.apply_fetch_results(state, stored)

@@ -40,6 +40,7 @@ COMMIT = T.StructType(
         T.StructField("cursor", T.LongType()),
         T.StructField("steps", T.IntegerType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("snapshot", T.BooleanType()),
     ]
 )
 
@@ -52,6 +53,7 @@ class Commit:
     attempt: str
     cursor: int | None
     steps: int
+    snapshot: bool = False
 
 
 class SyncStore:
@@ -96,7 +98,7 @@ class SyncStore:
             held = latest.get(row.batch)
             if held is None or row.committed_at > held.committed_at:
                 latest[row.batch] = row
-        return [Commit(r.batch, r.attempt, r.cursor, r.steps) for _, r in sorted(latest.items())]
+        return [Commit(r.batch, r.attempt, r.cursor, r.steps, bool(r.snapshot)) for _, r in sorted(latest.items())]
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """One commit per batch (the latest attempt), in batch order.
@@ -118,13 +120,25 @@ class SyncStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _since_snapshot(self, before: int | None) -> tuple[Commit | None, list[Commit]]:
+        """The newest snapshot commit before ``before`` and the commits after it."""
+        commits = self.commits(before)
+        snaps = [i for i, c in enumerate(commits) if c.snapshot]
+        if not snaps:
+            return None, commits
+        return commits[snaps[-1]], commits[snaps[-1] + 1 :]
+
     def log(self, before: int | None = None) -> DataFrame:
-        """The event log: the base log plus the rows of committed batches, one row per ``seq``."""
-        paths = [self._path("log", c.batch, c.attempt) for c in self.commits(before)]
-        added = self._read(LOG, paths)
-        if self.base_log is None:
+        """The event log: the base log (or latest snapshot) plus later committed batches, one row per ``seq``."""
+        snap, later = self._since_snapshot(before)
+        added = self._read(LOG, [self._path("log", c.batch, c.attempt) for c in later])
+        if snap is not None:
+            base = self.spark.read.schema(LOG).parquet(self._path("snapshot_log", snap.batch, snap.attempt))
+        elif self.base_log is not None:
+            base = self.base_log.select(*LOG.fieldNames())
+        else:
             return added
-        return self.base_log.select(*LOG.fieldNames()).unionByName(added)
+        return base.unionByName(added)
 
     def write_extra(self, kind: str, batch: int, attempt: str, rows: DataFrame) -> None:
         """Write a further per-batch table, published by the batch's commit like the others."""
@@ -140,9 +154,10 @@ class SyncStore:
         return self._read(schema, paths)
 
     def changes(self, before: int | None = None) -> DataFrame:
-        """Committed state changes with their ``batch`` and ``step`` order."""
+        """Committed state changes after the latest snapshot, with their ``batch`` and ``step`` order."""
         frames = []
-        for c in self.commits(before):
+        _, later = self._since_snapshot(before)
+        for c in later:
             for step in range(c.steps):
                 path = self._path("state", c.batch, c.attempt, step)
                 frames.append(
@@ -161,7 +176,10 @@ class SyncStore:
     def state(self, before: int | None = None) -> DataFrame:
         """Current state: the base rows, each replaced by its newest committed change."""
         changes = self.changes(before)
+        snap, _ = self._since_snapshot(before)
         base = self.base_state
+        if snap is not None:
+            base = self.spark.read.schema(schemas.STATE).parquet(self._path("snapshot_state", snap.batch, snap.attempt))
         if base is None:
             base = self.spark.createDataFrame([], schemas.STATE)
         if changes is None:
@@ -200,14 +218,28 @@ class SyncStore:
     def write_quarantine(self, batch: int, attempt: str, rows: DataFrame) -> None:
         rows.write.mode("errorifexists").parquet(self._path("quarantine", batch, attempt))
 
-    def commit(self, batch: int, attempt: str, cursor: int | None, steps: int) -> None:
+    def compact(self) -> int:
+        """Write the current state and log as one snapshot batch; later reads start from it.
+
+        The snapshot is a batch of its own, so readers of earlier batches are
+        unaffected and a failed compaction leaves only unpublished folders.
+        Returns the snapshot's batch id.
+        """
+        batch = self.next_batch()
+        attempt = self.new_attempt()
+        self.state().write.mode("errorifexists").parquet(self._path("snapshot_state", batch, attempt))
+        self.log().write.mode("errorifexists").parquet(self._path("snapshot_log", batch, attempt))
+        self.commit(batch, attempt, self.cursor(), 0, snapshot=True)
+        return batch
+
+    def commit(self, batch: int, attempt: str, cursor: int | None, steps: int, snapshot: bool = False) -> None:
         """Publish a batch: after this row is written, readers see all of its folders."""
-        row = [(batch, attempt, cursor, steps, datetime.now())]
+        row = [(batch, attempt, cursor, steps, datetime.now(), snapshot)]
         self.spark.createDataFrame(row, COMMIT).coalesce(1).write.mode("errorifexists").parquet(
             self._path("commits", batch, attempt)
         )
         known = [c for c in self.commits() if c.batch != batch]
-        self._commits = sorted(known + [Commit(batch, attempt, cursor, steps)], key=lambda c: c.batch)
+        self._commits = sorted(known + [Commit(batch, attempt, cursor, steps, snapshot)], key=lambda c: c.batch)
 
     def next_batch(self) -> int:
         commits = self.commits()

@@ -47,16 +47,20 @@ def status_deltas(state_before: DataFrame, changed: DataFrame) -> DataFrame:
     return old.unionByName(new).groupBy("status").agg(F.sum("delta").alias("delta"))
 
 
-def batch_handler(store: SyncStore, payloads: DataFrame | None = None, count_statuses: bool = False):
-    """The ``foreachBatch`` function: ingest, optionally enrich every pending row, and commit."""
+def batch_handler(store: SyncStore, payloads: DataFrame | None = None, count_statuses: bool = False, fetch=None):
+    """The ``foreachBatch`` function: ingest, optionally enrich every pending row, and commit.
+
+    Enrichment uses the ``payloads`` table, or the remote ``fetch`` function
+    when one is given.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         work = sync.begin_batch(store, batch_id)
         ingested = sync.ingest_into(work, batch)
         if count_statuses:
             store.write_extra("counts", work.batch, work.attempt, status_deltas(work.state_before, ingested))
-        if payloads is not None:
-            sync.enrich_into(work, payloads)
+        if payloads is not None or fetch is not None:
+            sync.enrich_into(work, payloads, fetch=fetch)
         work.commit()
 
     return handle
@@ -86,6 +90,26 @@ def stream_ingest(
     return writer.start()
 
 
+def stream_enrich(
+    feed: DataFrame,
+    store: SyncStore,
+    checkpoint: str,
+    payloads: DataFrame | None = None,
+    fetch=None,
+    processing_time: str | None = "60 seconds",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Start ingestion with enrichment of every pending row after each batch, from a table or a service."""
+    writer = feed.writeStream.foreachBatch(batch_handler(store, payloads, fetch=fetch)).option(
+        "checkpointLocation", checkpoint
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def running_status_counts(store: SyncStore, base_state: DataFrame) -> DataFrame:
     """Rows per status: the base state's counts plus every committed batch's deltas, all four listed."""
     base = base_state.groupBy("status").agg(F.count("*").alias("delta"))

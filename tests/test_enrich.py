@@ -195,3 +195,26 @@ def test_payload_fetch_on_executors(spark):
     assert got[0].payload.hendelsesidentifikator == "u0" and got[0].error is None
     assert got[3].payload is None and "404" in got[3].error and len(got[3].attempts) == 1
     assert got[9].error == schemas.ERROR_MISSING_EVENT_ID and got[9].attempts == []
+
+
+def test_remote_fetch_in_a_batch_and_its_attempt_log(spark):
+    from feedrecon.operators import reports
+
+    store = SyncStore(spark, tempfile.mkdtemp(prefix="store-"), frame(spark, [], schemas.STATE))
+    work = sync.begin_batch(store)
+    sync.ingest_into(work, frame(spark, [landed(1, 1, "ny"), landed(2, 2, "ny"), landed(3, 3, "ny")], schemas.LANDED_EVENT))
+    sync.enrich_into(work, fetch=remote_service, concurrency=2)
+    work.commit()
+    statuses = {r.entity_id: r.status for r in store.state().collect()}
+    assert statuses == {1: schemas.STATUS_SYNCED, 2: schemas.STATUS_FAILED, 3: schemas.STATUS_SYNCED}
+    log = enrich_ops.attempt_log(work.results)
+    assert log.count() == 2 + 1
+    report = {(r.status, r.calls) for r in reports.fetch_latency_report(log.withColumn("status", log.http_status)).collect()}
+    assert ("200", 2) in report and ("403", 1) in report
+
+
+def remote_service(uuid):
+    """A made-up record service: the second event is refused with a stop code."""
+    if uuid == "uuid-2":
+        raise enrich_ops.FetchError("403", 403, "FFE-005")
+    return json.dumps(payload(int(uuid.split("-")[1]), [owner("1")], uuid))

@@ -144,3 +144,18 @@ def test_any_split_gives_the_same_state(spark, events, cut):
     assert states(split) == states(whole)
     assert split.cursor() == whole.cursor()
     assert sorted(r.seq for r in split.log().collect()) == sorted(r.seq for r in whole.log().collect())
+
+
+def test_compaction_keeps_state_log_and_cursor(spark):
+    store = new_store(spark, [state_row(1, [], seq=3)])
+    sync.ingest_batch(store, frame(spark, [landed(4, 1, "endret"), landed(5, 2, "ny")], schemas.LANDED_EVENT))
+    sync.ingest_batch(store, frame(spark, [landed(6, 2, "slettet"), landed(None, 3, "ny")], schemas.LANDED_EVENT))
+    before = states(store)
+    snap = store.compact()
+    reopened = SyncStore(spark, store.root, store.base_state)
+    assert reopened.commits()[-1].snapshot and reopened.commits()[-1].batch == snap
+    assert states(reopened) == before and reopened.cursor() == 6
+    assert sorted(r.seq for r in reopened.log().collect()) == [4, 5, 6]
+    assert reopened.changes() is None
+    sync.ingest_batch(reopened, frame(spark, [landed(7, 1, "slettet"), landed(5, 2, "ny")], schemas.LANDED_EVENT))
+    assert states(reopened) == {1: (7, schemas.STATUS_DELETED), 2: (6, schemas.STATUS_DELETED)}
