@@ -159,3 +159,13 @@ def test_compaction_keeps_state_log_and_cursor(spark):
     assert reopened.changes() is None
     sync.ingest_batch(reopened, frame(spark, [landed(7, 1, "slettet"), landed(5, 2, "ny")], schemas.LANDED_EVENT))
     assert states(reopened) == {1: (7, schemas.STATUS_DELETED), 2: (6, schemas.STATUS_DELETED)}
+
+
+def test_pages_follow_seq_rank(spark):
+    from feedrecon.sources import feed
+
+    seqs = [-5, 3, 4, 70000, 70001, 140000, 9, 65535, 65536]
+    log = spark.createDataFrame([(s,) for s in seqs], "seq bigint")
+    got = {r.seq: r.page for r in feed.assign_pages(log, 2, bucket_size=1 << 16).collect()}
+    want = {s: i // 2 + 1 for i, s in enumerate(sorted(seqs))}
+    assert got == want
