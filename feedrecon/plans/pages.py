@@ -15,8 +15,14 @@ from feedrecon.sources.store import SyncStore
 
 
 def feed_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed events of every usable page, with page id and list position."""
-    return feed.feed_decode(tb.feed_pages(spark, tables_dir))
+    """Typed events of every usable page, with page id and list position.
+
+    Pages with an error status or an unusable body are written to a
+    quarantine table with their ``page_id`` and reason, in a new run folder.
+    """
+    pages = tb.feed_pages(spark, tables_dir)
+    feed.page_quarantine(pages).write.mode("errorifexists").parquet(f"{new_run_dir(spark, 'feed_decode')}/quarantine")
+    return feed.feed_decode(pages)
 
 
 def feed_page_health(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,12 +92,25 @@ def write_csv_export(frame: DataFrame, path: str) -> str:
     return path
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with its declared schema (empty fields become nulls)."""
-    return (
+# Stands in, while reading, for a quoted empty field, so it stays an empty string rather than a null.
+_EMPTY_MARK = "\u0001"
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read an export back with its declared schema: empty fields are nulls, ``""`` is an empty string."""
+    frame = (
         spark.read.schema(schema)
         .option("header", True)
         .option("nullValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("timestampNTZFormat", CSV_TIMESTAMP)
         .csv(path)
     )
+    return frame.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in frame.schema.fields
+        ]
+    )

@@ -18,7 +18,7 @@ def test_csv_round_trip_keeps_leading_zeros_and_nulls(spark):
     assert lines.splitlines()[0] == "entity_id,nr,level_code,person_class,updated_at"
     assert "00012345678" in lines
     back = sorted(tuple(r) for r in sinks.read_csv_export(spark, path, schema).collect())
-    assert back[0] == rows[0] and back[1] == rows[1]
+    assert back == sorted(rows, key=lambda r: r[0])
 
 
 def test_readers_see_the_old_version_until_publish(spark):
