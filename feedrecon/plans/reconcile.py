@@ -203,8 +203,9 @@ def refresh_discrepancies(spark: SparkSession, tables_dir: str) -> DataFrame:
     together, so readers of the previous version see it unchanged until the
     new one is complete. Returns the published discrepancy table.
     """
-    work = enrich.run_enrich(spark, tables_dir, job="refresh_discrepancies")
-    return publish_discrepancies(spark, work.store.state(), tables_dir, f"{work.store.root}/snapshots")
+    root = new_run_dir(spark, "refresh_discrepancies")
+    state = enrich.written_enriched_state(spark, tables_dir, root)
+    return publish_discrepancies(spark, state, tables_dir, f"{root}/snapshots")
 
 
 def publish_discrepancies(spark: SparkSession, state: DataFrame, tables_dir: str, root: str) -> DataFrame:
@@ -232,11 +233,11 @@ def export_patch_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     The export carries each property's last update time (empty without a
     state row). Returns the exported file read back with its types.
     """
-    work = enrich.run_enrich(spark, tables_dir, job="export_patch_file")
-    state = work.store.state()
-    table = publish_discrepancies(spark, state, tables_dir, f"{work.store.root}/snapshots")
+    root = new_run_dir(spark, "export_patch_file")
+    state = enrich.written_enriched_state(spark, tables_dir, root)
+    table = publish_discrepancies(spark, state, tables_dir, f"{root}/snapshots")
     past = rec.grace_filter(table, state, EXPORT_AS_OF)
-    path = sinks.write_csv_export(past.select(*DISCREPANCY, "updated_at"), f"{work.store.root}/export")
+    path = sinks.write_csv_export(past.select(*DISCREPANCY, "updated_at"), f"{root}/export")
     return sinks.read_csv_export(spark, path, EXPORT_SCHEMA)
 
 

@@ -16,6 +16,7 @@ from feedrecon.operators import reports as rep
 from feedrecon.plans import enrich
 from feedrecon.plans import reconcile as rec_plans
 from feedrecon.plans import sql_parts as _sql
+from feedrecon.session import new_run_dir
 from feedrecon.sources import tables as tb
 
 # Clock of the backlog report and the requeue.
@@ -179,9 +180,9 @@ def sync_health_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each figure is a one-row aggregate; they are combined by a union and one
     more aggregate, without joins.
     """
-    work = enrich.run_enrich(spark, tables_dir, job="sync_health_gauges")
-    state = work.store.state()
-    table = rec_plans.publish_discrepancies(spark, state, tables_dir, f"{work.store.root}/snapshots")
+    root = new_run_dir(spark, "sync_health_gauges")
+    state = enrich.written_enriched_state(spark, tables_dir, root)
+    table = rec_plans.publish_discrepancies(spark, state, tables_dir, f"{root}/snapshots")
     past = rec.grace_filter(table, state, rec_plans.EXPORT_AS_OF)
     landed = tb.feed_events(spark, tables_dir)
     start = F.lit(dt.datetime.combine(LAG_TODAY, dt.time())).cast("timestamp_ntz")
