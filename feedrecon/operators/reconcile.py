@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from feedrecon import schemas
 from feedrecon.functions import owners as ow
+from feedrecon.functions.keys import join_spread
 
 DIFF_KEY = ("entity_id", "nr", "level_code")
 
@@ -157,11 +158,21 @@ def person_classes(person_snapshot: DataFrame, other_class: str = schemas.CLASS_
     )
 
 
+def _diff_row_spread() -> Column:
+    """Distinguishes diff rows that share a null ``nr`` (the rest of their key differs)."""
+    return F.xxhash64("entity_id", "level_code", "diff_type")
+
+
+def _join_on_nr(diff: DataFrame, per_nr: DataFrame) -> DataFrame:
+    right = per_nr.withColumnRenamed("nr", "p_nr")
+    return join_spread(diff, right, F.col("nr"), F.col("p_nr"), _diff_row_spread(), "left").drop("p_nr")
+
+
 def known_party_filter(diff: DataFrame, person_snapshot: DataFrame, other_class: str = schemas.CLASS_OTHER) -> DataFrame:
     """Every extra row, and the missing rows whose ``nr`` the register knows as a non-other person."""
     known = person_classes(person_snapshot, other_class).where(F.col("known")).select("nr", F.lit(True).alias("k"))
     return (
-        diff.join(known, "nr", "left")
+        _join_on_nr(diff, known)
         .where((F.col("diff_type") == F.lit(schemas.DIFF_EXTRA)) | F.col("k").isNotNull())
         .select(*DIFF_KEY, "diff_type")
     )
@@ -171,7 +182,7 @@ def party_class_attach(diff: DataFrame, person_snapshot: DataFrame) -> DataFrame
     """One row per distinct class of the row's ``nr`` (null class included); unmatched rows get a null class."""
     classes = person_classes(person_snapshot).select("nr", "classes")
     return (
-        diff.join(classes, "nr", "left")
+        _join_on_nr(diff, classes)
         .select(*DIFF_KEY, "diff_type", F.explode_outer("classes").alias("c"))
         .select(*DIFF_KEY, "diff_type", F.col("c.person_class").alias("person_class"))
     )
@@ -181,7 +192,7 @@ def filter_and_label(diff: DataFrame, person_snapshot: DataFrame, other_class: s
     """:func:`known_party_filter` then :func:`party_class_attach`, with a single join on ``nr``."""
     classes = person_classes(person_snapshot, other_class)
     return (
-        diff.join(classes, "nr", "left")
+        _join_on_nr(diff, classes)
         .where((F.col("diff_type") == F.lit(schemas.DIFF_EXTRA)) | F.coalesce(F.col("known"), F.lit(False)))
         .select(*DIFF_KEY, "diff_type", F.explode_outer("classes").alias("c"))
         .select(*DIFF_KEY, "diff_type", F.col("c.person_class").alias("person_class"))
@@ -225,10 +236,11 @@ def grace_filter(
     hidden. Adds the state row's ``updated_at`` (null without one).
     """
     cutoff = _as_of(as_of) - F.expr(f"INTERVAL {grace}")
-    state = docs.select("entity_id", "updated_at")
-    return disc.join(state, "entity_id", "left").where(
-        F.col("updated_at").isNull() | (F.col("updated_at") < cutoff)
-    ).select(*disc.columns, "updated_at")
+    state = docs.select(F.col("entity_id").alias("s_entity_id"), "updated_at")
+    # Rows without a property id (register rows with a null id) are spread by the rest of their key.
+    spread = F.xxhash64(*[c for c in disc.columns if c != "entity_id"])
+    joined = join_spread(disc, state, F.col("entity_id"), F.col("s_entity_id"), spread, "left")
+    return joined.where(F.col("updated_at").isNull() | (F.col("updated_at") < cutoff)).select(*disc.columns, "updated_at")
 
 
 def discrepancy_count(disc: DataFrame, docs: DataFrame, as_of: dt.datetime | Column, grace: str = "1 day") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedrecon import schemas
+from feedrecon.functions.keys import join_spread
 from feedrecon.operators import reconcile as rec
 from feedrecon.plans import enrich
 from feedrecon.plans import sql_parts as _sql
@@ -116,9 +117,12 @@ def discrepancy_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discrepancies_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discrepancies past grace per municipality of the stored event and direction."""
     past = grace_filter(spark, tables_dir)
-    places = tb.property_state(spark, tables_dir).select("entity_id", F.col("event.municipality").alias("municipality"))
+    places = tb.property_state(spark, tables_dir).select(
+        F.col("entity_id").alias("s_entity_id"), F.col("event.municipality").alias("municipality")
+    )
+    spread = F.xxhash64("nr", "level_code", "diff_type", "person_class")
     return (
-        past.join(places, "entity_id", "left")
+        join_spread(past, places, F.col("entity_id"), F.col("s_entity_id"), spread, "left")
         .groupBy("municipality", "diff_type")
         .agg(F.count("*").alias("rows"), F.countDistinct("entity_id").alias("entities"))
     )
@@ -140,9 +144,10 @@ def level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_only_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Properties with register owners but no state row."""
     snapshot = rec.register_owner_snapshot(tb.register_owners(spark, tables_dir))
-    known = tb.property_state(spark, tables_dir).select("entity_id")
+    known = tb.property_state(spark, tables_dir).select(F.col("entity_id").alias("s_entity_id"))
+    spread = F.xxhash64("nr", "level_code")
     return (
-        snapshot.join(known, "entity_id", "left_anti")
+        join_spread(snapshot, known, F.col("entity_id"), F.col("s_entity_id"), spread, "left_anti")
         .groupBy("entity_id")
         .agg(F.count("*").alias("owners"), F.count_if(F.col("nr").isNull()).alias("null_nr_owners"))
     )

@@ -57,3 +57,26 @@ def test_quantiles_are_within_one_percent_of_rank(spark, tables_dirs):
             slack = max(1, math.ceil(0.01 * len(values)))
             near = values[max(0, exact - 1 - slack) : exact + slack]
             assert v in near
+
+
+def test_null_join_keys_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from feedrecon.functions.keys import join_spread
+
+    left = spark.range(4000).select(
+        F.col("id").alias("entity_id"), F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).alias("k")
+    )
+    right = spark.range(0, 4000, 20).select(F.col("id").cast("string").alias("rk"), F.lit(1).alias("v"))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = join_spread(left, right, F.col("k"), F.col("rk"), F.col("entity_id"), "left")
+        assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert joined.count() == 4000 and joined.where(F.col("v").isNotNull()).count() == 200
+        assert max(sizes) < 4000 * 0.5
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
