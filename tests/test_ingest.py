@@ -169,3 +169,20 @@ def test_pages_follow_seq_rank(spark):
     got = {r.seq: r.page for r in feed.assign_pages(log, 2, bucket_size=1 << 16).collect()}
     want = {s: i // 2 + 1 for i, s in enumerate(sorted(seqs))}
     assert got == want
+
+
+def test_paged_reader_ends_in_the_same_state(spark):
+    from feedrecon.plans import ingest as ingest_jobs
+
+    rows = [landed(s, s % 4, ["ny", "endret", "slettet"][s % 3], landed_at=T0 + timedelta(minutes=s)) for s in range(1, 12)]
+    rows.append(landed(5, 9, "ny", landed_at=T0 + timedelta(hours=5)))
+    rows.append(landed(None, 2, "ny"))
+    docs = [state_row(1, [], seq=2)]
+    paged = new_store(spark, docs)
+    rounds = ingest_jobs.catch_up_paged(paged, frame(spark, rows, schemas.LANDED_EVENT), page_size=3)
+    whole = new_store(spark, docs)
+    sync.ingest_batch(whole, frame(spark, rows, schemas.LANDED_EVENT))
+    assert rounds == 11 // 3 + 1
+    assert states(paged) == states(whole)
+    cursors = [c.cursor for c in paged.commits()]
+    assert cursors == sorted(cursors) and cursors[-1] == 11

@@ -128,3 +128,13 @@ def test_page_stream_lands_each_seq_once_across_restarts(spark, tables_dirs):
     want = sorted(tuple(r) for r in page_jobs.land_feed_pages(spark, tables_dirs["odd"]).collect())
     assert got == want
     assert len(got) == len({r[0] for r in got})
+
+
+def test_enrich_stream_ends_with_nothing_pending(spark, tables_dirs):
+    from feedrecon.plans import enrich as enrich_jobs
+    from feedrecon.streaming import jobs as stream_jobs
+
+    streamed = {r.entity_id: (r.seq, r.event_type, r.status) for r in stream_jobs.enrich_stream(spark, tables_dirs["odd"]).collect()}
+    batch = {r.entity_id: (r.seq, r.event_type, r.status) for r in enrich_jobs.enrich_documents(spark, tables_dirs["odd"]).collect()}
+    assert streamed == batch
+    assert schemas.STATUS_PENDING not in {v[2] for v in streamed.values()}
