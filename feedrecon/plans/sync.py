@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedrecon import schemas
 from feedrecon.operators import documents as docs_ops
 from feedrecon.operators import enrich as enrich_ops
 from feedrecon.operators import log as log_ops
@@ -87,26 +88,36 @@ def enrich_into(
     fetch=None,
     concurrency: int = 10,
     partitions: int = 1,
+    limit: int | None = None,
 ) -> DataFrame:
-    """Enrich every pending row of an open batch, from a table of records or a remote service.
-
-    With ``payloads`` the records are looked up by event id; with ``fetch``
-    (see :func:`feedrecon.operators.enrich.payload_fetch`) they are fetched
-    from the executors, at most ``concurrency`` calls at once. The fetch
-    results are written first and read back, so a recomputed plan never
-    calls the service again, then matched to the state on
-    ``(entity_id, seq)``; returns the changed rows as written.
+    """Enrich the pending rows of an open batch, from a table of records or a remote service.
+
+    All pending rows are enriched, or with ``limit`` the ``limit`` least
+    recently updated ones. The claimed rows are written first, so the
+    lookup and the write-back read them instead of deriving the whole state
+    twice. With ``payloads`` the records are looked up by event id; with
+    ``fetch`` (see :func:`feedrecon.operators.enrich.payload_fetch`) they are
+    fetched from the executors, at most ``concurrency`` calls at once. The
+    fetch results are written and read back before use, so a recomputed plan
+    never calls the service again, and are matched to the claimed rows on
+    ``(entity_id, seq)``. Returns the changed rows as written.
     """
     store = work.store
     state = work.state()
+    if limit is not None:
+        claimed = docs_ops.oldest_by_status(state, schemas.STATUS_PENDING, limit).select(*docs_ops.STATE_COLUMNS)
+    else:
+        claimed = state.where(F.col("status") == F.lit(schemas.STATUS_PENDING))
+    claimed = store.write_claimed(work.batch, work.attempt, claimed)
     if fetch is not None:
-        pending = enrich_ops.pending_rows(state)
-        results = enrich_ops.payload_fetch(pending, fetch, concurrency=concurrency, partitions=partitions)
+        results = enrich_ops.payload_fetch(
+            enrich_ops.pending_rows(claimed), fetch, concurrency=concurrency, partitions=partitions
+        )
     else:
-        results = enrich_ops.payload_lookup(state, payloads)
+        results = enrich_ops.payload_lookup(claimed, payloads)
     stored = store.write_results(work.batch, work.attempt, results)
     work.results = stored
-    changed = docs_ops.apply_fetch_results(state, stored)
+    changed = docs_ops.apply_fetch_results(claimed, stored)
     written = store.write_state_step(work.batch, work.attempt, len(work.changes), changed)
     work.changes.append(written)
     return written

@@ -5,6 +5,7 @@ Layout under ``root``::
     log/batch=N/attempt=A/           event log rows the batch added
     quarantine/batch=N/attempt=A/    rejected events with their reason
     state/batch=N/step=S/attempt=A/  state rows the batch changed, step by step
+    claimed/batch=N/attempt=A/       state rows claimed for enrichment
     results/batch=N/attempt=A/       fetch results, written before they are used
     commits/batch=N/attempt=A/       one row: batch, attempt, cursor, steps
 
@@ -202,6 +203,12 @@ class SyncStore:
         changed.select(*schemas.STATE.fieldNames()).write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(schemas.STATE).parquet(path)
 
+    def write_claimed(self, batch: int, attempt: str, rows: DataFrame) -> DataFrame:
+        """Write the state rows a batch claims for enrichment and return them read back."""
+        path = self._path("claimed", batch, attempt)
+        rows.select(*schemas.STATE.fieldNames()).write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(schemas.STATE).parquet(path)
+
     def write_results(self, batch: int, attempt: str, results: DataFrame) -> DataFrame:
         """Write fetch results, then return them read back, so they are used as written."""
         path = self._path("results", batch, attempt)

@@ -47,11 +47,18 @@ def status_deltas(state_before: DataFrame, changed: DataFrame) -> DataFrame:
     return old.unionByName(new).groupBy("status").agg(F.sum("delta").alias("delta"))
 
 
-def batch_handler(store: SyncStore, payloads: DataFrame | None = None, count_statuses: bool = False, fetch=None):
-    """The ``foreachBatch`` function: ingest, optionally enrich every pending row, and commit.
+def batch_handler(
+    store: SyncStore,
+    payloads: DataFrame | None = None,
+    count_statuses: bool = False,
+    fetch=None,
+    limit: int | None = None,
+):
+    """The ``foreachBatch`` function: ingest, optionally enrich pending rows, and commit.
 
     Enrichment uses the ``payloads`` table, or the remote ``fetch`` function
-    when one is given.
+    when one is given; with ``limit`` only that many of the oldest pending
+    rows per batch (run :func:`drain_pending` for the rest when the feed is quiet).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +67,7 @@ def batch_handler(store: SyncStore, payloads: DataFrame | None = None, count_sta
         if count_statuses:
             store.write_extra("counts", work.batch, work.attempt, status_deltas(work.state_before, ingested))
         if payloads is not None or fetch is not None:
-            sync.enrich_into(work, payloads, fetch=fetch)
+            sync.enrich_into(work, payloads, fetch=fetch, limit=limit)
         work.commit()
 
     return handle
@@ -96,11 +103,12 @@ def stream_enrich(
     checkpoint: str,
     payloads: DataFrame | None = None,
     fetch=None,
+    limit: int | None = None,
     processing_time: str | None = "60 seconds",
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start ingestion with enrichment of every pending row after each batch, from a table or a service."""
-    writer = feed.writeStream.foreachBatch(batch_handler(store, payloads, fetch=fetch)).option(
+    """Start ingestion with enrichment of pending rows after each batch, from a table or a service."""
+    writer = feed.writeStream.foreachBatch(batch_handler(store, payloads, fetch=fetch, limit=limit)).option(
         "checkpointLocation", checkpoint
     )
     if available_now:
@@ -124,10 +132,10 @@ def running_status_counts(store: SyncStore, base_state: DataFrame) -> DataFrame:
     )
 
 
-def drain_pending(store: SyncStore, payloads: DataFrame) -> sync.BatchWork:
-    """Enrich every pending row as a batch of its own, for a quiet feed or after a requeue."""
+def drain_pending(store: SyncStore, payloads: DataFrame | None = None, fetch=None) -> sync.BatchWork:
+    """Enrich every pending row as a batch of its own, for a quiet feed, after a requeue or a limited stream."""
     work = sync.begin_batch(store)
-    sync.enrich_into(work, payloads)
+    sync.enrich_into(work, payloads, fetch=fetch)
     work.commit()
     return work
 
