@@ -59,8 +59,7 @@ def land_pages(store: SyncStore, pages: DataFrame, batch: int | None = None) ->
     new = first.join(prior.select("seq"), "seq", "left_anti")
     rows = new.select(*schemas.EVENT_FIELDS, F.lit(None).cast("timestamp_ntz").alias("landed_at"))
     store.write_log(batch, attempt, rows)
-    quarantine_path = f"{store.root}/page_quarantine/batch={batch}/attempt={attempt}"
-    feed.page_quarantine(pages).write.mode("errorifexists").parquet(quarantine_path)
+    store.write_extra("page_quarantine", batch, attempt, feed.page_quarantine(pages))
     cursor = store.read_log_rows(batch, attempt).agg(F.max("seq")).first()[0]
     seen = [v for v in (cursor, store.cursor(before=batch)) if v is not None]
     store.commit(batch, attempt, max(seen) if seen else None, 0)

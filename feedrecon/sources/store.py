@@ -7,7 +7,7 @@ Layout under ``root``::
     state/batch=N/step=S/attempt=A/  state rows the batch changed, step by step
     claimed/batch=N/attempt=A/       state rows claimed for enrichment
     results/batch=N/attempt=A/       fetch results, written before they are used
-    commits/batch=N/attempt=A/       one row: batch, attempt, cursor, steps
+    commits/batch=N/attempt=A/       one row: batch, attempt, cursor, steps, tables written
 
 A batch writes all its data to fresh attempt folders and then its commit row;
 readers see only committed attempts. A batch that fails before its commit
@@ -18,6 +18,13 @@ with, per entity, its newest committed change (highest batch, then step).
 
 Only the commit rows (one per batch) are read on the driver, to pick the
 attempt folders and the cursor.
+
+A stream's micro-batch ``i`` is stored as batch :func:`stream_batch` ``(i)``,
+spaced ``STREAM_STRIDE`` apart, so steps run outside the stream (draining
+pending rows, compaction) take the ids between two micro-batches with
+:meth:`SyncStore.next_batch` and are seen, in order, by every later
+micro-batch, replays included. A store takes one stream; batches written
+before the stream starts use ids below ``STREAM_STRIDE``.
 """
 
 from __future__ import annotations
@@ -42,11 +49,19 @@ COMMIT = T.StructType(
         T.StructField("steps", T.IntegerType()),
         T.StructField("committed_at", T.TimestampNTZType()),
         T.StructField("snapshot", T.BooleanType()),
+        T.StructField("kinds", T.ArrayType(T.StringType())),
     ]
 )
 
 LOG = T.StructType([f for f in schemas.LANDED_EVENT.fields if f.name in LOG_COLUMNS])
 
+STREAM_STRIDE = 1 << 20
+
+
+def stream_batch(batch_id: int) -> int:
+    """The store batch of a stream's micro-batch ``batch_id``."""
+    return (batch_id + 1) * STREAM_STRIDE
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -55,6 +70,10 @@ class Commit:
     cursor: int | None
     steps: int
     snapshot: bool = False
+    kinds: tuple[str, ...] = ()
+
+    def wrote(self, kind: str) -> bool:
+        return kind in self.kinds
 
 
 class SyncStore:
@@ -72,6 +91,10 @@ class SyncStore:
         self.base_state = base_state
         self.base_log = base_log
         self._commits: list[Commit] | None = None
+        self._written: dict[tuple[int, str], set[str]] = {}
+
+    def _mark(self, kind: str, batch: int, attempt: str) -> None:
+        self._written.setdefault((batch, attempt), set()).add(kind)
 
     # Paths
 
@@ -99,7 +122,10 @@ class SyncStore:
             held = latest.get(row.batch)
             if held is None or row.committed_at > held.committed_at:
                 latest[row.batch] = row
-        return [Commit(r.batch, r.attempt, r.cursor, r.steps, bool(r.snapshot)) for _, r in sorted(latest.items())]
+        return [
+            Commit(r.batch, r.attempt, r.cursor, r.steps, bool(r.snapshot), tuple(r.kinds or ()))
+            for _, r in sorted(latest.items())
+        ]
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """One commit per batch (the latest attempt), in batch order.
@@ -132,7 +158,7 @@ class SyncStore:
     def log(self, before: int | None = None) -> DataFrame:
         """The event log: the base log (or latest snapshot) plus later committed batches, one row per ``seq``."""
         snap, later = self._since_snapshot(before)
-        added = self._read(LOG, [self._path("log", c.batch, c.attempt) for c in later])
+        added = self._read(LOG, [self._path("log", c.batch, c.attempt) for c in later if c.wrote("log")])
         if snap is not None:
             base = self.spark.read.schema(LOG).parquet(self._path("snapshot_log", snap.batch, snap.attempt))
         elif self.base_log is not None:
@@ -144,14 +170,16 @@ class SyncStore:
     def write_extra(self, kind: str, batch: int, attempt: str, rows: DataFrame) -> None:
         """Write a further per-batch table, published by the batch's commit like the others."""
         rows.write.mode("errorifexists").parquet(self._path(kind, batch, attempt))
+        self._mark(kind, batch, attempt)
 
     def read_extra(self, kind: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """The rows of a further per-batch table over committed batches."""
-        return self._read(schema, [self._path(kind, c.batch, c.attempt) for c in self.commits(before)])
+        paths = [self._path(kind, c.batch, c.attempt) for c in self.commits(before) if c.wrote(kind)]
+        return self._read(schema, paths)
 
     def quarantine(self, before: int | None = None) -> DataFrame:
         schema = T.StructType(schemas.LANDED_EVENT.fields + [T.StructField("reject_reason", T.StringType())])
-        paths = [self._path("quarantine", c.batch, c.attempt) for c in self.commits(before)]
+        paths = [self._path("quarantine", c.batch, c.attempt) for c in self.commits(before) if c.wrote("quarantine")]
         return self._read(schema, paths)
 
     def changes(self, before: int | None = None) -> DataFrame:
@@ -201,22 +229,26 @@ class SyncStore:
         """Write one step's changed state rows and return them read back from storage."""
         path = self._path("state", batch, attempt, step)
         changed.select(*schemas.STATE.fieldNames()).write.mode("errorifexists").parquet(path)
+        self._mark("state", batch, attempt)
         return self.spark.read.schema(schemas.STATE).parquet(path)
 
     def write_claimed(self, batch: int, attempt: str, rows: DataFrame) -> DataFrame:
         """Write the state rows a batch claims for enrichment and return them read back."""
         path = self._path("claimed", batch, attempt)
         rows.select(*schemas.STATE.fieldNames()).write.mode("errorifexists").parquet(path)
+        self._mark("claimed", batch, attempt)
         return self.spark.read.schema(schemas.STATE).parquet(path)
 
     def write_results(self, batch: int, attempt: str, results: DataFrame) -> DataFrame:
         """Write fetch results, then return them read back, so they are used as written."""
         path = self._path("results", batch, attempt)
         results.write.mode("errorifexists").parquet(path)
+        self._mark("results", batch, attempt)
         return self.spark.read.parquet(path)
 
     def write_log(self, batch: int, attempt: str, rows: DataFrame) -> None:
         rows.select(*LOG.fieldNames()).write.mode("errorifexists").parquet(self._path("log", batch, attempt))
+        self._mark("log", batch, attempt)
 
     def read_log_rows(self, batch: int, attempt: str) -> DataFrame:
         """The log rows one attempt of a batch wrote."""
@@ -224,6 +256,7 @@ class SyncStore:
 
     def write_quarantine(self, batch: int, attempt: str, rows: DataFrame) -> None:
         rows.write.mode("errorifexists").parquet(self._path("quarantine", batch, attempt))
+        self._mark("quarantine", batch, attempt)
 
     def compact(self) -> int:
         """Write the current state and log as one snapshot batch; later reads start from it.
@@ -236,17 +269,20 @@ class SyncStore:
         attempt = self.new_attempt()
         self.state().write.mode("errorifexists").parquet(self._path("snapshot_state", batch, attempt))
         self.log().write.mode("errorifexists").parquet(self._path("snapshot_log", batch, attempt))
+        self._mark("snapshot_state", batch, attempt)
+        self._mark("snapshot_log", batch, attempt)
         self.commit(batch, attempt, self.cursor(), 0, snapshot=True)
         return batch
 
     def commit(self, batch: int, attempt: str, cursor: int | None, steps: int, snapshot: bool = False) -> None:
         """Publish a batch: after this row is written, readers see all of its folders."""
-        row = [(batch, attempt, cursor, steps, datetime.now(), snapshot)]
+        kinds = tuple(sorted(self._written.pop((batch, attempt), set())))
+        row = [(batch, attempt, cursor, steps, datetime.now(), snapshot, list(kinds))]
         self.spark.createDataFrame(row, COMMIT).coalesce(1).write.mode("errorifexists").parquet(
             self._path("commits", batch, attempt)
         )
         known = [c for c in self.commits() if c.batch != batch]
-        self._commits = sorted(known + [Commit(batch, attempt, cursor, steps, snapshot)], key=lambda c: c.batch)
+        self._commits = sorted(known + [Commit(batch, attempt, cursor, steps, snapshot, kinds)], key=lambda c: c.batch)
 
     def next_batch(self) -> int:
         commits = self.commits()

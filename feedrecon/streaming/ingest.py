@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedrecon import schemas
 from feedrecon.operators import documents as docs_ops
 from feedrecon.plans import sync
-from feedrecon.sources.store import SyncStore
+from feedrecon.sources.store import SyncStore, stream_batch
 
 COUNT_DELTA = T.StructType([T.StructField("status", T.StringType()), T.StructField("delta", T.LongType())])
 
@@ -62,7 +62,7 @@ def batch_handler(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        work = sync.begin_batch(store, batch_id)
+        work = sync.begin_batch(store, stream_batch(batch_id))
         ingested = sync.ingest_into(work, batch)
         if count_statuses:
             store.write_extra("counts", work.batch, work.attempt, status_deltas(work.state_before, ingested))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedrecon import schemas
 from feedrecon.plans import pages as page_jobs
-from feedrecon.sources.store import SyncStore
+from feedrecon.sources.store import SyncStore, stream_batch
 
 
 def read_pages_stream(
@@ -34,7 +34,7 @@ def stream_pages(
     """Start the page-landing stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        page_jobs.land_pages(store, batch, batch_id)
+        page_jobs.land_pages(store, batch, stream_batch(batch_id))
 
     writer = pages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

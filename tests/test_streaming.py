@@ -13,7 +13,7 @@ from feedrecon import schemas
 from feedrecon.plans import ingest as ingest_jobs
 from feedrecon.plans import pages as page_jobs
 from feedrecon.sources import tables as tb
-from feedrecon.sources.store import SyncStore
+from feedrecon.sources.store import SyncStore, stream_batch
 from feedrecon.streaming import ingest as stream_ops
 from feedrecon.streaming import pages as stream_pages
 
@@ -95,7 +95,7 @@ def test_failed_batch_changes_nothing_and_is_read_again(spark, tables_dirs, feed
 
     with pytest.raises(Exception):
         run_stream(spark, feed_dir, store, f"{root}/checkpoint", handler=flaky)
-    assert [c.batch for c in SyncStore(spark, f"{root}/store", base).commits()] == [0, 1]
+    assert [c.batch for c in SyncStore(spark, f"{root}/store", base).commits()] == [stream_batch(0), stream_batch(1)]
     restarted = SyncStore(spark, f"{root}/store", base)
     run_stream(spark, feed_dir, restarted, f"{root}/checkpoint", handler=stream_ops.batch_handler(restarted))
     final = SyncStore(spark, f"{root}/store", base)
