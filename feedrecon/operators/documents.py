@@ -156,14 +156,13 @@ def document_lookup(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def oldest_by_status(docs: DataFrame, status: str, limit: int = 100) -> DataFrame:
-    """The work queue: the ``limit`` least recently updated rows in ``status``, with ``rank``.
+    """The work queue: the ``limit`` least recently updated rows in ``status``, oldest first.
 
     Ties on the update time are broken by ``entity_id``. Spark plans the
     ordered limit as a per-partition top-k followed by a merge, without a
     global sort.
     """
-    top = docs.where(F.col("status") == F.lit(status)).orderBy("updated_at", "entity_id").limit(limit)
-    return top
+    return docs.where(F.col("status") == F.lit(status)).orderBy("updated_at", "entity_id").limit(limit)
 
 
 def flatten_state(docs: DataFrame) -> DataFrame:

@@ -34,13 +34,6 @@ from feedrecon.functions.keys import join_spread
 DIFF_KEY = ("entity_id", "nr", "level_code")
 
 
-def owner_candidates(docs: DataFrame) -> DataFrame:
-    """Every owner element of every stored record, with the state row's ``entity_id``."""
-    return docs.where(F.col("payload").isNotNull()).select(
-        "entity_id", "status", F.explode("payload.eieropplysninger").alias("o")
-    )
-
-
 def owner_normalize(
     docs: DataFrame,
     id_priority: Sequence[str] = schemas.ID_PRIORITY,
