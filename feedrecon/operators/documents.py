@@ -61,6 +61,11 @@ def _upsert_columns(stamp: Column, applies: Column) -> list[Column]:
 def _joined(docs: DataFrame, log: DataFrame, how: str, now) -> tuple[DataFrame, Column, Column]:
     latest = latest_events(log)
     stored = docs.select(*STATE_COLUMNS, F.lit(True).alias("_stored"))
+    if how == "left":
+        # Only state rows of the batch's entities can change: a semi-join to the
+        # batch's keys first lets adaptive execution broadcast a small key set
+        # and scan the state without shuffling it.
+        stored = stored.join(latest.select("entity_id"), "entity_id", "left_semi")
     joined = latest.join(stored, "entity_id", how)
     clock = _clock(now)
     stamp = clock if clock is not None else F.coalesce(F.col("e.registered_at"), F.col("e.landed_at"))
@@ -78,9 +83,9 @@ def document_upsert(docs: DataFrame, log: DataFrame, now: dt.datetime | Column |
     for a new entity). The update time is ``now`` or, by default, the event's
     registration time (its landing time if that is missing).
 
-    One left join of the latest events to the state: each input is read and
-    shuffled once, and adaptive execution may broadcast the state side when
-    it is small.
+    The state is first cut to the batch's entities by a semi-join (a
+    broadcast of the batch's keys when they are small, so the state is read
+    but not shuffled), then the latest events are left-joined to those rows.
     """
     joined, stamp, applies = _joined(docs, log, "left", now)
     return joined.where(applies).select(
