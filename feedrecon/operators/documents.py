@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedrecon import schemas
 from feedrecon.functions import events as ev
+from feedrecon.functions.clock import local_timestamp
 from feedrecon.operators import log as event_log
 
 STATE_COLUMNS = ("entity_id", "event", "payload", "status", "comment", "updated_at")
@@ -24,9 +25,7 @@ STATE_COLUMNS = ("entity_id", "event", "payload", "status", "comment", "updated_
 def _clock(now: dt.datetime | Column | None) -> Column | None:
     if now is None:
         return None
-    if isinstance(now, Column):
-        return now
-    return F.lit(now).cast("timestamp_ntz")
+    return local_timestamp(now)
 
 
 def latest_events(log: DataFrame) -> DataFrame:

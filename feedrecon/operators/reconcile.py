@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from feedrecon import schemas
 from feedrecon.functions import owners as ow
+from feedrecon.functions.clock import local_timestamp
 from feedrecon.functions.keys import join_spread
 
 DIFF_KEY = ("entity_id", "nr", "level_code")
@@ -217,7 +218,7 @@ def reconcile(
 
 
 def _as_of(as_of: dt.datetime | Column) -> Column:
-    return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+    return local_timestamp(as_of)
 
 
 def grace_filter(

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from feedrecon import schemas
 from feedrecon.functions import events as ev
+from feedrecon.functions.clock import local_timestamp, micros_between
 from feedrecon.operators import log as log_ops
 
 
 def _ts(value: dt.datetime | Column) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
+    return local_timestamp(value)
 
 
 def status_counts(docs: DataFrame, statuses: Sequence[str] = schemas.STATUSES) -> DataFrame:
@@ -167,10 +168,7 @@ def late_events(log: DataFrame, delay: str = "1 hour", bucket_size: int = 1 << 1
     )
     out_of_order = F.coalesce(F.col("earlier_max") > F.col("registered_at"), F.lit(False))
     late = F.col("landed_at") > F.col("registered_at") + F.expr(f"INTERVAL {delay}")
-    seconds = F.floor(
-        (F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(F.col("registered_at").cast("timestamp")))
-        / F.lit(1_000_000)
-    )
+    seconds = F.floor(micros_between(F.col("registered_at"), F.col("landed_at")) / F.lit(1_000_000))
     return flagged.where(late | out_of_order).select(
         "seq",
         "entity_id",
@@ -225,7 +223,7 @@ def feed_lag(
     The cursor is given, or taken as the highest ``seq`` registered before
     ``cursor_before``. The lag is negative once the consumer has caught up.
     """
-    start = F.lit(dt.datetime.combine(today, dt.time())).cast("timestamp_ntz")
+    start = local_timestamp(today)
     if cursor is not None:
         cursor_col = F.lit(cursor).cast("bigint")
     elif cursor_before is not None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedrecon import schemas
 from feedrecon.functions import validation as va
+from feedrecon.functions.clock import local_timestamp
 from feedrecon.operators import documents as docs_ops
 from feedrecon.operators import log as log_ops
 from feedrecon.operators import reconcile as rec
@@ -185,7 +186,7 @@ def sync_health_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = rec_plans.publish_discrepancies(spark, state, tables_dir, f"{root}/snapshots")
     past = rec.grace_filter(table, state, rec_plans.EXPORT_AS_OF)
     landed = tb.feed_events(spark, tables_dir)
-    start = F.lit(dt.datetime.combine(LAG_TODAY, dt.time())).cast("timestamp_ntz")
+    start = local_timestamp(LAG_TODAY)
     names = ("pending", "synced", "failed", "deleted", "discrepancies", "cursor", "first_today")
     nulls = {name: F.lit(None).cast("bigint").alias(name) for name in names}
 
