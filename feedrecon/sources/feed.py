@@ -60,12 +60,20 @@ def local_time(text: Column) -> Column:
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
-    """Pages with ``outcome`` ('ok', 'empty', 'error', 'corrupt'), ``reason`` and parsed ``items``."""
+    """Pages with ``outcome`` ('ok', 'empty', 'error', 'corrupt'), ``reason`` and parsed ``items``.
+
+    A body is parsed once. Only when its list comes out null is the body
+    checked again for the key itself, to tell ``{"hendelser": null}``
+    (usable, empty) from an object without the key (unusable).
+    """
     parsed = F.from_json("body", PAGE_PARSE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    has_key = F.coalesce(F.array_contains(F.json_object_keys("body"), F.lit("hendelser")), F.lit(False))
     with_parse = pages.withColumn("parsed", parsed)
-    usable = (F.col("http_status") == 200) & has_key & F.col(f"parsed.{CORRUPT}").isNull()
     items = F.col("parsed.hendelser")
+    well_formed = F.col("parsed").isNotNull() & F.col(f"parsed.{CORRUPT}").isNull()
+    has_key = F.when(items.isNotNull(), F.lit(True)).otherwise(
+        F.coalesce(F.array_contains(F.json_object_keys("body"), F.lit("hendelser")), F.lit(False))
+    )
+    usable = (F.col("http_status") == 200) & well_formed & has_key
     outcome = (
         F.when(F.col("http_status") != 200, F.lit(OUTCOME_ERROR))
         .when(~usable, F.lit(OUTCOME_CORRUPT))
