@@ -138,3 +138,37 @@ def test_enrich_stream_ends_with_nothing_pending(spark, tables_dirs):
     batch = {r.entity_id: (r.seq, r.event_type, r.status) for r in enrich_jobs.enrich_documents(spark, tables_dirs["odd"]).collect()}
     assert streamed == batch
     assert schemas.STATUS_PENDING not in {v[2] for v in streamed.values()}
+
+
+def remote_records(uuid):
+    """A made-up record service for the test: every second event's record is gone."""
+    import json
+
+    from feedrecon.operators.enrich import FetchError
+
+    from .builders import owner, payload
+
+    seq = int(uuid.split("-")[1])
+    if seq % 2 == 0:
+        raise FetchError("404 FFE-007", 404, '{"kode": "FFE-007"}')
+    return json.dumps(payload(seq % 3, [owner("1")], uuid), default=str)
+
+
+def test_enrich_stream_with_a_remote_service(spark):
+    from .builders import landed
+
+    folder = tempfile.mkdtemp(prefix="remote-enrich-")
+    rows = [landed(s, s % 3, "ny" if s < 3 else "endret") for s in range(1, 7)]
+    for i in range(0, 6, 2):
+        out = os.path.join(tempfile.mkdtemp(), "part")
+        spark.createDataFrame(rows[i : i + 2], schemas.LANDED_EVENT).coalesce(1).write.parquet(out)
+        (name,) = [f for f in os.listdir(out) if f.endswith(".parquet")]
+        os.symlink(os.path.join(out, name), os.path.join(folder, f"part-{i:03d}.parquet"))
+    root = tempfile.mkdtemp(prefix="remote-enrich-store-")
+    store = SyncStore(spark, f"{root}/store", spark.createDataFrame([], schemas.STATE))
+    feed = stream_ops.read_feed_stream(spark, folder, max_files_per_trigger=1)
+    stream_ops.stream_enrich(feed, store, f"{root}/checkpoint", fetch=remote_records, available_now=True).awaitTermination()
+    got = {r.entity_id: (r.event.seq, r.status) for r in store.state().collect()}
+    # Latest events: entity 0 -> seq 6 (record gone), 1 -> seq 4 (gone), 2 -> seq 5 (found).
+    assert got == {0: (6, schemas.STATUS_FAILED), 1: (4, schemas.STATUS_FAILED), 2: (5, schemas.STATUS_SYNCED)}
+    assert len(store.commits()) == 3
