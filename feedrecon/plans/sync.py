@@ -67,17 +67,18 @@ def ingest_into(work: BatchWork, landed: DataFrame, strict: bool = False, now=No
     store = work.store
     triaged = log_ops.event_triage(landed, strict)
     store.write_quarantine(work.batch, work.attempt, log_ops.rejected(triaged))
+    low, high = landed.agg(F.min("seq"), F.max("seq")).first()
+    # Only logged seqs inside the batch's own range can repeat one of its seqs;
+    # the range filter lets the scan of earlier log files skip by their statistics.
     prior_log = store.log(before=work.batch)
+    if low is not None:
+        prior_log = prior_log.where(F.col("seq").between(low, high))
     store.write_log(work.batch, work.attempt, log_ops.new_log_rows(prior_log, landed))
     added = store.read_log_rows(work.batch, work.attempt)
     changed = docs_ops.document_upsert(work.state(), added, now)
     written = store.write_state_step(work.batch, work.attempt, len(work.changes), changed)
     work.changes.append(written)
-    # Every seq of the batch is either new to the log or already logged, and a
-    # logged seq is never above the cursor, so the new log rows carry the
-    # batch's highest seq whenever it moves the cursor.
-    added_max = added.agg(F.max("seq")).first()[0]
-    candidates = [v for v in (work.cursor, added_max) if v is not None]
+    candidates = [v for v in (work.cursor, high) if v is not None]
     work.cursor = max(candidates) if candidates else None
     return written
 
