@@ -100,10 +100,11 @@ def fit(documents: DataFrame) -> Codes:
     return Codes(languages, words, weights)
 
 
-def identify(documents: DataFrame, codes: Codes, least_gap: float = 0.2) -> DataFrame:
+def identify(documents: DataFrame, codes: Codes, least_gap: float = 0.2, carried: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``ambiguous`` of every document (doc_id, text).
 
     ``lang_pred`` is ``und`` with score 0 if the text is null or has no letter, or no language was learned.
+    Columns named in ``carried`` are passed on.
     """
 
     def predict(batches):
@@ -121,13 +122,15 @@ def identify(documents: DataFrame, codes: Codes, least_gap: float = 0.2) -> Data
                     found, own, apart = codes.decode(sums, counts)
                     best, share, gap = np.where(lettered, found, best), np.where(lettered, own, 0), np.where(lettered, apart, 1)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(names[best], pa.string()), pa.array(share), pa.array(gap < least_gap)],
-                    ["doc_id", "lang_pred", "score", "ambiguous"],
+                    [part.column("doc_id"), pa.array(names[best], pa.string()), pa.array(share), pa.array(gap < least_gap),
+                     *(part.column(c) for c in carried)],
+                    ["doc_id", "lang_pred", "score", "ambiguous", *carried],
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        predict, f"doc_id {kind}, lang_pred string, score double, ambiguous boolean"
+    more = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in carried)
+    return documents.select("doc_id", *dict.fromkeys(("text", *carried))).mapInArrow(
+        predict, f"doc_id {kind}, lang_pred string, score double, ambiguous boolean{more}"
     )
 
 

@@ -154,16 +154,16 @@ def repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     return marks.select("doc_id", "whole").join(common.stored(again, "repeated-windows"), "doc_id", "left")
 
 
-def remove_repeats(documents: DataFrame, length: int = 100, keep_text: bool = True) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 100, keep_text: bool = True, carried: tuple[str, ...] = ()) -> DataFrame:
     """Every document (doc_id, text) without the bytes that a repeated run of ``length`` bytes covers.
 
     A run is repeated if it also starts earlier: in a document with a smaller doc_id, or further up in the same one.
     All runs are judged on the texts as given. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (unbroken
     removed stretches), ``kept_sha256`` and, if asked for, the remaining ``text``, in which a character that lost some
-    of its bytes is left out. Null texts count as empty.
+    of its bytes is left out. Columns named in ``carried`` are passed on. Null texts count as empty.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = documents.join(repeats(documents, length), "doc_id", "left")
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried)
+    found = documents.join(repeats(documents.select("doc_id", "text"), length), "doc_id", "left")
 
     def work(batches):
         for batch in batches:
@@ -187,10 +187,12 @@ def remove_repeats(documents: DataFrame, length: int = 100, keep_text: bool = Tr
                     spans = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
                     rows.append((len(text), int(removed.sum()), spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore") if keep_text else None))
                 columns = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns, *(part.column(c) for c in carried)], [*names, *carried])
 
-    out = found.select("doc_id", "text", "whole", "starts").mapInArrow(
-        work, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    more = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in carried)
+    out = found.select("doc_id", "text", "whole", "starts", *carried).mapInArrow(
+        work, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string" + more
     )
     return out if keep_text else out.drop("text")
 
