@@ -34,6 +34,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_ids(documents: DataFrame, ids: DataFrame, how: str = "inner", few: int = 1_000_000) -> DataFrame:
+    """``documents`` joined to distinct ``ids`` (doc_id), which are sent to all tasks only if they are few (16 MB)."""
+    ids = stored(ids.distinct(), "document-ids")
+    return documents.join(F.broadcast(ids) if ids.count() <= few else ids, "doc_id", how)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of all documents that no model learns from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0

@@ -93,16 +93,20 @@ def _enough(shared: Column, n: Column, m: Column, percent: int) -> Column:
     return 100 * shared >= percent * (n + m - shared)
 
 
-def _linked(pairs: DataFrame, summaries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are alike enough, each verified once."""
+def _linked(pairs: DataFrame, summaries: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are alike enough, each verified once; only texts in likely pairs are read again."""
     sized = summaries.select("doc_id", "n", "spread")
     a, b = (sized.toDF(x, f"n_{x}", f"spread_{x}") for x in "ab")
     most = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y).cast("long")), F.lit(0).cast("long"), lambda x, y: x + y)
-    likely = pairs.join(a, "a").join(b, "b").where(_enough(most, F.col("n_a"), F.col("n_b"), percent)).select("a", "b", "n_a", "n_b")
+    likely = common.stored(
+        pairs.join(a, "a").join(b, "b").where(_enough(most, F.col("n_a"), F.col("n_b"), percent)).select("a", "b", "n_a", "n_b"), "ngram-pairs"
+    )
+    members = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = common.stored(_sets(common.join_ids(documents, members), width), "ngram-sets")
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-    return (
+    return common.stored(
         likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        .where(_enough(shared, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+        .where(_enough(shared, F.col("n_a"), F.col("n_b"), percent)).select("a", "b"), "ngram-links"
     )
 
 
@@ -136,8 +140,8 @@ def group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     pairs = partner.groupBy("doc_id", "x.kind").agg(F.max_by("x.other", F.struct("count", "x.other")).alias("other"))
     pairs = pairs.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).where("a <> b").distinct()
 
-    sets = common.stored(_sets(documents.join(shared.select("doc_id").distinct(), "doc_id"), width), "ngram-sets")
-    links = common.stored(_linked(pairs, everything, sets, percent), "ngram-links")
+    pairs = common.stored(pairs, "ngram-partners")
+    links = _linked(pairs, everything, documents, width, percent)
     joined = components(links, "ngram-components")
 
     labelled = shared.select("token", "doc_id", "n", "place").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -154,7 +158,7 @@ def group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
         .where(_enough(bound, F.col("n_a"), F.col("n_b"), percent))
         .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
     )
-    more = common.stored(_linked(rest, everything, sets, percent), "ngram-links")
+    more = _linked(rest, everything, documents, width, percent)
     if not more.isEmpty():
         joined = components(links.unionByName(more), "ngram-components")
 
