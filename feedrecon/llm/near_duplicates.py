@@ -21,7 +21,7 @@ from feedrecon.llm import common
 from feedrecon.llm.components import components
 
 SLOTS = 1 << 18  # hash slots of the frequency table that orders the n-grams
-RANGES = 16  # hash ranges whose sizes the suffix filter compares
+RANGES = 64  # hash ranges whose sizes the suffix filter compares
 
 
 def _frequencies(documents: DataFrame, width: int) -> np.ndarray:
@@ -63,7 +63,7 @@ def _summaries(documents: DataFrame, width: int, percent: int, ranks: np.ndarray
                         prefixes.append(np.zeros(0, np.int64))
                         continue
                     keys[0, i], keys[1, i] = own.sum(), (own * (own >> np.uint64(7) | np.uint64(1))).sum()
-                    spreads[i] = np.bincount((own >> np.uint64(60)).astype(np.int64), minlength=RANGES)
+                    spreads[i] = np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=RANGES)
                     ordered = np.sort((ranks[(own >> np.uint64(46)).astype(np.int64)] << np.uint64(47)) | (own & np.uint64((1 << 47) - 1)))
                     prefixes.append(ordered[: n - -(-percent * n // 100) + 1].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
