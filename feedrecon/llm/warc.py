@@ -1,6 +1,6 @@
 """Web archives: write pages as WARC records, read them back, and merge their indexes into capture histories.
 
-Spark's text writer puts the records into archive files, so any file system
+Spark's text writer puts the records into gzipped archives, so any file system
 that Spark can reach will do. Pages whose payload another page already holds
 become revisit records. Every archive gives an index run sorted by URL key,
 capture time and page; range-partitioned slices of all runs are merged with a
@@ -9,6 +9,7 @@ loser tree into one global order.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -75,7 +76,7 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYT
         .repartition(archives, "page_id").join(revisits, "page_id", "left")
         .withColumn("http", http)
         .select(F.concat(header, "http", F.when(known, "").otherwise(F.col("payload"))))
-        .write.option("lineSep", 2 * _END).text(path)
+        .write.option("lineSep", 2 * _END).text(path, compression="gzip")
     )
 
 
@@ -110,7 +111,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for frame in frames:
             for name, content in zip(frame["path"], frame["content"]):
                 run = []
-                for at, size, headers, block in records(content):
+                for at, size, headers, block in records(gzip.decompress(content) if content else b""):
                     http, _, payload = block.partition(b"\r\n\r\n")
                     length = int(re.search(rb"Content-Length: (\d+)", http)[1])
                     digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
