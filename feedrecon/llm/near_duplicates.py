@@ -13,6 +13,7 @@ candidates that are still apart, so no link between groups is lost.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from feedrecon.llm import common
 from feedrecon.llm.components import components
 
-SLOTS = 1 << 18  # hash slots of the frequency table that orders the n-grams
+SLOT_BITS = 20
+SLOTS = 1 << SLOT_BITS  # hash slots of the frequency table that orders the n-grams
+BLOCK = 4096  # slots per row while tasks' tables are added up
 RANGES = 64  # hash ranges whose sizes the suffix filter compares
 
 
@@ -33,15 +36,25 @@ def _frequencies(documents: DataFrame, width: int) -> np.ndarray:
             for part in common.chunks(batch, "text"):
                 words = common.word_hashes(*common.buffer(part.column("text")))
                 _, h = common.shingle_hashes(words, width)
-                total += np.bincount((h >> np.uint64(46)).astype(np.int64), minlength=SLOTS)
-        there = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(there.astype(np.int32)), pa.array(total[there])], ["slot", "total"])
-
-    rows = documents.select("text").mapInArrow(count, "slot int, total long").groupBy("slot").agg(F.sum("total").alias("total")).toPandas()
-    totals = np.zeros(SLOTS, dtype=np.int64)
-    totals[rows["slot"]] = rows["total"]
+                total += np.bincount((h >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=SLOTS)
+        blocks = total.reshape(-1, BLOCK)
+        there = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(there.astype(np.int32)), pa.array(list(blocks[there]), pa.list_(pa.int64()))], ["block", "totals"]
+        )
+
+    def add(frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"block": frame["block"].iloc[:1], "totals": [np.sum(frame["totals"].tolist(), axis=0)]})
+
+    schema = "block int, totals array<long>"
+    counted = documents.select("text").mapInArrow(count, schema)
+    # Added up in two steps, so that no group grows with the number of tasks.
+    counted = counted.groupBy("block", F.spark_partition_id() % 64).applyInPandas(add, schema).groupBy("block").applyInPandas(add, schema)
+    totals = np.zeros((SLOTS // BLOCK, BLOCK), dtype=np.int64)
+    for row in counted.toPandas().itertuples():
+        totals[row.block] = row.totals
     ranks = np.empty(SLOTS, dtype=np.uint64)
-    ranks[np.argsort(totals, kind="stable")] = np.arange(SLOTS) >> 2
+    ranks[np.argsort(totals.ravel(), kind="stable")] = np.arange(SLOTS) >> (SLOT_BITS - 16)
     return ranks
 
 
@@ -64,7 +77,7 @@ def _summaries(documents: DataFrame, width: int, percent: int, ranks: np.ndarray
                         continue
                     keys[0, i], keys[1, i] = own.sum(), (own * (own >> np.uint64(7) | np.uint64(1))).sum()
                     spreads[i] = np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=RANGES)
-                    ordered = np.sort((ranks[(own >> np.uint64(46)).astype(np.int64)] << np.uint64(47)) | (own & np.uint64((1 << 47) - 1)))
+                    ordered = np.sort((ranks[(own >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] << np.uint64(47)) | (own & np.uint64((1 << 47) - 1)))
                     prefixes.append(ordered[: n - -(-percent * n // 100) + 1].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes), *(pa.array(k.view(np.int64)) for k in keys), pa.array(prefixes, pa.list_(pa.int64())),
@@ -160,7 +173,7 @@ def group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     )
     more = _linked(rest, everything, documents, width, percent)
     if not more.isEmpty():
-        joined = components(links.unionByName(more), "ngram-components")
+        joined = components(joined.toDF("a", "b").unionByName(more), "ngram-components")
 
     named = classes.join(joined.withColumnRenamed("node", "first"), "first", "left")
     named = named.select("n", "key", "key2", F.coalesce("component", "first").alias("component"))
