@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from feedrecon.llm import common
 CAPACITY = 4096
 END_OF_TEXT = 1
 TOKENIZER = "word_bpe_49k.json"
-KEPT_WORDS = 150_000  # token ids remembered per task
+KEPT_WORDS = 800_000  # whose token ids a Python worker remembers, in about 200 MB
 _GAP = re.compile("[ \n]+")
 
 
@@ -51,6 +52,12 @@ class WordTokens:
         return [b"".join(map(get, part)) for part in parts]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordTokens:
+    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
+    return WordTokens(path)
+
+
 def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of every document (doc_id, text): its ids and an end-of-text id, cut every ``capacity`` ids.
 
@@ -59,7 +66,7 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> Da
     end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
 
     def work(batches):
-        encode = WordTokens(tokenizer)
+        encode = _encoder(tokenizer)
         for batch in batches:
             for part in common.chunks(batch, "text"):
                 rows = []
