@@ -42,7 +42,7 @@ def type_or_unknown(event_type: Column) -> Column:
 def municipality_problem(municipality: Column) -> Column:
     """'missing' for a null code, 'malformed' unless exactly four ASCII digits, else null."""
     return F.when(municipality.isNull(), F.lit("missing")).when(
-        ~municipality.rlike("^[0-9]{4}$"), F.lit("malformed")
+        ~municipality.rlike(r"^[0-9]{4}\z"), F.lit("malformed")
     )
 
 
@@ -51,8 +51,10 @@ def iso_local_text(ts: Column) -> Column:
 
     A null timestamp gives an empty string.
     """
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    fraction = F.date_format(ts, "SSSSSS")
+    # Through text, as date_format would move times that the session's zone skips.
+    text = F.replace(ts.cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T"))
+    whole = F.substring(text, 1, 19)
+    fraction = F.rpad(F.substring(text, 21, 6), 6, "0")
     return F.when(ts.isNull(), F.lit("")).when(
         fraction == F.lit("000000"), whole
     ).otherwise(F.concat(whole, F.lit("."), fraction))

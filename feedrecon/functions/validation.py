@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 # Decimal digits of any script, as a regex class, and white space as the
 # service's blank test counts it (Java white space plus Unicode separators).
-INTEGER_TEXT = r"^[+-]?\p{Nd}+$"
-BLANK_TEXT = r"^[\p{javaWhitespace}\p{Z}]*$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_TEXT = r"^[+-]?\p{Nd}+\z"
+BLANK_TEXT = r"^[\p{javaWhitespace}\p{Z}]*\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 @lru_cache(maxsize=1)

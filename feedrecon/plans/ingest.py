@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedrecon import schemas
 from feedrecon.operators import documents as docs_ops
 from feedrecon.operators import log as log_ops
+from feedrecon.functions.clock import local_timestamp
 from feedrecon.plans import sql_parts as _sql
 from feedrecon.plans import sync
 from feedrecon.session import new_run_dir
@@ -112,7 +113,7 @@ def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One page of 1,000 logged events after the last ``seq`` registered before December 2023."""
     landed = tb.feed_events(spark, tables_dir)
     cutoff = datetime(2023, 12, 1)
-    after = landed.where(F.col("registered_at") < F.lit(cutoff)).agg(F.max("seq")).first()[0]
+    after = landed.where(F.col("registered_at") < local_timestamp(cutoff)).agg(F.max("seq")).first()[0]
     return feed.feed_scan(landed, after, limit=1000).select(*schemas.EVENT_FIELDS)
 
 

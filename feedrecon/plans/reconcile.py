@@ -16,7 +16,6 @@ from feedrecon import schemas
 from feedrecon.functions.keys import join_spread
 from feedrecon.operators import reconcile as rec
 from feedrecon.plans import enrich
-from feedrecon.plans import sql_parts as _sql
 from feedrecon.session import new_run_dir
 from feedrecon.sources import sinks
 from feedrecon.sources import tables as tb
@@ -251,60 +250,10 @@ EXPORT_SCHEMA = "entity_id bigint, nr string, level_code int, diff_type string,
 
 # Reference SQL (DuckDB) for the reconciliation jobs, over the landed tables.
 
-_STORED_CHAIN = "WITH " + _sql.STORED + ",\n" + _sql.discrepancies("st")
 
-OWNER_NORMALIZE_SQL = _STORED_CHAIN + "\nSELECT * FROM normalized"
-COMPARABLE_OWNERS_SQL = _STORED_CHAIN + "\nSELECT * FROM comparable"
-REGISTER_OWNER_SNAPSHOT_SQL = _STORED_CHAIN + "\nSELECT * FROM reg"
 REGISTER_PERSON_SNAPSHOT_SQL = "SELECT DISTINCT class AS person_class, nr FROM register_persons"
 REGISTER_SCAN_SQL = """SELECT CAST(id AS BIGINT) AS entity_id, class AS person_class,
        CAST(eierforholdkodeid AS INTEGER) AS level_code, nr FROM register_owners"""
-MISSING_IN_REGISTER_SQL = _STORED_CHAIN + "\nSELECT * FROM diff WHERE diff_type = 'missing_in_matrikkelenhet_eiere'"
-EXTRA_IN_REGISTER_SQL = _STORED_CHAIN + "\nSELECT * FROM diff WHERE diff_type = 'extra_in_matrikkelenhet_eiere'"
-SYMMETRIC_DIFF_SQL = _STORED_CHAIN + "\nSELECT * FROM diff"
-RECONCILE_FOUR_COLUMNS_SQL = SYMMETRIC_DIFF_SQL
-KNOWN_PARTY_FILTER_SQL = _STORED_CHAIN + "\nSELECT * FROM filtered"
-PARTY_CLASS_ATTACH_SQL = _STORED_CHAIN + "\nSELECT * FROM classed"
-RECONCILE_SQL = PARTY_CLASS_ATTACH_SQL
-GRACE_FILTER_SQL = (
-    _STORED_CHAIN + ",\n" + _sql.grace("classed", "st", "2023-05-26 00:00:00") + "\nSELECT * FROM past"
-)
-DISCREPANCY_COUNT_SQL = (
-    _STORED_CHAIN
-    + ",\n"
-    + _sql.grace("classed", "st", "2023-05-26 00:00:00")
-    + "\nSELECT count(*) AS discrepancies FROM past"
-)
-DISCREPANCIES_BY_MUNICIPALITY_SQL = (
-    _STORED_CHAIN
-    + ",\n"
-    + _sql.grace("classed", "st", "2023-05-26 00:00:00")
-    + """
-SELECT s.municipality, p.diff_type, count(*) AS rows, count(DISTINCT p.entity_id) AS entities
-FROM past p LEFT JOIN st s ON s.entity_id = p.entity_id
-GROUP BY s.municipality, p.diff_type"""
-)
-LEVEL_CHANGES_SQL = (
-    _STORED_CHAIN
-    + """
-SELECT m.entity_id, m.nr, m.level_code AS record_level, e.level_code AS register_level
-FROM missing m JOIN extra e ON e.entity_id = m.entity_id AND e.nr = m.nr"""
-)
-REGISTER_ONLY_PROPERTIES_SQL = (
-    _STORED_CHAIN
-    + """
-SELECT entity_id, count(*) AS owners, count(*) FILTER (WHERE nr IS NULL) AS null_nr_owners
-FROM reg WHERE NOT EXISTS (SELECT 1 FROM property_state s WHERE s.entity_id = reg.entity_id)
-GROUP BY entity_id"""
-)
-DELETED_WITH_REGISTER_OWNERS_SQL = (
-    _STORED_CHAIN
-    + """
-SELECT s.entity_id, count(*) AS owners, s.updated_at AS deleted_at
-FROM property_state s JOIN reg r ON r.entity_id = s.entity_id
-WHERE s.status = 'SLETTET'
-GROUP BY s.entity_id, s.updated_at"""
-)
 REGISTER_CLASS_CONFLICTS_SQL = """WITH persons AS (SELECT DISTINCT class AS person_class, nr FROM register_persons)
 SELECT nr, count(person_class) AS classes,
        coalesce(bool_or(person_class = 'AnnenPerson'), false) AS has_other,
@@ -312,20 +261,3 @@ SELECT nr, count(person_class) AS classes,
 FROM persons WHERE nr IS NOT NULL GROUP BY nr HAVING count(person_class) >= 2"""
 REGISTER_REPEATED_ROWS_SQL = """SELECT id, class, eierforholdkodeid, nr, count(*) AS copies
 FROM register_owners GROUP BY ALL HAVING count(*) > 1"""
-TOP_OWNERS_SQL = (
-    _STORED_CHAIN
-    + """,
-per_nr AS (SELECT nr, count(DISTINCT entity_id) AS properties FROM normalized GROUP BY nr)
-SELECT CAST(row_number() OVER (ORDER BY properties DESC, nr ASC) AS INTEGER) AS rank, nr, properties
-FROM per_nr ORDER BY properties DESC, nr ASC LIMIT 20"""
-)
-_ENRICHED_CHAIN = (
-    "WITH "
-    + _sql.ENRICHED
-    + ",\n"
-    + _sql.discrepancies("enriched")
-)
-REFRESH_DISCREPANCIES_SQL = _ENRICHED_CHAIN + "\nSELECT * FROM classed"
-EXPORT_PATCH_FILE_SQL = (
-    _ENRICHED_CHAIN + ",\n" + _sql.grace("classed", "enriched", "2024-01-13 00:00:00") + "\nSELECT * FROM past"
-)

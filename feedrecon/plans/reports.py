@@ -367,25 +367,3 @@ FETCH_RETRY_OUTCOMES_SQL = """WITH a AS (
 SELECT api, outcome, count(*) AS fetches, CAST(sum(attempt) AS BIGINT) AS attempts,
        CAST(max(attempt) AS INTEGER) AS max_attempt, sum(elapsed_ms) AS final_attempt_ms
 FROM a WHERE outcome IS NOT NULL GROUP BY api, outcome"""
-SYNC_HEALTH_GAUGES_SQL = (
-    "WITH "
-    + _sql.ENRICHED
-    + ",\n"
-    + _sql.discrepancies("enriched")
-    + ",\n"
-    + _sql.grace("classed", "enriched", "2024-01-13 00:00:00")
-    + """,
-counts AS (
-  SELECT count(*) FILTER (WHERE status = 'KREVER_SYNKRONISERING') AS pending,
-         count(*) FILTER (WHERE status = 'SYNKRONISERT') AS synced,
-         count(*) FILTER (WHERE status = 'FEIL') AS failed,
-         count(*) FILTER (WHERE status = 'SLETTET') AS deleted
-  FROM enriched),
-feed AS (
-  SELECT max(seq) AS cursor,
-         coalesce(min(seq) FILTER (WHERE registered_at >= TIMESTAMP '2024-01-13 00:00:00'), 0) AS first_today
-  FROM feed_events)
-SELECT pending, synced, failed, deleted, (SELECT count(*) FROM past) AS discrepancies, cursor,
-       first_today - cursor AS lag
-FROM counts, feed"""
-)

@@ -75,50 +75,3 @@ enriched AS (
          CASE WHEN k.entity_id IS NOT NULL AND k.error IS NULL THEN k.payload ELSE i.payload END AS payload
   FROM ingested i LEFT JOIN lookup k ON k.entity_id = i.entity_id AND k.seq = i.seq)"""
 )
-
-
-def discrepancies(state: str) -> str:
-    """The reconciliation chain over a state CTE named ``state`` (columns as in ``st``)."""
-    return f"""owners AS (
-  SELECT entity_id, unnest(payload.eieropplysninger) AS o
-  FROM {state} WHERE status <> 'SLETTET' AND payload IS NOT NULL),
-cand AS (
-  SELECT entity_id,
-         coalesce(o.personidentifikator.foedselsnummer, o.personidentifikator.dNummer,
-                  o.personidentifikator.organisasjonsnummer, o.personidentifikator.loepenummer) AS nr,
-         CASE o.eierforhold.eiernivaa WHEN 'eiendomsrett' THEN 18 WHEN 'feste' THEN 19 WHEN 'framfeste1' THEN 20
-              WHEN 'framfeste2' THEN 21 WHEN 'framfeste3' THEN 22 END AS level_code,
-         CASE WHEN o.personidentifikator.foedselsnummer IS NOT NULL THEN 'foedselsnummer'
-              WHEN o.personidentifikator.dNummer IS NOT NULL THEN 'dNummer'
-              WHEN o.personidentifikator.organisasjonsnummer IS NOT NULL THEN 'organisasjonsnummer'
-              WHEN o.personidentifikator.loepenummer IS NOT NULL THEN 'loepenummer' END AS id_kind,
-         o.personidentifikator.ukjentRettighetshaver AS unknown_holder
-  FROM owners),
-normalized AS (
-  SELECT DISTINCT entity_id, nr, CAST(level_code AS INTEGER) AS level_code, id_kind FROM cand
-  WHERE nr IS NOT NULL AND level_code IS NOT NULL AND NOT coalesce(unknown_holder, false)),
-comparable AS (SELECT DISTINCT entity_id, nr, level_code FROM normalized WHERE id_kind <> 'loepenummer'),
-reg AS (
-  SELECT DISTINCT CAST(id AS BIGINT) AS entity_id, nr, CAST(eierforholdkodeid AS INTEGER) AS level_code
-  FROM register_owners WHERE eierforholdkodeid >= 18),
-missing AS (SELECT entity_id, nr, level_code FROM comparable EXCEPT SELECT entity_id, nr, level_code FROM reg),
-extra AS (SELECT entity_id, nr, level_code FROM reg EXCEPT SELECT entity_id, nr, level_code FROM comparable),
-diff AS (
-  SELECT entity_id, nr, level_code, 'missing_in_matrikkelenhet_eiere' AS diff_type FROM missing
-  UNION ALL
-  SELECT entity_id, nr, level_code, 'extra_in_matrikkelenhet_eiere' AS diff_type FROM extra),
-persons AS (SELECT DISTINCT class AS person_class, nr FROM register_persons),
-filtered AS (
-  SELECT * FROM diff d
-  WHERE diff_type = 'extra_in_matrikkelenhet_eiere'
-     OR EXISTS (SELECT 1 FROM persons p WHERE p.nr = d.nr AND p.person_class <> 'AnnenPerson')),
-classed AS (
-  SELECT f.entity_id, f.nr, f.level_code, f.diff_type, p.person_class
-  FROM filtered f LEFT JOIN persons p ON p.nr = f.nr)"""
-
-
-def grace(source: str, state: str, cutoff: str) -> str:
-    """Rows of ``source`` whose entity has no row in ``state`` or was updated before ``cutoff``."""
-    return f"""past AS (
-  SELECT c.*, s.updated_at FROM {source} c LEFT JOIN {state} s ON s.entity_id = c.entity_id
-  WHERE s.entity_id IS NULL OR s.updated_at < TIMESTAMP '{cutoff}')"""

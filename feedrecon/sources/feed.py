@@ -55,7 +55,7 @@ def feed_scan(events: DataFrame, after_seq: int | None, limit: int | None = None
 
 def local_time(text: Column) -> Column:
     """An ISO date-time text as a local timestamp: a trailing 'Z' or offset is dropped."""
-    bare = F.regexp_replace(text, r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$", "")
+    bare = F.regexp_replace(text, r"(:[0-9.]+)(Z|[+-][0-9]{2}(:?[0-9]{2})?)$", "$1")
     return bare.try_cast("timestamp_ntz")
 
 

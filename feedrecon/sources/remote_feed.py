@@ -39,7 +39,7 @@ JSON_FIELDS = (
     "kommunenummer",
 )
 
-_OFFSET = re.compile(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+_OFFSET = re.compile(r"(:[0-9.]+)(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
 
 
 def local_time(text: str | None) -> datetime | None:
@@ -47,7 +47,7 @@ def local_time(text: str | None) -> datetime | None:
     if text is None:
         return None
     try:
-        return datetime.fromisoformat(_OFFSET.sub("", text))
+        return datetime.fromisoformat(_OFFSET.sub(r"\1", text))
     except ValueError:
         return None
 
@@ -111,11 +111,19 @@ def make_remote_feed_source(
             body = fetch_with_retry(fetch_page, cursor, page_size, attempts, waits, sleep)
             rows = page_rows(body, datetime.now())
             seqs = [r[0] for r in rows if r[0] is not None]
+            reached = cursor
             for row in rows:
-                if row[0] is not None and (cursor is None or row[0] > cursor) and (high is None or row[0] <= high):
+                if row[0] is None:  # belongs to the range in which it stands, and is quarantined later
+                    if high is None or reached is None or reached < high:
+                        yield row
+                    continue
+                if (cursor is None or row[0] > cursor) and (high is None or row[0] <= high):
                     yield row
-            if len(rows) < page_size or not seqs:
+                reached = row[0] if reached is None else max(reached, row[0])
+            if len(rows) < page_size:
                 return
+            if not seqs:
+                raise ValueError(f"a full page after {cursor} has no sequence number to go on from")
             cursor = max(seqs) if cursor is None else max(cursor, max(seqs))
             if high is not None and cursor >= high:
                 return
@@ -149,8 +157,8 @@ def make_remote_feed_source(
         def read(self, start):
             cursor = start.get("cursor")
             body = fetch_with_retry(fetch_page, cursor, self.page_size, attempts, waits, sleep)
-            rows = [r for r in page_rows(body, datetime.now()) if r[0] is not None and (cursor is None or r[0] > cursor)]
-            seqs = [r[0] for r in rows]
+            rows = [r for r in page_rows(body, datetime.now()) if r[0] is None or cursor is None or r[0] > cursor]
+            seqs = [r[0] for r in rows if r[0] is not None]
             end = {"cursor": max(seqs) if seqs else cursor}
             return iter(rows), end
 

@@ -86,6 +86,8 @@ def write_csv_export(frame: DataFrame, path: str) -> str:
         text.write.mode("errorifexists")
         .option("header", True)
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CSV_TIMESTAMP)
         .csv(path)
     )

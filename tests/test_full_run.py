@@ -1,14 +1,9 @@
-"""A full run through the streaming path: ingest pages of events, enrich, ingest more, enrich again."""
+"""A sync over three landings: new units, then late and repeated events, then a deletion, with fetches that fail."""
 
 from __future__ import annotations
 
-import os
-import random
-import tempfile
 from datetime import timedelta
 
-from pyspark.sql import functions as F
-
 from feedrecon import schemas
 from feedrecon.operators import reports
 from feedrecon.sources.store import SyncStore
@@ -17,78 +12,31 @@ from feedrecon.streaming import ingest as stream_ops
 from .builders import T0, owner, payload
 
 
-def counts(store):
-    return {r.status: r.documents for r in reports.status_counts(store.state()).collect()}
-
-
-def test_full_run(spark):
-    rng = random.Random(7)
-    # Made-up ids spread over the signed 64-bit range.
-    ids = list({rng.randint(-(2**63), 2**63 - 1) for _ in range(1000)})
-    assert len(ids) == 1000
-    events = []
-    seq = 2
-
-    def add(entity, kind):
-        nonlocal seq
-        events.append((seq, entity, kind))
-        seq += 1
-
-    for e in ids:
-        add(e, "ny")
-    for _ in range(3):
-        for e in rng.sample(ids, 500):
-            add(e, "endret")
-    first_deleted = rng.sample(ids, 100)
-    for e in first_deleted:
-        add(e, "slettet")
-    split = len(events)
-    rest = [e for e in ids if e not in set(first_deleted)]
-    second_deleted = rng.sample(rest, 100)
-    changed = rng.sample([e for e in rest if e not in set(second_deleted)], 200)
-    for e in second_deleted:
-        add(e, "slettet")
-    for e in changed:
-        add(e, "endret")
-    assert events[split - 1][0] == 2601
-
-    def rows(part):
-        return [
-            (s, f"uuid-{s}", 1, ent, T0 + timedelta(seconds=s), kind, "0301", T0 + timedelta(seconds=s, milliseconds=5))
-            for s, ent, kind in part
-        ]
-
-    root = tempfile.mkdtemp(prefix="full-run-")
-    landing = f"{root}/landing"
-    os.makedirs(landing)
+def test_three_landings(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up units 11 to 15; unit 14's record is missing from the record table.
+    landings = [
+        [(1, 11, "ny"), (2, 12, "ny"), (4, 13, "ny"), (5, 14, "ny")],
+        [(3, 12, "endret"), (2, 12, "ny"), (7, 11, "endret"), (6, 11, "endret")],
+        [(8, 13, "slettet"), (9, 15, "ny"), (8, 13, "slettet")],
+    ]
     records = spark.createDataFrame(
-        [(f"uuid-{s}", T0 + timedelta(days=1), payload(ent, [owner("1")], f"uuid-{s}")) for s, ent, _ in events],
+        [(f"e{s}", T0 + timedelta(days=1), payload(u, [owner("1")], f"e{s}")) for part in landings for s, u, _ in part if u != 14],
         schemas.PAYLOADS,
-    )
-    store = SyncStore(spark, f"{root}/store", spark.createDataFrame([], schemas.STATE))
-
-    def land(part, name):
-        for i in range(0, len(part), 500):
-            spark.createDataFrame(rows(part[i : i + 500]), schemas.LANDED_EVENT).coalesce(1).write.parquet(
-                f"{root}/{name}-{i}"
-            )
-            (f,) = [x for x in os.listdir(f"{root}/{name}-{i}") if x.endswith(".parquet")]
-            os.symlink(f"{root}/{name}-{i}/{f}", f"{landing}/{name}-{i:05d}.parquet")
-
-    def ingest():
-        feed = stream_ops.read_feed_stream(spark, landing, max_files_per_trigger=1)
-        stream_ops.stream_ingest(feed, store, f"{root}/checkpoint", available_now=True).awaitTermination()
-
-    land(events[:split], "a")
-    ingest()
-    assert store.cursor() == 2601
-    assert counts(store) == {"KREVER_SYNKRONISERING": 900, "SYNKRONISERT": 0, "FEIL": 0, "SLETTET": 100}
-    stream_ops.drain_pending(store, records)
-    assert counts(store) == {"KREVER_SYNKRONISERING": 0, "SYNKRONISERT": 900, "FEIL": 0, "SLETTET": 100}
-    land(events[split:], "b")
-    ingest()
-    assert counts(store) == {"KREVER_SYNKRONISERING": 200, "SYNKRONISERT": 600, "FEIL": 0, "SLETTET": 200}
-    stream_ops.drain_pending(store, records)
-    assert counts(store) == {"KREVER_SYNKRONISERING": 0, "SYNKRONISERT": 800, "FEIL": 0, "SLETTET": 200}
-    assert store.log().count() == len(events)
-    assert store.state().where(F.col("entity_id").isin(ids[:3])).count() == 3
+    ).dropDuplicates(["event_uuid"])
+    store = SyncStore(spark, str(tmp_path / "store"), spark.createDataFrame([], schemas.STATE))
+    seen = []
+    for i, part in enumerate(landings):
+        rows = [(s, f"e{s}", 1, u, T0 + timedelta(seconds=s), kind, "0301", T0 + timedelta(minutes=i)) for s, u, kind in part]
+        spark.createDataFrame(rows, schemas.LANDED_EVENT).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        (file,) = (tmp_path / f"part{i}").glob("*.parquet")
+        (landing / f"{i}.parquet").symlink_to(file)
+        feed = stream_ops.read_feed_stream(spark, str(landing), max_files_per_trigger=1)
+        stream_ops.stream_ingest(feed, store, str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+        stream_ops.drain_pending(store, records)
+        counts = {r.status: r.documents for r in reports.status_counts(store.state()).collect()}
+        seen.append((store.cursor(), counts["SYNKRONISERT"], counts["FEIL"], counts["SLETTET"]))
+    assert seen == [(5, 3, 1, 0), (7, 3, 1, 0), (9, 3, 1, 1)]
+    assert {r.entity_id: r.event.seq for r in store.state().collect()} == {11: 7, 12: 3, 13: 8, 14: 5, 15: 9}
+    assert store.log().count() == 9
