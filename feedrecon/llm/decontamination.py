@@ -22,6 +22,7 @@ from feedrecon.llm import common
 ITEMS_AT_ONCE = 20_000  # benchmark items searched for in one pass; bounds what is sent to the tasks
 WINDOW = 40  # words of a document's passage; passages start every half window
 DIMENSIONS = 256
+TERMS_PER_ROW = 256  # terms whose sums travel together while the latent space is computed
 LEAST_SHARE = 0.4  # of an item that some window must hold; the window with most of a cut-up item holds at least half
 
 # Words are runs of letters, digits and bytes beyond ASCII.
@@ -98,12 +99,21 @@ def _latent_space(texts: DataFrame, terms: np.ndarray, idf: np.ndarray, dimensio
                     for d in range(width):
                         along = np.bincount(rows, weights * basis[places, d])
                         total[:, d] += np.bincount(places, weights * along[rows] if len(along) else None, minlength=len(terms))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size, dtype=np.int32)), pa.array(total.ravel())], ["place", "value"])
-
-        sums = texts.select("text").mapInArrow(multiply, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
-        product = np.zeros(len(terms) * width)
-        product[sums["place"]] = sums["value"]
-        basis = np.linalg.qr(product.reshape(-1, width) + 1e-12 * basis)[0]
+            there = [k for k in range(0, len(terms), TERMS_PER_ROW) if total[k : k + TERMS_PER_ROW].any()]
+            blocks = [total[k : k + TERMS_PER_ROW].tobytes() for k in there]
+            yield pa.RecordBatch.from_arrays([pa.array(there, pa.int32()), pa.array(blocks, pa.binary())], ["first", "sums"])
+
+        def add(rows: pa.Table) -> pa.Table:
+            total = np.sum([np.frombuffer(x.as_buffer()) for x in rows["sums"]], axis=0)
+            return pa.table({"first": rows["first"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+        # Whole blocks of the product, not single numbers, so that little memory is needed where they are put together.
+        schema = "first int, sums binary"
+        sums = texts.select("text").mapInArrow(multiply, schema).groupBy("first").applyInArrow(add, schema).toArrow()
+        product = np.zeros((len(terms), width))
+        for first, block in zip(sums["first"].to_pylist(), sums["sums"]):
+            product[first : first + TERMS_PER_ROW] = np.frombuffer(block.as_buffer()).reshape(-1, width)
+        basis = np.linalg.qr(product + 1e-12 * basis)[0]
     return basis.astype(np.float32)
 
 
