@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedrecon import schemas
 from feedrecon.functions.keys import join_spread
+from feedrecon.operators import history
 from feedrecon.operators import reconcile as rec
 from feedrecon.plans import enrich
 from feedrecon.session import new_run_dir
@@ -44,6 +45,16 @@ def comparable_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.comparable_owners(rec.owner_normalize(tb.property_state(spark, tables_dir)))
 
 
+def owner_change_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owner changes between consecutive stored records, which explain discrepancies that settle by themselves."""
+    return history.owner_changes(tb.read_table(spark, tables_dir, "record_versions"))
+
+
+def discrepancy_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each open discrepancy has lasted, to tell lasting differences from passing ones."""
+    return history.discrepancy_age(tb.read_table(spark, tables_dir, "discrepancy_versions"))
+
+
 def register_owner_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct register owners of level code 18 and above."""
     return rec.register_owner_snapshot(tb.register_owners(spark, tables_dir))

@@ -250,21 +250,26 @@ FEED_REQUESTS = T.StructType(
     ]
 )
 
-# The JSON shape of one event inside a feed page, with the source's field names.
-FEED_EVENT_JSON = T.StructType(
+RECORD_VERSIONS = T.StructType(
     [
-        T.StructField("sekvensnummer", T.LongType()),
-        T.StructField("hendelseidentifikator", T.StringType()),
-        T.StructField("skatteetatensEiendomsidentifikator", T.LongType()),
-        T.StructField("matrikkelUnikIdentifikator", T.LongType()),
-        # Read as text: timestamps may carry an offset, which a timestamp field would reject.
-        T.StructField("registreringstidspunkt", T.StringType()),
-        T.StructField("hendelsestype", T.StringType()),
-        T.StructField("kommunenummer", T.StringType()),
+        T.StructField("version_id", T.LongType()),
+        T.StructField("entity_id", T.LongType()),
+        T.StructField("event_uuid", T.StringType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("payload", STATE["payload"].dataType),
     ]
 )
 
-FEED_PAGE_JSON = T.StructType([T.StructField("hendelser", T.ArrayType(FEED_EVENT_JSON))])
+DISCREPANCY_VERSIONS = T.StructType(
+    [
+        T.StructField("refreshed_at", T.TimestampNTZType()),
+        T.StructField("entity_id", T.LongType()),
+        T.StructField("nr", T.StringType()),
+        T.StructField("level_code", T.IntegerType()),
+        T.StructField("diff_type", T.StringType()),
+        T.StructField("person_class", T.StringType()),
+    ]
+)
 
 TABLE_SCHEMAS = {
     "feed_events": LANDED_EVENT,
@@ -275,4 +280,6 @@ TABLE_SCHEMAS = {
     "register_owners": REGISTER_OWNERS,
     "register_persons": REGISTER_PERSONS,
     "feed_requests": FEED_REQUESTS,
+    "record_versions": RECORD_VERSIONS,
+    "discrepancy_versions": DISCREPANCY_VERSIONS,
 }

@@ -27,8 +27,9 @@ FIELD_MAP = (
     ("kommunenummer", "municipality"),
 )
 
-CORRUPT = "_corrupt_record"
-PAGE_PARSE = T.StructType(schemas.FEED_PAGE_JSON.fields + [T.StructField(CORRUPT, T.StringType())])
+# Events and their fields are read as text, so that a badly typed one doesn't cost its whole page.
+PAGES_JSON = T.ArrayType(T.StructType([T.StructField("hendelser", T.ArrayType(T.StringType()))]))
+EVENT_JSON = T.StructType([T.StructField(json_name, T.StringType()) for json_name, _ in FIELD_MAP])
 
 OUTCOME_OK = "ok"
 OUTCOME_EMPTY = "empty"
@@ -60,16 +61,17 @@ def local_time(text: Column) -> Column:
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
-    """Pages with ``outcome`` ('ok', 'empty', 'error', 'corrupt'), ``reason`` and parsed ``items``.
+    """Pages with ``outcome`` ('ok', 'empty', 'error', 'corrupt'), ``reason`` and ``items``, each event's JSON text.
 
-    A body is parsed once. Only when its list comes out null is the body
+    A body is parsed once, as the only element of a list: text after the
+    page's closing bracket would otherwise go unnoticed. Only when its list comes out null is the body
     checked again for the key itself, to tell ``{"hendelser": null}``
     (usable, empty) from an object without the key (unusable).
     """
-    parsed = F.from_json("body", PAGE_PARSE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), PAGES_JSON)
     with_parse = pages.withColumn("parsed", parsed)
-    items = F.col("parsed.hendelser")
-    well_formed = F.col("parsed").isNotNull() & F.col(f"parsed.{CORRUPT}").isNull()
+    items = F.get("parsed", F.lit(0))["hendelser"]
+    well_formed = F.coalesce(F.size("parsed") == 1, F.lit(False))
     has_key = F.when(items.isNotNull(), F.lit(True)).otherwise(
         F.coalesce(F.array_contains(F.json_object_keys("body"), F.lit("hendelser")), F.lit(False))
     )
@@ -95,11 +97,13 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
 def feed_decode(pages: DataFrame) -> DataFrame:
     """One typed event row per list element of every usable page, with ``page_id`` and ``item_pos``."""
     usable = page_outcomes(pages).where(F.col("items").isNotNull())
-    exploded = usable.select("page_id", F.posexplode("items").alias("item_pos", "e"))
+    exploded = usable.select("page_id", F.posexplode("items").alias("item_pos", "item"))
+    exploded = exploded.withColumn("e", F.from_json("item", EVENT_JSON))
     cols = []
     for json_name, name in FIELD_MAP:
         value = F.col(f"e.{json_name}")
-        cols.append((local_time(value) if name == "registered_at" else value).alias(name))
+        typed = local_time(value) if name == "registered_at" else value.try_cast(schemas.LANDED_EVENT[name].dataType)
+        cols.append(typed.alias(name))
     return exploded.select("page_id", F.col("item_pos").cast("int"), *cols)
 
 

@@ -20,6 +20,8 @@ BODIES = [
     (5, 200, '{"kode": "X", "melding": "y"}', "corrupt", 0),
     (6, 200, '{"hendelser": [' + EVENT[:40], "corrupt", 0),
     (7, 200, "[1, 2]", "corrupt", 0),
+    (9, 200, '{"hendelser": [' + EVENT + ']} trailing', "corrupt", 0),
+    (10, 200, '{"hendelser": [{"sekvensnummer": "x", "kommunenummer": 301}, {"sekvensnummer": "12"}, 3]}', "ok", 3),
     (8, 503, '{"kode": "TEKNISK-FEIL"}', "error", 0),
 ]
 
@@ -36,9 +38,12 @@ def test_outcomes(spark):
 
 def test_decode_and_quarantine(spark):
     decoded = feed.feed_decode(pages(spark)).orderBy("page_id", "item_pos").collect()
-    assert [(r.page_id, r.item_pos, r.seq) for r in decoded] == [(1, 0, 5), (1, 1, 6)]
+    assert [(r.page_id, r.item_pos, r.seq) for r in decoded] == [
+        (1, 0, 5), (1, 1, 6), (10, 0, None), (10, 1, 12), (10, 2, None)
+    ]
+    assert decoded[2].municipality == "301"
     first = decoded[0]
     assert first.registered_at == datetime(2024, 1, 2, 3, 4, 5, 250000)
     assert (first.event_uuid, first.entity_id, first.source_id, first.municipality) == ("u5", 9, None, "0301")
     quarantined = {r.page_id: r.reason for r in feed.page_quarantine(pages(spark)).collect()}
-    assert quarantined == {4: "unparsable_body", 5: "unparsable_body", 6: "unparsable_body", 7: "unparsable_body", 8: "http_status_503"}
+    assert quarantined == {4: "unparsable_body", 5: "unparsable_body", 6: "unparsable_body", 7: "unparsable_body", 9: "unparsable_body", 8: "http_status_503"}
