@@ -11,6 +11,7 @@ these, so a micro-batch behaves exactly like a batch run on the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -124,6 +125,18 @@ def enrich_into(
     return written
 
 
+def change_state(store: SyncStore, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Commit the rows that ``change`` makes of the current state, such as requeues or comments, as a batch of their own.
+
+    ``change`` returns only the rows to replace. Returns them as written.
+    """
+    work = begin_batch(store)
+    written = store.write_state_step(work.batch, work.attempt, 0, change(work.state_before))
+    work.changes.append(written)
+    work.commit()
+    return written
+
+
 def ingest_batch(store: SyncStore, landed: DataFrame, batch: int | None = None, strict: bool = False) -> BatchWork:
     """Ingest one batch of landed feed rows and commit it."""
     work = begin_batch(store, batch)

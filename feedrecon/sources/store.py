@@ -7,6 +7,7 @@ Layout under ``root``::
     state/batch=N/step=S/attempt=A/  state rows the batch changed, step by step
     claimed/batch=N/attempt=A/       state rows claimed for enrichment
     results/batch=N/attempt=A/       fetch results, written before they are used
+    snapshot_state/batch=N/attempt=A/  the whole state, so that earlier changes need no reading
     commits/batch=N/attempt=A/       one row: batch, attempt, cursor, steps, tables written
 
 A batch writes all its data to fresh attempt folders and then its commit row;
@@ -56,6 +57,7 @@ COMMIT = T.StructType(
 LOG = T.StructType([f for f in schemas.LANDED_EVENT.fields if f.name in LOG_COLUMNS])
 
 STREAM_STRIDE = 1 << 20
+COMPACT_EVERY = 30  # batches between two snapshots of the state in a stream
 
 
 def stream_batch(batch_id: int) -> int:
@@ -156,16 +158,9 @@ class SyncStore:
         return commits[snaps[-1]], commits[snaps[-1] + 1 :]
 
     def log(self, before: int | None = None) -> DataFrame:
-        """The event log: the base log (or latest snapshot) plus later committed batches, one row per ``seq``."""
-        snap, later = self._since_snapshot(before)
-        added = self._read(LOG, [self._path("log", c.batch, c.attempt) for c in later if c.wrote("log")])
-        if snap is not None:
-            base = self.spark.read.schema(LOG).parquet(self._path("snapshot_log", snap.batch, snap.attempt))
-        elif self.base_log is not None:
-            base = self.base_log.select(*LOG.fieldNames())
-        else:
-            return added
-        return base.unionByName(added)
+        """The event log: the base log plus all committed batches, one row per ``seq``."""
+        added = self._read(LOG, [self._path("log", c.batch, c.attempt) for c in self.commits(before) if c.wrote("log")])
+        return added if self.base_log is None else self.base_log.select(*LOG.fieldNames()).unionByName(added)
 
     def write_extra(self, kind: str, batch: int, attempt: str, rows: DataFrame) -> None:
         """Write a further per-batch table, published by the batch's commit like the others."""
@@ -182,25 +177,16 @@ class SyncStore:
         paths = [self._path("quarantine", c.batch, c.attempt) for c in self.commits(before) if c.wrote("quarantine")]
         return self._read(schema, paths)
 
-    def changes(self, before: int | None = None) -> DataFrame:
+    def changes(self, before: int | None = None) -> DataFrame | None:
         """Committed state changes after the latest snapshot, with their ``batch`` and ``step`` order."""
-        frames = []
         _, later = self._since_snapshot(before)
-        for c in later:
-            for step in range(c.steps):
-                path = self._path("state", c.batch, c.attempt, step)
-                frames.append(
-                    self.spark.read.schema(schemas.STATE)
-                    .parquet(path)
-                    .withColumn("batch", F.lit(c.batch))
-                    .withColumn("step", F.lit(step))
-                )
-        if not frames:
+        paths = [self._path("state", c.batch, c.attempt, step) for c in later for step in range(c.steps)]
+        if not paths:
             return None
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
+        # One scan however many batches there are; the order comes from the folder names.
+        order = T.StructType().add("batch", T.LongType()).add("step", T.IntegerType()).add("attempt", T.StringType())
+        reader = self.spark.read.schema(T.StructType(schemas.STATE.fields + order.fields))
+        return reader.option("basePath", f"{self.root}/state").parquet(*paths).drop("attempt")
 
     def state(self, before: int | None = None) -> DataFrame:
         """Current state: the base rows, each replaced by its newest committed change."""
@@ -258,22 +244,28 @@ class SyncStore:
         rows.write.mode("errorifexists").parquet(self._path("quarantine", batch, attempt))
         self._mark("quarantine", batch, attempt)
 
-    def compact(self) -> int:
-        """Write the current state and log as one snapshot batch; later reads start from it.
+    def compact(self, before: int | None = None) -> int:
+        """Write the current state as one snapshot batch; later reads start from it.
 
         The snapshot is a batch of its own, so readers of earlier batches are
         unaffected and a failed compaction leaves only unpublished folders.
-        Returns the snapshot's batch id.
+        With ``before``, it covers the batches below that id and comes right
+        after them. The event log is left as it is. Returns the snapshot's
+        batch id.
         """
-        batch = self.next_batch()
+        batch = self.next_batch(before)
         attempt = self.new_attempt()
-        self.state().write.mode("errorifexists").parquet(self._path("snapshot_state", batch, attempt))
-        self.log().write.mode("errorifexists").parquet(self._path("snapshot_log", batch, attempt))
+        self.state(before).write.mode("errorifexists").parquet(self._path("snapshot_state", batch, attempt))
         self._mark("snapshot_state", batch, attempt)
-        self._mark("snapshot_log", batch, attempt)
-        self.commit(batch, attempt, self.cursor(), 0, snapshot=True)
+        self.commit(batch, attempt, self.cursor(before), 0, snapshot=True)
         return batch
 
+    def compact_if_due(self, before: int | None = None, every: int = COMPACT_EVERY) -> None:
+        """Compact once ``every`` batches have changed the state since the last snapshot."""
+        _, later = self._since_snapshot(before)
+        if sum(c.steps > 0 for c in later) >= every:
+            self.compact(before)
+
     def commit(self, batch: int, attempt: str, cursor: int | None, steps: int, snapshot: bool = False) -> None:
         """Publish a batch: after this row is written, readers see all of its folders."""
         kinds = tuple(sorted(self._written.pop((batch, attempt), set())))
@@ -284,6 +276,6 @@ class SyncStore:
         known = [c for c in self.commits() if c.batch != batch]
         self._commits = sorted(known + [Commit(batch, attempt, cursor, steps, snapshot, kinds)], key=lambda c: c.batch)
 
-    def next_batch(self) -> int:
-        commits = self.commits()
+    def next_batch(self, before: int | None = None) -> int:
+        commits = self.commits(before)
         return commits[-1].batch + 1 if commits else 0

@@ -62,6 +62,8 @@ def batch_handler(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Only earlier batches are compacted, so that running this one again finds the same state.
+        store.compact_if_due(before=stream_batch(batch_id))
         work = sync.begin_batch(store, stream_batch(batch_id))
         ingested = sync.ingest_into(work, batch)
         if count_statuses:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from feedrecon import schemas
 from feedrecon.operators import documents as docs_ops
 from feedrecon.operators import log as log_ops
-from feedrecon.plans import sync
+from feedrecon.plans import sync, upkeep
 from feedrecon.sources.store import SyncStore
 
 from .builders import T0, frame, landed, state_row
@@ -161,6 +161,26 @@ def test_compaction_keeps_state_log_and_cursor(spark):
     assert states(reopened) == {1: (7, schemas.STATUS_DELETED), 2: (6, schemas.STATUS_DELETED)}
 
 
+def test_state_reads_stay_steady_over_many_batches(spark):
+    store = new_store(spark, [state_row(1, [], seq=1)])
+    for seq in range(2, 8):
+        store.compact_if_due(every=3)
+        sync.ingest_batch(store, frame(spark, [landed(seq, seq % 2)], schemas.LANDED_EVENT))
+    assert sum(c.snapshot for c in store.commits()) == 1
+    plan = store.changes()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and {r.batch for r in store.changes().collect()} == {4, 5, 6}
+    assert states(store) == {0: (6, schemas.STATUS_PENDING), 1: (7, schemas.STATUS_PENDING)}
+
+
+def test_requeues_and_comments_are_saved(spark):
+    rows = [state_row(1, [], status=schemas.STATUS_FAILED), state_row(2, [], status=schemas.STATUS_DELETED), state_row(3, [])]
+    store = new_store(spark, rows)
+    assert [r.entity_id for r in upkeep.requeue_failures(store, T0).collect()] == [1]
+    upkeep.comment_on(store, schemas.STATUS_DELETED, "check")
+    saved = {r.entity_id: (r.status, r.comment) for r in SyncStore(spark, store.root, store.base_state).state().collect()}
+    assert saved == {1: (schemas.STATUS_PENDING, None), 2: (schemas.STATUS_DELETED, "check"), 3: (schemas.STATUS_SYNCED, None)}
+
+
 def test_pages_follow_seq_rank(spark):
     from feedrecon.sources import feed
 
