@@ -2,9 +2,11 @@
 
 Passages are weighted by TF-IDF over the benchmark's terms and projected into
 a latent space from a randomised singular value decomposition, whose matrix
-products are summed over Spark tasks. Windows of documents that come close to
-an item there are compared with it word by word: the longest common
-subsequence must cover most of the item, and its answer must be present.
+products are summed over Spark tasks. Items longer than a window are indexed
+as overlapping passages. Where a window of a document comes close to a
+passage, the text around it is compared with the whole item word by word: the
+longest common subsequence must cover most of the item, and its answer must be
+present.
 """
 
 from __future__ import annotations
@@ -19,11 +21,11 @@ from pyspark.sql import functions as F
 
 from feedrecon.llm import common
 
-ITEMS_AT_ONCE = 20_000  # benchmark items searched for in one pass; bounds what is sent to the tasks
-WINDOW = 40  # words of a document's passage; passages start every half window
+PASSAGES_AT_ONCE = 20_000  # passages of benchmark items searched for in one pass; bounds what is sent to the tasks
+WINDOW = 40  # words of a passage, in documents and in items; passages start every half window
 DIMENSIONS = 256
 TERMS_PER_ROW = 256  # terms whose sums travel together while the latent space is computed
-LEAST_SHARE = 0.4  # of an item that some window must hold; the window with most of a cut-up item holds at least half
+LEAST_SHARE = 0.4  # of an item's passage that some window must hold; the window with most of a cut-up passage holds at least half
 
 # Words are runs of letters, digits and bytes beyond ASCII.
 _APART = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
@@ -40,10 +42,11 @@ class Index:
     terms: np.ndarray  # sorted hashes of all items' words
     idf: np.ndarray
     basis: np.ndarray  # latent directions, one row per term
-    latent: np.ndarray  # unit vectors of the items
+    owners: np.ndarray  # the item that each passage belongs to
+    latent: np.ndarray  # unit vectors of the passages
     norms: np.ndarray  # and their lengths before
-    rare: np.ndarray  # marks the terms among some item's rarest quarter
-    least_rare: int  # such words that a window with half of an item has at least
+    rare: np.ndarray  # marks the terms among some passage's rarest quarter
+    least_rare: int  # such words that a window with half of a passage has at least
 
 
 def _places(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -58,6 +61,12 @@ def _words(texts: pa.Array) -> common.Words:
     return common.word_hashes(*common.buffer(texts), _APART)
 
 
+def _passages(text: np.ndarray) -> list[np.ndarray]:
+    """An item's words in overlapping passages of one window each, the last one flush with its end."""
+    last = max(len(text) - WINDOW, 0)
+    return [text[k : k + WINDOW] for k in (*range(0, last, WINDOW // 2), last)]
+
+
 def _frequencies(documents: DataFrame, terms: np.ndarray) -> np.ndarray:
     """In how many of all documents each term occurs."""
 
@@ -133,21 +142,28 @@ def build_index(documents: DataFrame, benchmark: DataFrame, dimensions: int = DI
     idf = np.log((documents.count() + 1) / (_frequencies(documents, terms) + 1)) + 0.01
 
     basis = _latent_space(benchmark, terms, idf, dimensions)
-    latent = np.stack([(idf[at := np.searchsorted(terms, x)][:, None] * basis[at]).sum(axis=0) for x in texts])
+    passages = [_passages(x) for x in texts]
+    owners = np.repeat(np.arange(len(texts)), [len(x) for x in passages])
+    latent = np.stack([(idf[at := np.searchsorted(terms, x)][:, None] * basis[at]).sum(axis=0) for own in passages for x in own])
     norms = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
     latent /= norms[:, None]
 
     given = _words(pa.array(rows["answer"], pa.string())) if answered else None
     answers, least, marked = [], WINDOW, np.zeros(len(terms), dtype=bool)
-    for i, text in zip(kept, texts):
+
+    def rarest(text: np.ndarray) -> np.ndarray:
         own = np.searchsorted(terms, np.unique(text))
-        rarest = own[np.argsort(-idf[own], kind="stable")][: max(1, len(own) // 4)]
-        marked[rarest] = True
-        least = min(least, ceil(len(rarest) / 4))
-        answers.append(set((given.hashes[given.starts[i] : given.starts[i + 1]] if answered else terms[rarest]).tolist()))
+        return own[np.argsort(-idf[own], kind="stable")][: max(1, len(own) // 4)]
+
+    for i, text, parts in zip(kept, texts, passages):
+        for part in parts:
+            telling = rarest(part)
+            marked[telling] = True
+            least = min(least, ceil(len(telling) / 4))
+        answers.append(set((given.hashes[given.starts[i] : given.starts[i + 1]] if answered else terms[rarest(text)]).tolist()))
     return Index(
         [int(x) for x in rows["item_id"].iloc[kept]], texts, answers, 1.0 if answered else 0.5, terms, idf, basis,
-        latent.astype(np.float32), norms.astype(np.float32), marked, least,
+        owners, latent.astype(np.float32), norms.astype(np.float32), marked, least,
     )
 
 
@@ -188,34 +204,42 @@ def _search(part: pa.RecordBatch, index: Index, cosine: float, cover: float) ->
         at = at[known[at]]
         starts = np.flatnonzero(np.diff(own, prepend=-1))
         vectors = np.add.reduceat(index.basis[places[at]] * idf[at][:, None].astype(np.float32), starts)
-        share = vectors @ index.latent.T  # how much of each item a window holds, in units of the item's length
+        share = vectors @ index.latent.T  # how much of each passage a window holds, in units of the passage's length
         close = share / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        for i, item in zip(*np.nonzero((close >= cosine) & (share >= LEAST_SHARE * index.norms))):
+        near, passage = np.nonzero((close >= cosine) & (share >= LEAST_SHARE * index.norms))
+        compared = set()
+        for k in np.argsort(-close[near, passage], kind="stable"):  # the closest first: once an item is found, no other is compared
+            i, item = int(near[k]), int(index.owners[passage[k]])
+            closeness = float(close[i, passage[k]])
             window = some[own[starts[i]]]
             row = int(rows[window])
+            if (i, item) in compared or found.get((row, item), (-1.0, 0.0))[0] > closeness:
+                continue
+            compared.add((i, item))
             text = index.words[item]
             begin = max(words.starts[row], first[window] - len(text))
-            passage = words.hashes[begin : min(words.starts[row + 1], last[window] + len(text))]
+            around = words.hashes[begin : min(words.starts[row + 1], last[window] + len(text))]
             answer = index.answers[item]
-            if len(answer.intersection(passage.tolist())) < index.need * len(answer):
+            if len(answer.intersection(around.tolist())) < index.need * len(answer):
                 continue
-            covered = common_subsequence(text, passage) / len(text)
+            covered = common_subsequence(text, around) / len(text)
             if covered >= cover:
-                key, now = (row, int(item)), (float(close[i, item]), covered)
-                found[key] = max(found.get(key, now), now)
+                found[row, item] = max(found.get((row, item), (-1.0, 0.0)), (closeness, covered))
     return found
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.45, cover: float = 0.7) -> DataFrame:
     """``doc_id``, ``item_id``, ``cosine`` and ``covered`` for every benchmark item that a document holds.
 
-    An item counts as held if a passage's cosine to it is at least ``cosine``, its words in order cover at least the
+    An item counts as held if a window's cosine to one of its passages is at least ``cosine``, its words in order cover at least the
     share ``cover`` of the item, and its answer is there: all words of the ``answer`` column, or without that column
     half of the item's rarest words. Null and empty texts hold nothing.
     """
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item_id long, cosine double, covered double"
     documents = documents.select("doc_id", "text")
-    parts = max(1, ceil(benchmark.count() / ITEMS_AT_ONCE))
+    length = F.size(F.split("text", r"[\x00-\x7F&&[^0-9A-Za-z]]+"))
+    passages = benchmark.where("text is not null").agg(F.sum(F.ceil(length / (WINDOW // 2)))).first()[0]
+    parts = max(1, ceil((passages or 0) / PASSAGES_AT_ONCE))
     out = documents.sparkSession.createDataFrame([], schema)
     for k in range(parts):
         index = build_index(documents, benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == k))

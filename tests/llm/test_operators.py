@@ -104,6 +104,18 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7)}
 
 
+def test_long_benchmark_items_are_found(spark):
+    rng = np.random.default_rng(5)
+    items = {n: [f"w{k}" for k in rng.integers(0, 5000, n)] for n in (45, 100, 130, 200, 350, 500)}
+    docs = [(i, " ".join(f"w{k}" for k in rng.integers(0, 5000, 1000))) for i in range(5000, 5040)]  # make words differ in rarity
+    for n, words in items.items():
+        changed = [f"other{k}" if k % 4 == 1 else w for k, w in enumerate(words)]
+        docs += [(n, f"{BASE} {' '.join(words)} {BASE}"), (1000 + n, f"{BASE} {' '.join(changed)} {BASE}"), (2000 + n, f"{BASE} {' '.join(words[: n // 2])} {BASE}")]
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = decontamination.leaks(spark.createDataFrame(docs, DOCS), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted((k + n, n) for k in (0, 1000) for n in items)
+
+
 def test_models_handle_odd_texts_and_missing_labels(spark, odd):
     codes = language.fit(spark.createDataFrame([("the cat and the dog", "en"), ("der hund und die katze", "de"), ("x", None)], "text string, lang string"))
     texts = spark.createDataFrame([(1, "the dog"), (2, "die katze"), (3, None), (4, "12 !?")], DOCS)
