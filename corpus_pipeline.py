@@ -13,8 +13,14 @@ from feedrecon.llm import common, decontamination, language, near_duplicates, pa
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language and note the language found on the others."""
-    found = language.identify(docs, language.train(docs), carried=tuple(c for c in docs.columns if c not in ("doc_id", "lang")))
+    """Drop documents without a letter and note the language found on the others.
+
+    If no document that may be learned from has a language, the others keep the one they had, null included.
+    """
+    codes = language.train(docs)
+    if not codes.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, codes, carried=tuple(c for c in docs.columns if c not in ("doc_id", "lang")))
     return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

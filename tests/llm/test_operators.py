@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from feedrecon.llm import decontamination, extraction, fingerprints, language, near_duplicates, packing, quality, repeated_text, warc
 from feedrecon.llm.components import components
 
@@ -126,6 +127,13 @@ def test_models_handle_odd_texts_and_missing_labels(spark, odd):
     assert len(scores) == len(ODD) and all(0 <= x <= 1 for x in scores)
 
 
+def test_documents_without_any_language_label_are_kept(spark):
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame([(1, "the dog", None, "a", 7), (2, None, None, "a", 0), (3, "12 !?", None, "b", 5), (4, "été", None, "b", 3)], columns)
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {(r.doc_id, r.text, r.lang) for r in kept.collect()} == {(1, "the dog", None), (4, "été", None)}
+
+
 def test_equal_texts_have_equal_fingerprints(odd):
     printed = fingerprints.fingerprint(odd, {"text": "f"}, fingerprints.lexicon(odd))
     found = {r.doc_id: r.f for r in printed.collect()}
