@@ -44,7 +44,8 @@ CONTAINERS = frozenset(
     "html head body main article section div nav header footer aside form ul ol dl table figure menu dialog details "
     "fieldset blockquote".split()
 )
-BOILERPLATE_TAGS = frozenset("head nav footer aside form menu dialog".split())
+BOILERPLATE_TAGS = frozenset("head nav footer aside menu dialog".split())
+STATES = frozenset("has have no not with without is hide show".split())  # "has-sidebar" describes a page, not a sidebar
 BOILERPLATE_NAMES = frozenset(
     "ad ads adslot advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies "
     "consent gdpr notice notices alert popup modal overlay menu nav navbar navigation breadcrumb breadcrumbs sidebar "
@@ -59,31 +60,58 @@ class Block:
     text: str
     boilerplate: bool
     article: bool
-    linked: float  # share of the text that stands in links
+    linked: int  # characters that stand in links
+    region: str  # path of the outermost article around it, or else its own
+    element: int  # which element of the page that is
 
+    @property
+    def worth(self) -> int:
+        """Characters outside links less those inside; a list of links has less than nothing."""
+        return len(self.text) - 2 * self.linked
 
-def _named(attributes: str) -> set[str]:
-    found = set()
+
+def _named(attributes: str) -> list[list[str]]:
+    """Every class, id and role, each in its parts."""
+    found = []
     for match in _NAMES.finditer(attributes):
-        found.update(re.split(r"[\s_-]+", (match[2] or match[3] or match[4] or "").lower()))
+        found += [re.split(r"[_-]+", x) for x in (match[2] or match[3] or match[4] or "").lower().split()]
     return found
 
 
+@dataclass
+class _Marked:
+    """A container that its name or tag makes look like boilerplate, and what it holds."""
+
+    doubtful: bool  # only part of a name says so, or it is a form
+    articles: int = 0
+    size: int = 0
+
+
 def blocks(page: str | None) -> list[Block]:
-    """The text blocks of a page in order, white space reduced to single spaces and character references decoded."""
-    out: list[Block] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, boilerplate, article
+    """The text blocks of a page in order, white space reduced to single spaces and character references decoded.
+
+    A container with a name of boilerplate merely surrounds the content if all articles of the page are inside, or, in
+    a page without articles, if only part of its name says so and most of the text is inside.
+    """
+    out: list[tuple[Block, tuple[int, ...]]] = []
+    # tag, path, boilerplate, marked containers around it, region and element of the outermost article, own element
+    stack: list[tuple[str, str, bool, tuple[int, ...], str, int, int]] = [("", "", False, (), "", 0, 0)]
+    marked: list[_Marked] = []
     parts: list[str] = []
-    linked, in_link, at = 0, 0, 0
+    linked, in_link, at, elements, articles, size = 0, 0, 0, 0, 0, 0
     page = page or ""
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, size
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                _, path, boilerplate, article = stack[-1]
-                out.append(Block(path, text, boilerplate, article, linked / max(len(text), 1)))
+                _, path, boilerplate, marks, region, article, element = stack[-1]
+                out.append((Block(path, text, boilerplate, article > 0, min(linked, len(text)), region or path, article or element), marks))
+                if not boilerplate:
+                    size += len(text)
+                    for k in marks:
+                        marked[k].size += len(text)
             parts.clear()
         linked = 0
 
@@ -111,21 +139,36 @@ def blocks(page: str | None) -> list[Block]:
                     pass
             in_link = 0
             continue
-        _, path, boilerplate, article = stack[-1]
+        _, path, boilerplate, marks, region, article, _ = stack[-1]
         attributes = match[4]
-        names = _named(attributes) if "=" in attributes else set()
-        if tag not in ("html", "body", "article", "main"):
-            unwanted = tag in BOILERPLATE_TAGS or (tag == "header" and not article) or bool(names & BOILERPLATE_NAMES)
-            boilerplate = boilerplate or unwanted or bool(attributes and _HIDDEN.search(attributes))
+        names = _named(attributes) if "=" in attributes else []
+        elements += 1
         if tag == "body" and stack[-1][0] == "head":
             stack.pop()
             boilerplate = False
-        label = ".".join([tag, *sorted(n for n in names if n and not n.isdigit())])
-        stack.append((tag, f"{path}/{label}", boilerplate, article or tag in ("article", "main")))
+        label = ".".join([tag, *sorted({x for name in names for x in name if x and not x.isdigit()})])
+        path = f"{path}/{label}"
+        if tag not in ("html", "body", "article", "main"):
+            boilerplate = boilerplate or tag in BOILERPLATE_TAGS or (tag == "header" and not article)
+            boilerplate = boilerplate or bool(attributes and _HIDDEN.search(attributes))
+            telling = [x for x in names if x[0] not in STATES and not BOILERPLATE_NAMES.isdisjoint(x)]
+            if telling or tag == "form":
+                marks = (*marks, len(marked))
+                marked.append(_Marked(not any(BOILERPLATE_NAMES.issuperset(x) for x in telling)))
+        elif tag in ("article", "main") and not article:
+            region, article = path, elements
+            if not boilerplate:
+                articles += 1
+                for k in marks:
+                    marked[k].articles += 1
+        stack.append((tag, path, boilerplate, marks, region, article, elements))
     if at < len(page):
         parts.append(page[at:])
     close()
-    return out
+    unwanted = {k for k, x in enumerate(marked) if (x.articles < articles if articles else not x.doubtful or 2 * x.size <= size)}
+    for block, marks in out:
+        block.boilerplate = block.boilerplate or not unwanted.isdisjoint(marks)
+    return [block for block, _ in out]
 
 
 @dataclass
@@ -178,7 +221,7 @@ def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
     found = [x for x in blocks(page) if not x.boilerplate]
     inside = [x for x in found if x.article]
     if not inside:
-        inside = [x for x in found if x.linked < 0.5 and f"{x.path}\n{x.text}" not in template]
+        inside = [x for x in found if x.worth > 0 and f"{x.path}\n{x.text}" not in template]
     return "\n\n".join(x.text for x in inside)
 
 

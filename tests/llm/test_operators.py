@@ -96,6 +96,15 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert extraction.main_text(pages[0], template) == "Story 0 of the day"
 
 
+def test_articles_survive_containers_that_merely_surround_them():
+    story = "<h1>Head</h1><p>A story of some length</p>"
+    for around in ('<div class="layout has-sidebar">', '<div id="no-comments">', '<div class="page-sidebar">', '<form action="/">'):
+        end = "</form>" if "form" in around else "</div>"
+        for body in (f"<article>{story}</article>", f"<main>{story}</main>", f"<div>{story}</div>"):
+            page = f'<body>{around}{body}<div class="related-posts"><p>Other</p></div>{end}<footer>End</footer></body>'
+            assert extraction.main_text(page) == "Head\n\nA story of some length", page
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     item = " ".join(f"term{i}" for i in range(30))
     changed = item.replace("term7 ", "else ").replace("term20 ", "")
