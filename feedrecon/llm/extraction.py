@@ -1,30 +1,29 @@
 """Main text of web pages, with a wrapper inferred for every host.
 
 Each page becomes a stream of text blocks, every block named by the chain of
-containers around it. The streams of a few pages of a host are aligned one by
-one into a wrapper, a regular expression without unions: blocks that some
-pages lack become optional, runs of blocks become repeated groups, and text
-that differs becomes a slot. Text that stays the same in all pages is part of
-the site's template, not of its articles. A page's main text is what remains
-in its article, or failing that in the slots of its body.
+containers around it. Counts over all pages of a host tell the site's template
+from its content: text that most pages repeat in their article, or outside it in
+the same container, is fixed, and all other text fills slots. A page's main text is what stands in the slots
+of its article, or of its body if the host's articles are only teasers there.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
-from difflib import SequenceMatcher
+from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrecon.llm import common
 
-PAGES_PER_HOST = 6  # pages that a wrapper is inferred from
-FIXED_PAGES = 3  # text counts as template once so many aligned pages share it
+FIXED_PAGES = 3  # text counts as template if so many different pages share it,
+FIXED_SHARE = 0.5  # and this share of the host's pages that have its article or, outside articles, its container
 
 # Comments, elements whose content is not markup, then tags; a tag's quoted attributes may hold ">".
 _TOKEN = re.compile(
@@ -171,57 +170,46 @@ def blocks(page: str | None) -> list[Block]:
     return [block for block, _ in out]
 
 
-@dataclass
-class Part:
-    """One part of a wrapper: a block's path, its text if that never changed, and whether it may repeat or be absent."""
+def _key(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
-    path: str
-    text: str | None
-    pages: int = 1
-    repeated: bool = False
-    optional: bool = False
-
-
-def stream(page: list[Block]) -> list[Part]:
-    """A page as the simplest wrapper: neighbours with the same path and other text become one repeated part."""
-    out: list[Part] = []
-    for block in page:
-        if out and out[-1].path == block.path:
-            out[-1].repeated, out[-1].text = True, None
-        else:
-            out.append(Part(block.path, block.text))
-    return out
-
-
-def align(wrapper: list[Part], page: list[Part]) -> list[Part]:
-    """The wrapper that covers both: shared parts merge, others become optional, changing text becomes a slot."""
-    out: list[Part] = []
-    matcher = SequenceMatcher(None, [x.path for x in wrapper], [x.path for x in page], autojunk=False)
-    for kind, a, b, c, d in matcher.get_opcodes():
-        if kind == "equal":
-            for old, new in zip(wrapper[a:b], page[c:d]):
-                text = old.text if old.text == new.text else None
-                out.append(Part(old.path, text, old.pages + new.pages, old.repeated or new.repeated, old.optional or new.optional))
-        else:
-            out += [Part(x.path, x.text, x.pages, x.repeated, True) for x in (*wrapper[a:b], *page[c:d])]
-    return out
-
-
-def template_texts(pages: list[str | None]) -> list[str]:
-    """The fixed texts, with their paths, of the wrapper inferred from several pages of one host."""
-    wrapper: list[Part] = []
-    for i, page in enumerate(pages):
-        found = stream(blocks(page))
-        wrapper = align(wrapper, found) if i else found
-    return [f"{x.path}\n{x.text}" for x in wrapper if x.text is not None and x.pages >= FIXED_PAGES]
-
-
-def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
-    """The article's blocks joined by empty lines; in a page without an article, the body's that are not template."""
-    found = [x for x in blocks(page) if not x.boilerplate]
+
+def text_key(block: Block) -> int:
+    """Stands for a text in its container."""
+    return _key(f"{block.path}\n{block.text}")
+
+
+def template_texts(pages: list[str | None]) -> list[int]:
+    """The keys of the fixed texts of one host's pages; pages with equal content count once."""
+    contents = {tuple((x.region, text_key(x)) for x in blocks(page) if not x.boilerplate) for page in pages}
+    regions = Counter(region for content in contents for region in {region for region, _ in content})
+    texts = Counter(text for content in contents for text in set(content))
+    return [key for (region, key), n in texts.items() if n >= FIXED_PAGES and n >= FIXED_SHARE * regions[region]]
+
+
+def _worths(found: list[Block]) -> dict[int, float]:
+    """The mean worth of a page's elements in every region."""
+    total, elements = Counter(), defaultdict(set)
+    for x in found:
+        total[x.region] += x.worth
+        elements[x.region].add(x.element)
+    return {_key(region): total[region] / len(elements[region]) for region in total}
+
+
+def main_text(page: str | None, template: frozenset[int] = frozenset(), worths: Mapping[int, float] | None = None) -> str:
+    """The text in the slots of the page's article, or of its body if that holds more than an article does.
+
+    ``template`` has the keys of the host's fixed texts and ``worths`` what an element of each region holds on the
+    host's pages; regions not in there are judged by this page alone. Lists of links outside articles are left out.
+    """
+    found = [x for x in blocks(page) if not x.boilerplate and text_key(x) not in template]
     inside = [x for x in found if x.article]
-    if not inside:
-        inside = [x for x in found if x.worth > 0 and f"{x.path}\n{x.text}" not in template]
+    if len(inside) < len(found):
+        known = {**_worths(found), **(worths or {})}
+        worth = {x.region: known[_key(x.region)] for x in found}
+        outside = [x for x in found if not x.article and worth[x.region] > 0]
+        if outside and max((worth[x.region] for x in inside), default=0) < max(worth[x.region] for x in outside):
+            inside = outside
     return "\n\n".join(x.text for x in inside)
 
 
@@ -230,18 +218,37 @@ def host(url: Column) -> Column:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, template) of every host with enough pages (page_id, host, html) to tell template from content."""
-    ranked = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    ids = (
-        pages.where("host <> ''").select("host", "page_id").withColumn("place", F.row_number().over(ranked))
-        .where(F.col("place") <= PAGES_PER_HOST)
-    )
+    """(host, template, worths) of every host, from the blocks of all its pages (host, html)."""
 
-    def infer(frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": frame["host"].iloc[:1], "template": [template_texts(list(frame["html"]))]})
-
-    chosen = pages.select("page_id", "html").join(ids.drop("place"), "page_id")
-    return chosen.groupBy("host").applyInPandas(infer, "host string, template array<string>").where(F.size("template") > 0)
+    def count(batches):
+        for batch in batches:
+            for part in common.chunks(batch, "html"):
+                rows = []
+                for name, page in zip(part.column("host").to_pylist(), part.column("html")):
+                    found = [x for x in blocks(page.as_py()) if not x.boilerplate]
+                    keys = [text_key(x) for x in found]
+                    content, seen = hash(tuple(keys)), set()  # the hash of integers is the same in every process
+                    for x, key in zip(found, keys):
+                        rows.append((name, _key(x.region), key, content, x.worth, int(x.element not in seen)))
+                        seen.add(x.element)
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names)
+
+    names = ["host", "region", "text", "content", "worth", "elements"]
+    found = common.stored(
+        pages.where("host <> ''").select("host", "html").mapInArrow(count, "host string, " + ", ".join(f"{x} long" for x in names[1:])), "page-blocks"
+    )
+    having = found.groupBy("host", "region").agg(F.countDistinct("content").alias("having"))
+    texts = found.groupBy("host", "region", "text").agg(F.countDistinct("content").alias("pages"), F.sum("worth").alias("worth"))
+    fixed = texts.where(F.col("pages") >= FIXED_PAGES).join(having, ["host", "region"]).where(F.col("pages") >= FIXED_SHARE * F.col("having"))
+    fixed = common.stored(fixed.select("host", "region", "text", "worth"), "fixed-texts")
+    slots = found.select("host", "region", "worth", "elements").unionByName(fixed.select("host", "region", (-F.col("worth")).alias("worth"), F.lit(0).cast("long").alias("elements")))
+    regions = (
+        slots.groupBy("host", "region").agg(F.sum("worth").alias("worth"), F.sum("elements").alias("elements"))
+        .where(F.col("elements") >= FIXED_PAGES).groupBy("host")
+        .agg(F.map_from_entries(F.collect_list(F.struct("region", F.col("worth") / F.col("elements")))).alias("worths"))
+    )
+    return regions.join(fixed.groupBy("host").agg(F.collect_set("text").alias("template")), "host", "left").select("host", "template", "worths")
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -255,12 +262,12 @@ def extract(pages: DataFrame) -> DataFrame:
     def work(batches):
         for batch in batches:
             texts = []
-            for page, template in zip(batch.column("html"), batch.column("template")):
-                texts.append(main_text(page.as_py(), frozenset(template.as_py() or ())))
+            for page, template, worths in zip(batch.column("html"), batch.column("template"), batch.column("worths")):
+                texts.append(main_text(page.as_py(), frozenset(template.as_py() or ()), dict(worths.as_py() or ())))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(known, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    return pages.join(known, "host", "left").select("page_id", "url", "html", "template", "worths").mapInArrow(
         work, f"page_id {kind}, url string, text string"
     )
 

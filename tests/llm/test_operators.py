@@ -105,6 +105,19 @@ def test_articles_survive_containers_that_merely_surround_them():
             assert extraction.main_text(page) == "Head\n\nA story of some length", page
 
 
+def test_the_wrapper_decides_on_pages_with_articles_too(spark):
+    notice, site = "<div><p>Read our new terms</p><p>They apply from May</p></div>", "http://{}.example/{}"
+    cards = "".join(f'<article><a href="/{k}">Teaser {k}</a> in short</article>' for k in range(9))
+    pages = []
+    for i in range(8):
+        story = f"<p>Story {i} tells of the day and what became of it in the end</p><p><a href='/'>Source number {i}</a></p>"
+        pages += [(i, site.format("a", i), f"<body><article>{story}{notice}</article></body>"), (10 + i, site.format("b", i), f"<body><div>{story}</div>{cards}</body>")]
+    pages += [(20 + i, site.format("c", i), "<body><article><p>One text at many addresses</p></article></body>") for i in range(5)]
+    found = {r.page_id: r.text for r in extraction.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    want = {k + i: f"Story {i} tells of the day and what became of it in the end\n\nSource number {i}" for i in range(8) for k in (0, 10)}
+    assert found == {**want, **{20 + i: "One text at many addresses" for i in range(5)}}
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     item = " ".join(f"term{i}" for i in range(30))
     changed = item.replace("term7 ", "else ").replace("term20 ", "")
