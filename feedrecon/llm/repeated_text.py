@@ -6,8 +6,8 @@ shorter runs inside the window, holds. Phrases overlap, so every window lies
 whole in one phrase, and equal windows always lie in phrases with the same
 trigger. In highly repetitive text most phrases are in the dictionary already
 and are settled by one comparison, whole. Only where phrases share a trigger
-but differ, at the edges of repeats, are the dictionary's suffixes put into
-corpus order, to see which of them some earlier place begins with too.
+but differ, at the edges of repeats, are the single windows grouped by their
+hashes and put into corpus order, to see which of them came before.
 """
 
 from __future__ import annotations
