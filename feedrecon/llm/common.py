@@ -126,8 +126,8 @@ class Words:
         return np.repeat(np.arange(len(self.starts) - 1), self.counts)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = WHITE_SPACE) -> Words:
-    """64-bit hashes of the words between the bytes marked in ``apart``, with A-Z lower-cased."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = WHITE_SPACE, letters: np.ndarray = LOWER) -> Words:
+    """64-bit hashes of the words between the bytes marked in ``apart``, with A-Z lower-cased by default."""
     n = len(data)
     if not n:
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
@@ -143,7 +143,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = WHITE
     last[cuts] |= inside[cuts - 1] & (cuts > 0)
     ends = np.flatnonzero(last)
     total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(BYTE_VALUES[LOWER][data] * cached_powers(BASE, n), out=total[1:])
+    np.cumsum(BYTE_VALUES[letters][data] * cached_powers(BASE, n), out=total[1:])
     hashes = mix((total[ends] - total[begins]) * cached_powers(INVERSE, n)[begins])
     return Words(hashes, np.searchsorted(begins, offsets))
 
