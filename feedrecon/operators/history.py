@@ -9,6 +9,18 @@ from feedrecon import schemas
 from feedrecon.operators import reconcile as rec
 
 DISCREPANCY_KEY = ("entity_id", "nr", "level_code", "diff_type")
+OPENED = "opened"
+CLOSED = "closed"
+
+
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that only one of two versions of a table holds, nulls equal, with their ``change``.
+
+    'opened' are those of ``after``, 'closed' those of ``before``. Both are read once, in one aggregation.
+    """
+    sides = before.withColumn("_new", F.lit(False)).unionByName(after.withColumn("_new", F.lit(True)))
+    held = sides.groupBy(*before.columns).agg(F.min("_new").alias("_least"), F.max("_new").alias("_most"))
+    return held.where(F.col("_least") == F.col("_most")).select(*before.columns, F.when(F.col("_least"), OPENED).otherwise(CLOSED).alias("change"))
 
 
 def owner_changes(versions: DataFrame) -> DataFrame:

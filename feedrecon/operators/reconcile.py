@@ -217,6 +217,21 @@ def reconcile(
     return filter_and_label(diff, register_person_snapshot(persons))
 
 
+def correct_register(register: DataFrame, discrepancies: DataFrame) -> DataFrame:
+    """What putting ``discrepancies`` right makes of the register's owners: each with its ``action``.
+
+    A missing owner is 'added', an extra one 'removed', all others are 'kept'. Rows are distinct on the diff key, nulls
+    equal. Correcting again changes nothing: an owner that is there is not added, one that is gone not removed.
+    """
+    column = lambda name: F.col("diff_type") == F.lit(name)
+    sides = register.select(*DIFF_KEY, F.lit(True).alias("held"), F.lit(False).alias("add"), F.lit(False).alias("drop")).unionByName(
+        discrepancies.select(*DIFF_KEY, F.lit(False).alias("held"), column(schemas.DIFF_MISSING).alias("add"), column(schemas.DIFF_EXTRA).alias("drop"))
+    )
+    merged = sides.groupBy(*DIFF_KEY).agg(*(F.max(name).alias(name) for name in ("held", "add", "drop")))
+    action = F.when(~F.col("held"), "added").when(F.col("drop"), "removed").otherwise("kept")
+    return merged.where("held or add").select(*DIFF_KEY, action.alias("action"))
+
+
 def _as_of(as_of: dt.datetime | Column) -> Column:
     return local_timestamp(as_of)
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedrecon import schemas
+from feedrecon.operators import calls
 from feedrecon.operators import log as log_ops
 from feedrecon.plans import sql_parts as _sql
 from feedrecon.session import new_run_dir
@@ -44,25 +48,73 @@ def feed_page_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def land_pages(store: SyncStore, pages: DataFrame, batch: int | None = None) -> None:
-    """Decode ``pages``, quarantine unusable ones, and append their new seqs to the store's log, as one commit.
+def land_pages(store: SyncStore, pages: DataFrame, batch: int | None = None, attempt: str | None = None) -> None:
+    """Decode ``pages``, quarantine what is unusable, and append their new seqs to the store's log, as one commit.
 
     A seq already in the log keeps its row; a new one takes its first
     occurrence by page, then list position. Landing the same pages again
-    adds nothing.
+    adds nothing. Unusable pages and events without a seq go to tables of
+    their own. The pages' events are written once, and compared only with
+    logged seqs in their own range. ``attempt`` may name a folder that holds
+    more tables to publish with the same commit.
     """
+    again = batch is not None and attempt is None  # a stream's batch may be repeated
     batch = store.next_batch() if batch is None else batch
-    attempt = store.new_attempt()
-    prior = store.log(before=batch)
-    decoded = feed.feed_decode(pages)
-    first = feed.first_occurrences(decoded)
-    new = first.join(prior.select("seq"), "seq", "left_anti")
-    rows = new.select(*schemas.EVENT_FIELDS, F.lit(None).cast("timestamp_ntz").alias("landed_at"))
-    store.write_log(batch, attempt, rows)
+    attempt = attempt or store.new_attempt()
+    decoded = store.write_extra("page_events", batch, attempt, feed.feed_decode(pages))
+    low, high = decoded.agg(F.min("seq"), F.max("seq")).first()
+    prior = store.log(before=batch, low=low, high=high).select("seq")
+    new = feed.first_occurrences(decoded).join(prior, "seq", "left_anti")
+    store.write_log(batch, attempt, new.select(*schemas.EVENT_FIELDS, F.lit(None).cast("timestamp_ntz").alias("landed_at")))
+    store.write_extra("event_quarantine", batch, attempt, decoded.where(F.col("seq").isNull()))
     store.write_extra("page_quarantine", batch, attempt, feed.page_quarantine(pages))
-    cursor = store.read_log_rows(batch, attempt).agg(F.max("seq")).first()[0]
-    seen = [v for v in (cursor, store.cursor(before=batch)) if v is not None]
-    store.commit(batch, attempt, max(seen) if seen else None, 0)
+    added = store.read_log_rows(batch, attempt).agg(F.min("seq"), F.max("seq")).first()
+    seen = [v for v in (added[1], store.cursor(before=batch)) if v is not None]
+    store.commit(batch, attempt, max(seen) if seen else None, 0, seqs=tuple(added), again=again)
+
+
+EXHAUSTED = T.StructType().add("after_seq", "long").add("reason", "string")
+
+
+def remote_pages(fetch_page: Callable[[int, int], str], limit: int = 1000, concurrency: int = calls.CONCURRENCY) -> calls.Service:
+    """The feed service behind ``fetch_page(after_seq, limit)``, which returns a page's text."""
+    return calls.remote_service(lambda request: fetch_page(request.after_seq, limit), concurrency)
+
+
+def fetch_pages(store: SyncStore, cursors: DataFrame, service: calls.Service, **retries) -> DataFrame:
+    """Ask for the page after each cursor, ``after_seq``, and land those that come, as one commit; returns all calls.
+
+    A usable page ends a cursor's calls, an empty one too. A cursor whose last attempt fails stops no other: it is kept
+    in the store's ``exhausted_cursors``, for a later run. ``retries`` are the attempts and waits of
+    :func:`feedrecon.operators.calls.call_in_rounds`. A call's ``page_id`` is the service's, if it gives one, or else a
+    number of this run.
+    """
+    store.refresh()
+    batch, attempt = store.next_batch(), store.new_attempt()
+
+    def judge(answers: DataFrame) -> DataFrame:
+        if "page_id" not in answers.columns:
+            answers = answers.withColumn("page_id", F.monotonically_increasing_id())
+        read = feed.page_outcomes(answers.withColumn("body", F.col("response_body")))
+        events = F.greatest(F.coalesce(F.size("items"), F.lit(0)), F.lit(0)).cast("long")
+        return read.withColumn("succeeded", F.col("reason").isNull()).withColumn("hopeless", F.lit(False)).withColumn("events", events).drop("items", "outcome")
+
+    log = calls.call_in_rounds(
+        cursors.select("after_seq"), service, judge, lambda rows, k: store.write_extra(f"page_calls_{k}", batch, attempt, rows), **retries
+    )
+    given_up = log.where(F.col("outcome") == calls.EXHAUSTED).select("after_seq", "reason")
+    store.write_extra("exhausted_cursors", batch, attempt, given_up)
+    pages = log.where(F.col("outcome") == calls.SUCCESS).select(
+        "page_id", "after_seq", F.col("started_at").alias("fetched_at"), "http_status", F.col("response_body").alias("body")
+    )
+    land_pages(store, pages, batch, attempt)
+    return log
+
+
+def exhausted_cursors(store: SyncStore) -> DataFrame:
+    """The cursors given up by the newest run, with the last reason, to be asked for again."""
+    runs = [c for c in store.commits() if c.wrote("exhausted_cursors")]
+    return store.read_extra("exhausted_cursors", EXHAUSTED, since=runs[-1].batch if runs else None)
 
 
 def pages_store(spark: SparkSession, tables_dir: str, root: str) -> SyncStore:

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedrecon import schemas
+from feedrecon.functions import pseudonyms
 from feedrecon.functions.keys import join_spread
 from feedrecon.operators import history
 from feedrecon.operators import reconcile as rec
-from feedrecon.plans import enrich
+from feedrecon.plans import enrich, versions
 from feedrecon.session import new_run_dir
 from feedrecon.sources import sinks
 from feedrecon.sources import tables as tb
@@ -26,7 +27,7 @@ STATE_AS_OF = datetime(2023, 5, 27)
 # Clock of the correction export over the enriched state.
 EXPORT_AS_OF = datetime(2024, 1, 14)
 
-DISCREPANCY = ("entity_id", "nr", "level_code", "diff_type", "person_class")
+DISCREPANCY = versions.DISCREPANCY
 
 
 def _sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -214,49 +215,70 @@ def top_owners(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
 def refresh_discrepancies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the person snapshot, owner snapshot and discrepancy table over the enriched state.
 
-    The three are written in that order as a new version and published
-    together, so readers of the previous version see it unchanged until the
-    new one is complete. Returns the published discrepancy table.
+    They are written in that order as a new version and published together,
+    so readers of the previous version see it unchanged until the new one is
+    complete. Returns the published discrepancy table.
     """
     root = new_run_dir(spark, "refresh_discrepancies")
     state = enrich.written_enriched_state(spark, tables_dir, root)
-    return publish_discrepancies(spark, state, tables_dir, f"{root}/snapshots")
+    return versions.publish_discrepancies(spark, state, *versions.register_snapshots(spark, tables_dir), f"{root}/snapshots")
 
 
-def publish_discrepancies(spark: SparkSession, state: DataFrame, tables_dir: str, root: str) -> DataFrame:
-    """Write the person snapshot, owner snapshot and discrepancy table for ``state``, then publish them.
-
-    The discrepancy table is built from the two snapshots as written, so the
-    published version is consistent. Returns the published table.
-    """
-    source = rec.comparable_owners(rec.owner_normalize(state))
-    steps = [
-        ("register_persons", rec.register_person_snapshot(tb.register_persons(spark, tables_dir))),
-        ("register_owners", rec.register_owner_snapshot(tb.register_owners(spark, tables_dir))),
-        (
-            "discrepancies",
-            lambda w: rec.filter_and_label(rec.symmetric_diff(source, w["register_owners"]), w["register_persons"]),
-        ),
-    ]
-    _, written = sinks.publish_snapshots(spark, root, steps)
-    return written["discrepancies"].select(*DISCREPANCY)
+def _past_grace(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """The enriched state, and its discrepancies past the grace period, both as written under ``root``."""
+    state = enrich.written_enriched_state(spark, tables_dir, root)
+    table = versions.publish_discrepancies(spark, state, *versions.register_snapshots(spark, tables_dir), f"{root}/snapshots")
+    past = rec.grace_filter(table, state, EXPORT_AS_OF).select(*DISCREPANCY, "updated_at")
+    past.write.mode("errorifexists").parquet(f"{root}/past_grace")
+    return state, spark.read.schema(past.schema).parquet(f"{root}/past_grace")
 
 
 def export_patch_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the refreshed discrepancies past the one-day grace period as CSV with a header.
 
     The export carries each property's last update time (empty without a
-    state row). Returns the exported file read back with its types.
+    state row). Returns the exported rows.
     """
     root = new_run_dir(spark, "export_patch_file")
-    state = enrich.written_enriched_state(spark, tables_dir, root)
-    table = publish_discrepancies(spark, state, tables_dir, f"{root}/snapshots")
-    past = rec.grace_filter(table, state, EXPORT_AS_OF)
-    path = sinks.write_csv_export(past.select(*DISCREPANCY, "updated_at"), f"{root}/export")
-    return sinks.read_csv_export(spark, path, EXPORT_SCHEMA)
+    _, past = _past_grace(spark, tables_dir, root)
+    sinks.write_csv_export(past, f"{root}/export")
+    return past
+
 
+def preview_register_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the register's owners would be once the exported discrepancies are put right; the register stays as it is.
 
-EXPORT_SCHEMA = "entity_id bigint, nr string, level_code int, diff_type string, person_class string, updated_at timestamp_ntz"
+    The corrected register is compared with the same records again and the result published as the next version, which
+    shows what the correction would leave open: only what the grace period has held back.
+    """
+    root = new_run_dir(spark, "preview_register_correction")
+    state, past = _past_grace(spark, tables_dir, root)
+    preview = rec.correct_register(sinks.read_published(spark, f"{root}/snapshots", "register_owners"), past)
+    preview.write.mode("errorifexists").parquet(f"{root}/preview")
+    preview = spark.read.schema(preview.schema).parquet(f"{root}/preview")
+    corrected = preview.where("action <> 'removed'").drop("action")
+    versions.update_discrepancies(spark, state, spark.createDataFrame([], "entity_id long"), f"{root}/snapshots", register=corrected)
+    return preview
+
+
+def pseudonymised_copy(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """The discrepancies of a copy of the records and the register that holds no owner id, only pseudonyms.
+
+    The copy's three tables are written to a new folder, to be studied in place of the originals. Ids are replaced row by
+    row, with nothing to look up. Without a ``secret`` of the caller's own, one is made up and forgotten.
+    """
+    spark.conf.set(pseudonyms.REDACTION, pseudonyms.SECRET_TEXT)
+    secret, root = secret or pseudonyms.new_secret(), new_run_dir(spark, "pseudonymised_copy")
+    owners = pseudonyms.pseudonymise_owners(F.col("payload.eieropplysninger"), secret)
+    # A missing record stays missing.
+    records = F.when(F.col("payload").isNotNull(), F.col("payload").withField("eieropplysninger", owners))
+    copies = {
+        "property_state": tb.property_state(spark, tables_dir).withColumn("payload", records),
+        **{name: tb.read_table(spark, tables_dir, name).withColumn("nr", pseudonyms.pseudonym(F.col("nr"), secret)) for name in ("register_owners", "register_persons")},
+    }
+    for name, copy in copies.items():
+        copy.write.mode("errorifexists").parquet(tb.table_path(root, name))
+    return reconcile(spark, root)
 
 
 # Reference SQL (DuckDB) for the reconciliation jobs, over the landed tables.

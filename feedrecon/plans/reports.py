@@ -17,6 +17,7 @@ from feedrecon.operators import reports as rep
 from feedrecon.plans import enrich
 from feedrecon.plans import reconcile as rec_plans
 from feedrecon.plans import sql_parts as _sql
+from feedrecon.plans import versions
 from feedrecon.session import new_run_dir
 from feedrecon.sources import tables as tb
 
@@ -183,7 +184,7 @@ def sync_health_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = new_run_dir(spark, "sync_health_gauges")
     state = enrich.written_enriched_state(spark, tables_dir, root)
-    table = rec_plans.publish_discrepancies(spark, state, tables_dir, f"{root}/snapshots")
+    table = versions.publish_discrepancies(spark, state, *versions.register_snapshots(spark, tables_dir), f"{root}/snapshots")
     past = rec.grace_filter(table, state, rec_plans.EXPORT_AS_OF)
     landed = tb.feed_events(spark, tables_dir)
     start = local_timestamp(LAG_TODAY)

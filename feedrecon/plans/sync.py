@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrecon import schemas
+from feedrecon.operators import calls
 from feedrecon.operators import documents as docs_ops
 from feedrecon.operators import enrich as enrich_ops
 from feedrecon.operators import log as log_ops
@@ -34,7 +35,10 @@ class BatchWork:
     state_before: DataFrame
     changes: list[DataFrame]
     cursor: int | None
+    seqs: tuple[int | None, int | None] = (None, None)
+    again: bool = False
     results: DataFrame | None = None
+    calls: DataFrame | None = None
 
     def state(self) -> DataFrame:
         """State as of the steps written so far in this batch."""
@@ -44,12 +48,16 @@ class BatchWork:
         return state
 
     def commit(self) -> None:
-        self.store.commit(self.batch, self.attempt, self.cursor, len(self.changes))
+        self.store.commit(self.batch, self.attempt, self.cursor, len(self.changes), seqs=self.seqs, again=self.again)
 
 
 def begin_batch(store: SyncStore, batch: int | None = None) -> BatchWork:
+    """Open a batch on the state as all writers have left it; one given by its id may repeat an earlier attempt."""
+    store.refresh()
+    again = batch is not None
     batch = store.next_batch() if batch is None else batch
     return BatchWork(
+        again=again,
         store=store,
         batch=batch,
         attempt=store.new_attempt(),
@@ -69,11 +77,9 @@ def ingest_into(work: BatchWork, landed: DataFrame, strict: bool = False, now=No
     triaged = log_ops.event_triage(landed, strict)
     store.write_quarantine(work.batch, work.attempt, log_ops.rejected(triaged))
     low, high = landed.agg(F.min("seq"), F.max("seq")).first()
-    # Only logged seqs inside the batch's own range can repeat one of its seqs;
-    # the range filter lets the scan of earlier log files skip by their statistics.
-    prior_log = store.log(before=work.batch)
-    if low is not None:
-        prior_log = prior_log.where(F.col("seq").between(low, high))
+    work.seqs = (low, high)
+    # Only logged seqs inside the batch's own range can repeat one of its seqs.
+    prior_log = store.log(before=work.batch, low=low, high=high)
     store.write_log(work.batch, work.attempt, log_ops.new_log_rows(prior_log, landed))
     added = store.read_log_rows(work.batch, work.attempt)
     changed = docs_ops.document_upsert(work.state(), added, now)
@@ -87,21 +93,23 @@ def ingest_into(work: BatchWork, landed: DataFrame, strict: bool = False, now=No
 def enrich_into(
     work: BatchWork,
     payloads: DataFrame | None = None,
-    fetch=None,
-    concurrency: int = 10,
-    partitions: int = 1,
+    fetch: Callable[[str], str] | None = None,
+    service: calls.Service | None = None,
     limit: int | None = None,
+    **retries,
 ) -> DataFrame:
-    """Enrich the pending rows of an open batch, from a table of records or a remote service.
+    """Enrich the pending rows of an open batch, from a table of records or a record service.
 
     All pending rows are enriched, or with ``limit`` the ``limit`` least
     recently updated ones. The claimed rows are written first, so the
     lookup and the write-back read them instead of deriving the whole state
-    twice. With ``payloads`` the records are looked up by event id; with
-    ``fetch`` (see :func:`feedrecon.operators.enrich.payload_fetch`) they are
-    fetched from the executors, at most ``concurrency`` calls at once. The
-    fetch results are written and read back before use, so a recomputed plan
-    never calls the service again, and are matched to the claimed rows on
+    twice. With ``payloads`` the records are looked up by event id. Otherwise
+    they are asked for: with ``fetch``, which returns an event's record as
+    text, from the executors with at most ten calls at once, or from any other
+    ``service``; ``retries`` are the attempts and waits of
+    :func:`feedrecon.operators.calls.call_in_rounds`. Every call is logged and
+    the results are written and read back before use, so a recomputed plan
+    never calls the service again. They are matched to the claimed rows on
     ``(entity_id, seq)``. Returns the changed rows as written.
     """
     store = work.store
@@ -111,10 +119,14 @@ def enrich_into(
     else:
         claimed = state.where(F.col("status") == F.lit(schemas.STATUS_PENDING))
     claimed = store.write_claimed(work.batch, work.attempt, claimed)
-    if fetch is not None:
-        results = enrich_ops.payload_fetch(
-            enrich_ops.pending_rows(claimed), fetch, concurrency=concurrency, partitions=partitions
+    if payloads is None:
+        results, log = enrich_ops.payload_fetch(
+            enrich_ops.pending_rows(claimed),
+            service or enrich_ops.remote_records(fetch),
+            lambda rows, attempt: store.write_extra(f"answers_{attempt}", work.batch, work.attempt, rows),
+            **retries,
         )
+        work.calls = store.write_extra("calls", work.batch, work.attempt, enrich_ops.call_log(log))
     else:
         results = enrich_ops.payload_lookup(claimed, payloads)
     stored = store.write_results(work.batch, work.attempt, results)

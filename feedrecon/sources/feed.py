@@ -30,6 +30,7 @@ FIELD_MAP = (
 # Events and their fields are read as text, so that a badly typed one doesn't cost its whole page.
 PAGES_JSON = T.ArrayType(T.StructType([T.StructField("hendelser", T.ArrayType(T.StringType()))]))
 EVENT_JSON = T.StructType([T.StructField(json_name, T.StringType()) for json_name, _ in FIELD_MAP])
+STRICT = {"allowSingleQuotes": "false"}
 
 OUTCOME_OK = "ok"
 OUTCOME_EMPTY = "empty"
@@ -68,7 +69,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     checked again for the key itself, to tell ``{"hendelser": null}``
     (usable, empty) from an object without the key (unusable).
     """
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), PAGES_JSON)
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), PAGES_JSON, STRICT)
     with_parse = pages.withColumn("parsed", parsed)
     items = F.get("parsed", F.lit(0))["hendelser"]
     well_formed = F.coalesce(F.size("parsed") == 1, F.lit(False))
@@ -95,13 +96,17 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
 
 
 def feed_decode(pages: DataFrame) -> DataFrame:
-    """One typed event row per list element of every usable page, with ``page_id`` and ``item_pos``."""
+    """One typed event row per list element of every usable page, with ``page_id`` and ``item_pos``.
+
+    A field of the wrong type is null: text where a number belongs, or an object or list where text does.
+    """
     usable = page_outcomes(pages).where(F.col("items").isNotNull())
     exploded = usable.select("page_id", F.posexplode("items").alias("item_pos", "item"))
-    exploded = exploded.withColumn("e", F.from_json("item", EVENT_JSON))
+    exploded = exploded.withColumn("e", F.from_json("item", EVENT_JSON, STRICT))
     cols = []
     for json_name, name in FIELD_MAP:
-        value = F.col(f"e.{json_name}")
+        text = F.col(f"e.{json_name}")
+        value = F.when(~text.rlike(r"^[\[{]"), text)
         typed = local_time(value) if name == "registered_at" else value.try_cast(schemas.LANDED_EVENT[name].dataType)
         cols.append(typed.alias(name))
     return exploded.select("page_id", F.col("item_pos").cast("int"), *cols)

@@ -52,15 +52,36 @@ def local_time(text: str | None) -> datetime | None:
         return None
 
 
+def whole_number(value: object) -> int | None:
+    """A 64-bit number, also one sent as text; None for anything else."""
+    try:
+        number = int(value) if isinstance(value, (int, str)) and not isinstance(value, bool) else None
+    except ValueError:
+        return None
+    return number if number is not None and -(1 << 63) <= number < 1 << 63 else None
+
+
+def plain_text(value: object) -> str | None:
+    """Text as it is and a number as text; None for an object or a list."""
+    return value if isinstance(value, str) else None if value is None or isinstance(value, (dict, list)) else json.dumps(value)
+
+
+# How each field is read; one of the wrong type is null and costs only itself.
+READ_FIELD = (whole_number, plain_text, whole_number, whole_number, lambda value: local_time(plain_text(value)), plain_text, plain_text)
+
+
 def page_rows(body: str | dict, landed_at: datetime) -> list[tuple]:
-    """The event rows of one page body; a null or missing list gives none."""
+    """The event rows of one page body; a null list gives none.
+
+    Raises ValueError for a body that is no page: not JSON, not an object, or one without a list of events.
+    """
     page = json.loads(body) if isinstance(body, str) else body
-    items = page.get("hendelser") if isinstance(page, dict) else None
+    if not isinstance(page, dict) or not isinstance(page.get("hendelser", ""), (list, type(None))):
+        raise ValueError("the answer is not a feed page")
     rows = []
-    for item in items or []:
-        values = [item.get(name) if isinstance(item, dict) else None for name in JSON_FIELDS]
-        values[4] = local_time(values[4])
-        rows.append((*values, landed_at))
+    for item in page["hendelser"] or []:
+        fields = item if isinstance(item, dict) else {}
+        rows.append((*(read(fields.get(name)) for read, name in zip(READ_FIELD, JSON_FIELDS)), landed_at))
     return rows
 
 
@@ -71,11 +92,14 @@ def fetch_with_retry(
     attempts: int = 3,
     waits: tuple[float, ...] = (4.0, 8.0),
     sleep: Callable[[float], None] = time.sleep,
-):
-    """One page, tried up to ``attempts`` times; the last error is raised."""
+) -> list[tuple]:
+    """The rows of one page, tried up to ``attempts`` times; the last error is raised.
+
+    An answer that is no page counts as a failed attempt.
+    """
     for i in range(attempts):
         try:
-            return fetch_page(after_seq, limit)
+            return page_rows(fetch_page(after_seq, limit), datetime.now())
         except Exception:
             if i == attempts - 1:
                 raise
@@ -108,8 +132,7 @@ def make_remote_feed_source(
     def read_range(low: int | None, high: int | None, page_size: int) -> Iterator[tuple]:
         cursor = low
         while True:
-            body = fetch_with_retry(fetch_page, cursor, page_size, attempts, waits, sleep)
-            rows = page_rows(body, datetime.now())
+            rows = fetch_with_retry(fetch_page, cursor, page_size, attempts, waits, sleep)
             seqs = [r[0] for r in rows if r[0] is not None]
             reached = cursor
             for row in rows:
@@ -156,8 +179,8 @@ def make_remote_feed_source(
 
         def read(self, start):
             cursor = start.get("cursor")
-            body = fetch_with_retry(fetch_page, cursor, self.page_size, attempts, waits, sleep)
-            rows = [r for r in page_rows(body, datetime.now()) if r[0] is None or cursor is None or r[0] > cursor]
+            page = fetch_with_retry(fetch_page, cursor, self.page_size, attempts, waits, sleep)
+            rows = [r for r in page if r[0] is None or cursor is None or r[0] > cursor]
             seqs = [r[0] for r in rows if r[0] is not None]
             end = {"cursor": max(seqs) if seqs else cursor}
             return iter(rows), end

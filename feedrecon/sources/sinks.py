@@ -58,21 +58,30 @@ def publish_snapshots(
     return version, written
 
 
-def latest_published(spark: SparkSession, root: str) -> str | None:
-    """The newest published version under ``root``, or None."""
+def _published(spark: SparkSession, root: str) -> list[tuple[str, list[str]]]:
+    """The published versions under ``root``, oldest first, each with the tables it wrote."""
     try:
-        rows = spark.read.schema(PUBLISHED).parquet(f"{root.rstrip('/')}/_published/*").select("version").collect()
+        rows = spark.read.schema(PUBLISHED).parquet(f"{root.rstrip('/')}/_published/*").collect()
     except AnalysisException:
-        return None
-    return max((r.version for r in rows), default=None)
+        return []
+    return sorted((r.version, r.tables) for r in rows)
+
+
+def latest_published(spark: SparkSession, root: str) -> str | None:
+    """The newest published version under ``root``, or None."""
+    found = _published(spark, root)
+    return found[-1][0] if found else None
 
 
 def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
-    """One table of a published version (the newest by default)."""
-    version = version or latest_published(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}/version={version}")
+    """One table as of a published version (the newest by default).
+
+    A version that did not write the table has it as the version before.
+    """
+    held = [v for v, tables in _published(spark, root) if name in tables and (version is None or v <= version)]
+    if not held:
+        raise FileNotFoundError(f"no {name} published under {root}")
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}/version={held[-1]}")
 
 
 def write_csv_export(frame: DataFrame, path: str) -> str:
@@ -103,6 +112,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str)
     frame = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)  # a line break inside a quoted field is part of it
         .option("nullValue", "")
         .option("emptyValue", _EMPTY_MARK)
         .option("timestampNTZFormat", CSV_TIMESTAMP)

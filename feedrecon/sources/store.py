@@ -51,6 +51,8 @@ COMMIT = T.StructType(
         T.StructField("committed_at", T.TimestampNTZType()),
         T.StructField("snapshot", T.BooleanType()),
         T.StructField("kinds", T.ArrayType(T.StringType())),
+        T.StructField("low_seq", T.LongType()),
+        T.StructField("high_seq", T.LongType()),
     ]
 )
 
@@ -73,10 +75,22 @@ class Commit:
     steps: int
     snapshot: bool = False
     kinds: tuple[str, ...] = ()
+    low_seq: int | None = None  # of the log rows it added; unknown if None
+    high_seq: int | None = None
 
     def wrote(self, kind: str) -> bool:
         return kind in self.kinds
 
+    def logged_within(self, low: int | None, high: int | None) -> bool:
+        """Whether it may have logged a seq from ``low`` to ``high``; with no limits given, any."""
+        if not self.wrote("log"):
+            return False
+        return low is None or self.low_seq is None or (self.low_seq <= high and low <= self.high_seq)
+
+
+class BatchTaken(RuntimeError):
+    """Two writers have worked on the same batch; the later one has to begin again."""
+
 
 class SyncStore:
     """Committed batches of one sync, over a base state table."""
@@ -125,7 +139,7 @@ class SyncStore:
             if held is None or row.committed_at > held.committed_at:
                 latest[row.batch] = row
         return [
-            Commit(r.batch, r.attempt, r.cursor, r.steps, bool(r.snapshot), tuple(r.kinds or ()))
+            Commit(r.batch, r.attempt, r.cursor, r.steps, bool(r.snapshot), tuple(r.kinds or ()), r.low_seq, r.high_seq)
             for _, r in sorted(latest.items())
         ]
 
@@ -157,19 +171,25 @@ class SyncStore:
             return None, commits
         return commits[snaps[-1]], commits[snaps[-1] + 1 :]
 
-    def log(self, before: int | None = None) -> DataFrame:
-        """The event log: the base log plus all committed batches, one row per ``seq``."""
-        added = self._read(LOG, [self._path("log", c.batch, c.attempt) for c in self.commits(before) if c.wrote("log")])
-        return added if self.base_log is None else self.base_log.select(*LOG.fieldNames()).unionByName(added)
+    def log(self, before: int | None = None, low: int | None = None, high: int | None = None) -> DataFrame:
+        """The event log: the base log plus all committed batches, one row per ``seq``.
 
-    def write_extra(self, kind: str, batch: int, attempt: str, rows: DataFrame) -> None:
-        """Write a further per-batch table, published by the batch's commit like the others."""
-        rows.write.mode("errorifexists").parquet(self._path(kind, batch, attempt))
+        With ``low`` and ``high``, only that range of seqs: batches that logged none of it are not opened.
+        """
+        added = self._read(LOG, [self._path("log", c.batch, c.attempt) for c in self.commits(before) if c.logged_within(low, high)])
+        whole = added if self.base_log is None else self.base_log.select(*LOG.fieldNames()).unionByName(added)
+        return whole if low is None else whole.where(F.col("seq").between(low, high))
+
+    def write_extra(self, kind: str, batch: int, attempt: str, rows: DataFrame) -> DataFrame:
+        """Write a further per-batch table, published by the batch's commit like the others, and return it read back."""
+        path = self._path(kind, batch, attempt)
+        rows.write.mode("errorifexists").parquet(path)
         self._mark(kind, batch, attempt)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
-    def read_extra(self, kind: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """The rows of a further per-batch table over committed batches."""
-        paths = [self._path(kind, c.batch, c.attempt) for c in self.commits(before) if c.wrote(kind)]
+    def read_extra(self, kind: str, schema: T.StructType, before: int | None = None, since: int | None = None) -> DataFrame:
+        """The rows of a further per-batch table over committed batches, from batch ``since`` on if given."""
+        paths = [self._path(kind, c.batch, c.attempt) for c in self.commits(before) if c.wrote(kind) and (since is None or c.batch >= since)]
         return self._read(schema, paths)
 
     def quarantine(self, before: int | None = None) -> DataFrame:
@@ -253,6 +273,7 @@ class SyncStore:
         after them. The event log is left as it is. Returns the snapshot's
         batch id.
         """
+        self.refresh()
         batch = self.next_batch(before)
         attempt = self.new_attempt()
         self.state(before).write.mode("errorifexists").parquet(self._path("snapshot_state", batch, attempt))
@@ -261,20 +282,38 @@ class SyncStore:
         return batch
 
     def compact_if_due(self, before: int | None = None, every: int = COMPACT_EVERY) -> None:
-        """Compact once ``every`` batches have changed the state since the last snapshot."""
+        """Compact once ``every`` batches, other writers' included, have changed the state since the last snapshot."""
+        self.refresh()
         _, later = self._since_snapshot(before)
         if sum(c.steps > 0 for c in later) >= every:
             self.compact(before)
 
-    def commit(self, batch: int, attempt: str, cursor: int | None, steps: int, snapshot: bool = False) -> None:
-        """Publish a batch: after this row is written, readers see all of its folders."""
+    def commit(
+        self,
+        batch: int,
+        attempt: str,
+        cursor: int | None,
+        steps: int,
+        snapshot: bool = False,
+        seqs: tuple[int | None, int | None] = (None, None),
+        again: bool = False,
+    ) -> None:
+        """Publish a batch: after this row is written, readers see all of its folders.
+
+        ``seqs`` are the lowest and highest ``seq`` it logged. A batch that is
+        there already is an error, as another writer would lose it, unless
+        ``again`` says that the same work is being repeated.
+        """
+        self.refresh()
+        if not again and any(c.batch == batch for c in self.commits()):
+            raise BatchTaken(f"another writer has committed batch {batch} of {self.root}")
         kinds = tuple(sorted(self._written.pop((batch, attempt), set())))
-        row = [(batch, attempt, cursor, steps, datetime.now(), snapshot, list(kinds))]
+        row = [(batch, attempt, cursor, steps, datetime.now(), snapshot, list(kinds), *seqs)]
         self.spark.createDataFrame(row, COMMIT).coalesce(1).write.mode("errorifexists").parquet(
             self._path("commits", batch, attempt)
         )
         known = [c for c in self.commits() if c.batch != batch]
-        self._commits = sorted(known + [Commit(batch, attempt, cursor, steps, snapshot, kinds)], key=lambda c: c.batch)
+        self._commits = sorted(known + [Commit(batch, attempt, cursor, steps, snapshot, kinds, *seqs)], key=lambda c: c.batch)
 
     def next_batch(self, before: int | None = None) -> int:
         commits = self.commits(before)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
-import threading
 import time
 from datetime import timedelta
 
 from feedrecon import schemas
+from feedrecon.operators import calls
 from feedrecon.operators import documents as docs_ops
 from feedrecon.operators import enrich as enrich_ops
 from feedrecon.plans import enrich as enrich_jobs
@@ -124,97 +125,94 @@ def test_rounds_end_in_the_same_state_as_one_pass(spark):
     assert rounds == 3
 
 
-# A fake record service for the tests: answers by id, counting calls.
-class FakeService:
-    def __init__(self, answers, delay=0.0):
-        self.answers = answers
-        self.calls: dict[str, int] = {}
-        self.delay = delay
-        self.active = 0
-        self.peak = 0
-        self.lock = threading.Lock()
-
-    def __call__(self, uuid):
-        with self.lock:
-            self.calls[uuid] = self.calls.get(uuid, 0) + 1
-            self.active += 1
-            self.peak = max(self.peak, self.active)
-        try:
-            time.sleep(self.delay)
-            answer = self.answers[uuid]
-            if isinstance(answer, Exception):
-                raise answer
-            return answer
-        finally:
-            with self.lock:
-                self.active -= 1
-
-
-def test_retry_stop_codes_and_attempts():
-    service = FakeService(
-        {
-            "ok": json.dumps({"hendelsesidentifikator": "ok"}),
-            "forbidden": enrich_ops.FetchError("403 FFE-005", 403, '{"kode": "FFE-005"}'),
-            "gone": enrich_ops.FetchError("404 FFE-007", 404, '{"kode": "FFE-007"}'),
-            "lost": enrich_ops.FetchError("404", 404, '{"kode": "OTHER"}'),
-            "io": OSError("connection reset"),
-        }
-    )
-    waits = []
-    for uuid, attempts, failed in [("ok", 1, False), ("forbidden", 1, True), ("gone", 1, True), ("lost", 3, True), ("io", 3, True)]:
-        body, error, log = enrich_ops.fetch_with_retry(service, uuid, sleep=waits.append)
-        assert service.calls[uuid] == attempts == len(log)
-        assert (error is not None) == failed
-    assert waits == [4.0, 8.0, 4.0, 8.0]
-    assert log[0]["http_status"] is None and log[0]["exception"] == "OSError"
+# A made-up record service for the tests; it notes each call's time in a folder, as it runs in several processes.
+def record_service(folder):
+    def fetch(uuid):
+        start = time.time()
+        time.sleep(0.05)
+        with open(f"{folder}/{uuid}-{start}", "w") as note:
+            note.write(f"{start} {time.time()}")
+        before = len([name for name in os.listdir(folder) if name.startswith(f"{uuid}-")])
+        if uuid == "forbidden":
+            raise calls.ServiceError("403", 403, '{"kode": "FFE-005"}')
+        if uuid == "gone":
+            raise calls.ServiceError("404", 404, '{"kode": "FFE-007"}')
+        if uuid == "lost":
+            raise calls.ServiceError("404", 404, '{"kode": "ffe-007"}')
+        if uuid == "down" or (uuid == "late" and before < 3):
+            raise OSError("made-up connection reset")
+        if uuid in ODD_ANSWERS:
+            return ODD_ANSWERS[uuid]
+        return json.dumps({"hendelsesidentifikator": uuid})
 
+    return fetch
 
-def test_thread_pool_bounds_concurrent_calls():
-    import pandas as pd
 
-    service = FakeService({f"u{i}": "{}" for i in range(40)}, delay=0.02)
-    batch = pd.DataFrame({"entity_id": range(40), "seq": range(40), "event_uuid": [f"u{i}" for i in range(40)]})
-    out = list(enrich_ops.fetch_partition(iter([batch]), service, threads=5, sleep=lambda s: None))
-    assert len(out[0]) == 40 and list(out[0]["entity_id"]) == list(range(40))
-    assert 1 < service.peak <= 5
+ODD_ANSWERS = {
+    "error": '{"message": "try later"}', "page": "<html>made-up error page</html>", "none": None, "list": "[]", "empty": "{}",
+    "other": '{"hendelsesidentifikator": "another"}', "quotes": "{'hendelsesidentifikator': 'quotes'}",
+}
 
 
-def record_service(uuid):
-    """A made-up record service for the executor test: one id is gone, the rest answer."""
-    if uuid == "u3":
-        raise enrich_ops.FetchError("404", 404, "FFE-007")
-    return json.dumps({"hendelsesidentifikator": uuid})
+def fetched(spark, uuids, service, **retries):
+    pending = spark.createDataFrame([(i, i + 100, u) for i, u in enumerate(uuids)], "entity_id long, seq long, event_uuid string")
+    folder = tempfile.mkdtemp(prefix="calls-")
 
+    def keep(rows, attempt):
+        rows.write.parquet(f"{folder}/{attempt}")
+        return spark.read.parquet(f"{folder}/{attempt}")
 
-def test_payload_fetch_on_executors(spark):
-    service = record_service
-    pending = spark.createDataFrame(
-        [(i, i + 100, f"u{i}") for i in range(6)] + [(9, 1, None)], "entity_id bigint, seq bigint, event_uuid string"
-    )
-    got = {r.entity_id: r for r in enrich_ops.payload_fetch(pending, service, concurrency=4, partitions=2, sleep=lambda s: None).collect()}
-    assert got[0].payload.hendelsesidentifikator == "u0" and got[0].error is None
-    assert got[3].payload is None and "404" in got[3].error and len(got[3].attempts) == 1
-    assert got[9].error == schemas.ERROR_MISSING_EVENT_ID and got[9].attempts == []
+    results, log = enrich_ops.payload_fetch(pending, service, keep, **retries)
+    return {r.event_uuid: r for r in results.collect()}, {(r.event_uuid, r.attempt): r for r in log.collect()}
 
 
-def test_remote_fetch_in_a_batch_and_its_attempt_log(spark):
+def test_retries_stop_codes_and_the_log_of_all_calls(spark, tmp_path):
+    waits = []
+    uuids = ["ok", "forbidden", "gone", "lost", "down", "late", None, *ODD_ANSWERS]
+    results, log = fetched(spark, uuids, enrich_ops.remote_records(record_service(str(tmp_path))), sleep=waits.append)
+    assert waits == [4.0, 8.0]  # between rounds, not once per row
+    outcomes = {u: [log[u, k].outcome for k in (1, 2, 3) if (u, k) in log] for u in uuids if u}
+    thrice = ["retry", "retry", "exhausted"]
+    assert outcomes == {
+        "ok": ["success"], "forbidden": ["stopped"], "gone": ["stopped"], "lost": thrice, "down": thrice,
+        "late": ["retry", "retry", "success"], **{u: thrice for u in ODD_ANSWERS},
+    }
+    assert {u for u, r in results.items() if r.error is None} == {"ok", "late"}
+    assert results["late"].payload.hendelsesidentifikator == "late" and results["late"].fetched_at is not None
+    assert results[None].error == schemas.ERROR_MISSING_EVENT_ID
+    assert results["error"].error == 'HTTP 200: {"message": "try later"}' and results["down"].error == "OSError" and results["none"].error == schemas.ERROR_UNKNOWN
+    assert (log["gone", 1].http_status, log["gone", 1].response_body) == (404, '{"kode": "FFE-007"}')
+    assert log["ok", 1].response_body is None and log["ok", 1].elapsed_ms >= 50 and log["down", 3].http_status is None
+
+
+def test_at_most_so_many_calls_at_once(spark, tmp_path):
+    service = enrich_ops.remote_records(record_service(str(tmp_path)), concurrency=4, threads=2)
+    results, _ = fetched(spark, [f"u{i}" for i in range(40)], service)
+    assert len(results) == 40 and all(r.error is None for r in results.values())
+    spans = [tuple(map(float, note.read_text().split())) for note in tmp_path.iterdir()]
+    assert 1 < max(sum(a <= start < b for a, b in spans) for start, _ in spans) <= 4
+
+
+def test_a_wrong_answer_keeps_the_old_record(spark):
     from feedrecon.operators import reports
 
-    store = SyncStore(spark, tempfile.mkdtemp(prefix="store-"), frame(spark, [], schemas.STATE))
+    docs = [state_row(i, [owner("1")], status=schemas.STATUS_PENDING, uuid=f"uuid-{i}") for i in (1, 2, 3)]
+    store = SyncStore(spark, tempfile.mkdtemp(prefix="store-"), frame(spark, docs, schemas.STATE))
     work = sync.begin_batch(store)
-    sync.ingest_into(work, frame(spark, [landed(1, 1, "ny"), landed(2, 2, "ny"), landed(3, 3, "ny")], schemas.LANDED_EVENT))
-    sync.enrich_into(work, fetch=remote_service, concurrency=2)
+    sync.enrich_into(work, fetch=remote_service, waits=())
     work.commit()
-    statuses = {r.entity_id: r.status for r in store.state().collect()}
-    assert statuses == {1: schemas.STATUS_SYNCED, 2: schemas.STATUS_FAILED, 3: schemas.STATUS_SYNCED}
-    log = enrich_ops.attempt_log(work.results)
-    assert log.count() == 2 + 1
-    report = {(r.status, r.calls) for r in reports.fetch_latency_report(log.withColumn("status", log.http_status)).collect()}
-    assert ("200", 2) in report and ("403", 1) in report
+    state = {r.entity_id: r for r in store.state().collect()}
+    assert {i: r.status for i, r in state.items()} == {1: schemas.STATUS_SYNCED, 2: schemas.STATUS_FAILED, 3: schemas.STATUS_FAILED}
+    assert state[1].payload.eieropplysninger[0].personidentifikator.foedselsnummer == "2"
+    assert state[3].payload.eieropplysninger[0].personidentifikator.foedselsnummer == "1"
+    report = {(r.status, r.calls) for r in reports.fetch_latency_report(work.calls).collect()}
+    assert report == {("200", 4), ("403", 1)}
 
 
 def remote_service(uuid):
-    """A made-up record service: the second event is refused with a stop code."""
+    """A made-up record service: the second event is refused with a stop code, the third gets an error object."""
     if uuid == "uuid-2":
-        raise enrich_ops.FetchError("403", 403, "FFE-005")
-    return json.dumps(payload(int(uuid.split("-")[1]), [owner("1")], uuid))
+        raise calls.ServiceError("403", 403, "FFE-005")
+    if uuid == "uuid-3":
+        return '{"message": "try later"}'
+    return json.dumps(payload(int(uuid.split("-")[1]), [owner("2")], uuid))

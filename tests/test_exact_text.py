@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from feedrecon.functions import validation
-from feedrecon.operators.enrich import UNREADABLE_ANSWER, fetch_with_retry
 from feedrecon.sources.feed import local_time
 from feedrecon.sources.sinks import write_csv_export
 
@@ -25,8 +23,3 @@ def test_only_an_offset_after_a_time_is_dropped(spark):
     rows = spark.createDataFrame([("2024-01-15",), ("2024-01-15T10:00:00+01:00",), ("2024-01-15T10:00:00.5Z",)], "t string")
     got = [r.x for r in rows.select(local_time(F.col("t")).cast("string").alias("x")).collect()]
     assert got == ["2024-01-15 00:00:00", "2024-01-15 10:00:00", "2024-01-15 10:00:00.5"]
-
-
-@pytest.mark.parametrize("body", ["<html>made-up error page</html>", "", None, "[]", "{}"])
-def test_an_answer_without_a_record_is_a_failure(body):
-    assert fetch_with_retry(lambda _: body, "e1", 3, (), lambda _: None)[:2] == (None, UNREADABLE_ANSWER)

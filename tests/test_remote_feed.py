@@ -77,3 +77,10 @@ def test_stream_from_the_remote_feed_ingests_everything(spark):
     assert store.cursor() == 57
     assert sorted(r.seq for r in store.log().collect()) == SEQS
     assert len(store.commits()) >= 6
+
+
+def test_an_unreadable_page_is_asked_for_again():
+    answers = iter(["<html>made-up error page</html>", '{"kode": "X"}', '{"hendelser": [{"sekvensnummer": "9", "hendelsestype": {"a": 1}, "kommunenummer": 301}, 5]}'])
+    waits = []
+    rows = remote_feed.fetch_with_retry(lambda *_: next(answers), 0, 10, sleep=waits.append)
+    assert waits == [4.0, 8.0] and [(r[0], r[5], r[6]) for r in rows] == [(9, None, "301"), (None, None, None)]

@@ -144,13 +144,13 @@ def remote_records(uuid):
     """A made-up record service for the test: every second event's record is gone."""
     import json
 
-    from feedrecon.operators.enrich import FetchError
+    from feedrecon.operators.calls import ServiceError
 
     from .builders import owner, payload
 
     seq = int(uuid.split("-")[1])
     if seq % 2 == 0:
-        raise FetchError("404 FFE-007", 404, '{"kode": "FFE-007"}')
+        raise ServiceError("404 FFE-007", 404, '{"kode": "FFE-007"}')
     return json.dumps(payload(seq % 3, [owner("1")], uuid), default=str)
 
 
