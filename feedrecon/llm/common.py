@@ -45,6 +45,21 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+LABELLED = 200_000  # documents that a classifier learns from, about; their ids and labels take a few MB
+
+
+def labelled(documents: DataFrame, labels: DataFrame, most: int = LABELLED) -> DataFrame:
+    """``documents`` with their ``label``, for about ``most`` of the labelled ones, the same on every run.
+
+    With fewer labels all are used. The ids are few enough to be sent to every task, so no text is shuffled.
+    """
+    labels = labels.where("doc_id is not null and label is not null")
+    count = labels.count()
+    if count > most:
+        labels = labels.where(F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 30)) < (most << 30) // count)
+    return documents.join(F.broadcast(labels), "doc_id")
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

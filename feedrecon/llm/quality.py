@@ -147,14 +147,16 @@ def score(documents: DataFrame, model: Discriminant | float) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
-    """The quality score of every document, learned from the labelled documents that are not held out.
+    """The quality score of every document, learned from labelled documents that are not held out.
+
+    At most about ``common.LABELLED`` of them are used.
 
     Null text counts as empty; null labels are left out; without labels of both kinds every score is the share
     of label 1 (0.5 without labels).
     """
     documents = common.table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = common.table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = fit(documents.where(~common.held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    model = fit(common.labelled(documents, labels.where(~common.held_out(F.col("doc_id")))))
     return score(documents, model).select(
         "doc_id", common.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
