@@ -223,13 +223,15 @@ def score(documents: DataFrame, model: Compressors | float) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The toxicity score of every document, learned from the labelled documents that are not held out.
+    """The toxicity score of every document, learned from labelled documents that are not held out.
+
+    At most about ``common.LABELLED`` of them are used.
 
     Null text counts as empty and null labels are left out. With labels of one kind only, every score is that label.
     """
     documents = common.table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = common.table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = fit(documents.where(~common.held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    model = fit(common.labelled(documents, labels.where(~common.held_out(F.col("doc_id")))))
     return score(documents, model).select(
         "doc_id", common.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
