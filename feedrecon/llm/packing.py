@@ -11,7 +11,6 @@ each is numbered among those of its length, and the number says where it goes.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from functools import lru_cache
 
@@ -25,32 +24,50 @@ from feedrecon.llm import common
 CAPACITY = 4096
 END_OF_TEXT = 1
 TOKENIZER = "word_bpe_49k.json"
-KEPT_WORDS = 800_000  # whose token ids a Python worker remembers, in about 200 MB
-_GAP = re.compile("[ \n]+")
+KEPT_WORDS = 200_000  # whose ids a Python worker remembers, in about 40 MB, and as many from before
+MARK = "<|startoftext|>"  # the tokenizer cuts a text here, whatever stands around it
 
 
 class WordTokens:
-    """Token ids of whole texts from a tokenizer that drops white space, so that words can be encoded once each."""
+    """Token ids of whole texts from a tokenizer that drops white space, so that words can be encoded once each.
 
-    def __init__(self, path: str):
+    New words go through the tokenizer many at a time, with a mark in between. When as many as are to be remembered
+    have come, those that have been used since the last time are kept, so frequent words are never forgotten.
+    """
+
+    def __init__(self, path: str, kept: int = KEPT_WORDS):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.seen: dict[str, bytes] = {}
+        self.tokenizer, self.kept = Tokenizer.from_file(path), kept
+        self.mark = self.tokenizer.token_to_id(MARK)
+        self.seen: dict[str, bytes] = {"": b""}
+        self.before: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Ids as little-endian unsigned 32-bit values, one string of bytes per text."""
-        parts = [_GAP.split(text) if text else [] for text in texts]
-        if len(self.seen) > KEPT_WORDS:
-            self.seen.clear()
-        new = list(set().union(*parts) - self.seen.keys())
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.seen.update(zip(some, (np.array(x.ids, dtype="<u4").tobytes() for x in found)))
+        parts = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
+        if len(self.seen) > self.kept:
+            self.before, self.seen = self.seen, {"": b""}
+        new = set().union(*parts) - self.seen.keys()
+        known = new & self.before.keys()
+        self.seen.update((word, self.before[word]) for word in known)
+        self._encode(list(new - known))
         get = self.seen.__getitem__
         return [b"".join(map(get, part)) for part in parts]
 
+    def _encode(self, words: list[str]) -> None:
+        marked = [word for word in words if "<|" in word]  # may hold a mark itself
+        for word, found in zip(marked, self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)):
+            self.seen[word] = np.array(found.ids, dtype="<u4").tobytes()
+        plain = [word for word in words if "<|" not in word]
+        for i in range(0, len(plain), 5_000):
+            some = plain[i : i + 5_000]
+            ids = np.array(self.tokenizer.encode_batch_fast([MARK.join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
+            data, start = ids.tobytes(), 0
+            for word, end in zip(some, [*np.flatnonzero(ids == self.mark).tolist(), len(ids)], strict=True):
+                self.seen[word] = data[start : 4 * end]
+                start = 4 * end + 4
+
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> WordTokens:

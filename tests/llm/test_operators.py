@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import random
 import re
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from feedrecon.llm import decontamination, extraction, fingerprints, language, near_duplicates, packing, quality, repeated_text, warc
+from feedrecon.llm import common, decontamination, extraction, fingerprints, language, near_duplicates, packing, quality, repeated_text, warc
 from feedrecon.llm.components import components
 
 DOCS = "doc_id long, text string"
@@ -165,3 +167,24 @@ def test_equal_texts_have_equal_fingerprints(odd):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates.group(none).count() == repeated_text.remove_repeats(none).count() == 0
+
+
+def test_token_ids_are_those_of_whole_texts():
+    """Words encoded once each and forgotten in between give what the tokenizer gives; the texts are made up."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    chance = random.Random(2)
+    words = ["Hus", "don't", "a,b", "é", "x\x1cy", "tab\tbed", "<|startoftext|>", "a<|startoftext|>b", "<|", "", "\n", *(f"n{i}" for i in range(40))]
+    texts = [" ".join(chance.choices(words, k=30)) for _ in range(60)] + [None, "", " "]
+    encode = packing.WordTokens(path, kept=20)
+    found = [ids for i in range(0, len(texts), 5) for ids in encode(texts[i : i + 5])]
+    whole = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [x.ids for x in whole]
+
+
+def test_classifiers_learn_from_a_bounded_sample(spark):
+    docs = spark.range(4000).selectExpr("id doc_id", "'x' text")
+    labels = docs.selectExpr("doc_id", "if(doc_id % 10 = 0, null, int(doc_id % 2)) label")
+    assert common.labelled(docs, labels).count() == 3600
+    assert 900 < common.labelled(docs, labels, most=1000).count() < 1100
