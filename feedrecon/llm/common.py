@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedrecon.session import new_run_dir
 
 # Text handled at once inside a task; bounds the working memory of the vectorised steps.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,10 @@ class WordTokens:
         get = self.seen.__getitem__
         return [b"".join(map(get, part)) for part in parts]
 
+    def rest(self, kept: int = 50_000) -> None:
+        """Between tasks, remember only the words met first, most of them frequent ones."""
+        self.before, self.seen = {}, dict(islice(self.seen.items(), kept))
+
     def _encode(self, words: list[str]) -> None:
         marked = [word for word in words if "<|" in word]  # may hold a mark itself
         for word, found in zip(marked, self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)):
@@ -96,6 +101,7 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> Da
                     [pa.array(x, t) for x, t in zip(zip(*rows), (part.column("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
                     ["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
+        encode.rest()
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(work, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
