@@ -134,12 +134,12 @@ def catch_up_in_pages(spark: SparkSession, tables_dir: str, page_size: int = 100
     """Follow the feed from an unset cursor in pages of ``page_size`` until caught up.
 
     Pages are consecutive runs of ``page_size`` logged seqs in ascending
-    order. Every page's closing cursor is saved (one row per round, never
-    moving back), and the pages are applied in order as store steps. Because
-    an event applies only when its ``seq`` is above the stored one, applying
-    the pages one after another gives the same state as applying them
-    together, so all pages are applied in one pass over the log. Returns the
+    order. Every page's closing cursor is saved first (one row per round,
+    never moving back); then all pages are applied in one pass over the log.
+    That gives the same state as applying them one after another, because an
+    event applies only when its ``seq`` is above the stored one. Returns the
     final state with the number of rounds the paged reader needs.
+    :func:`catch_up_paged` reads and applies page by page.
     """
     store = SyncStore(spark, new_run_dir(spark, "catch_up_in_pages"), tb.property_state(spark, tables_dir))
     landed = tb.feed_events(spark, tables_dir)
