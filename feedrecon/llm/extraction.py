@@ -2,9 +2,10 @@
 
 Each page becomes a stream of text blocks, every block named by the chain of
 containers around it. Counts over all pages of a host tell the site's template
-from its content: text that most pages repeat in their article, or outside it in
-the same container, is fixed, and all other text fills slots. A page's main text is what stands in the slots
-of its article, or of its body if the host's articles are only teasers there.
+from its content: a container in which all text is repeated by most pages is fixed,
+and all other text fills slots. So a heading or a paragraph that articles share stays
+where it is, among text that they do not share. A page's main text is what stands in the
+slots of its article, or of its body if the host's articles are only teasers there.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from feedrecon.llm import common
 
-FIXED_PAGES = 3  # text counts as template if so many different pages share it,
-FIXED_SHARE = 0.5  # and this share of the host's pages that have its article or, outside articles, its container
+FIXED_PAGES = 3  # text may be template if so many different pages share it,
+FIXED_SHARE = 0.5  # and this share of the host's pages that have its article or, outside articles, its container;
+# it is if that holds for everything that its container ever holds
 
 # Comments, elements whose content is not markup, then tags; a tag's quoted attributes may hold ">".
 _TOKEN = re.compile(
@@ -181,10 +183,12 @@ def text_key(block: Block) -> int:
 
 def template_texts(pages: list[str | None]) -> list[int]:
     """The keys of the fixed texts of one host's pages; pages with equal content count once."""
-    contents = {tuple((x.region, text_key(x)) for x in blocks(page) if not x.boilerplate) for page in pages}
-    regions = Counter(region for content in contents for region in {region for region, _ in content})
+    contents = {tuple((x.region, x.path, text_key(x)) for x in blocks(page) if not x.boilerplate) for page in pages}
+    regions = Counter(region for content in contents for region in {region for region, *_ in content})
     texts = Counter(text for content in contents for text in set(content))
-    return [key for (region, key), n in texts.items() if n >= FIXED_PAGES and n >= FIXED_SHARE * regions[region]]
+    shared = {x for x, n in texts.items() if n >= FIXED_PAGES and n >= FIXED_SHARE * regions[x[0]]}
+    mixed = {path for _, path, _ in texts.keys() - shared}
+    return [key for _, path, key in shared if path not in mixed]
 
 
 def _worths(found: list[Block]) -> dict[int, float]:
@@ -229,18 +233,21 @@ def templates(pages: DataFrame) -> DataFrame:
                     keys = [text_key(x) for x in found]
                     content, seen = hash(tuple(keys)), set()  # the hash of integers is the same in every process
                     for x, key in zip(found, keys):
-                        rows.append((name, _key(x.region), key, content, x.worth, int(x.element not in seen)))
+                        rows.append((name, _key(x.region), _key(x.path), key, content, x.worth, int(x.element not in seen)))
                         seen.add(x.element)
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names)
 
-    names = ["host", "region", "text", "content", "worth", "elements"]
+    names = ["host", "region", "container", "text", "content", "worth", "elements"]
     found = common.stored(
         pages.where("host <> ''").select("host", "html").mapInArrow(count, "host string, " + ", ".join(f"{x} long" for x in names[1:])), "page-blocks"
     )
     having = found.groupBy("host", "region").agg(F.countDistinct("content").alias("having"))
-    texts = found.groupBy("host", "region", "text").agg(F.countDistinct("content").alias("pages"), F.sum("worth").alias("worth"))
-    fixed = texts.where(F.col("pages") >= FIXED_PAGES).join(having, ["host", "region"]).where(F.col("pages") >= FIXED_SHARE * F.col("having"))
+    texts = found.groupBy("host", "region", "container", "text").agg(F.countDistinct("content").alias("pages"), F.sum("worth").alias("worth"))
+    shared = (F.col("pages") >= FIXED_PAGES) & (F.col("pages") >= FIXED_SHARE * F.col("having"))
+    texts = common.stored(texts.join(having, ["host", "region"]).withColumn("shared", shared), "page-texts")
+    whole = texts.groupBy("host", "container").agg(F.min("shared").alias("whole")).where("whole")
+    fixed = texts.where("shared").join(whole, ["host", "container"])
     fixed = common.stored(fixed.select("host", "region", "text", "worth"), "fixed-texts")
     slots = found.select("host", "region", "worth", "elements").unionByName(fixed.select("host", "region", (-F.col("worth")).alias("worth"), F.lit(0).cast("long").alias("elements")))
     regions = (

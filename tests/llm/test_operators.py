@@ -188,3 +188,13 @@ def test_classifiers_learn_from_a_bounded_sample(spark):
     labels = docs.selectExpr("doc_id", "if(doc_id % 10 = 0, null, int(doc_id % 2)) label")
     assert common.labelled(docs, labels).count() == 3600
     assert 900 < common.labelled(docs, labels, most=1000).count() < 1100
+
+
+def test_headings_and_paragraphs_that_articles_share_are_kept(spark):
+    """A site's notice in a container of its own goes; a common heading and edited copies of one text stay whole."""
+    page = "<html><body><article><h1>Title {0}</h1><h2>Background</h2><p>{1}</p><p>Own words {0}</p><div>Read this on our app</div></article></body></html>"
+    shared = "The same paragraph stands in four edited copies."
+    rows = [(i, f"https://made-up.example/{i}", page.format(i, shared if i < 4 else f"Paragraph {i}")) for i in range(7)]
+    found = {r.page_id: r.text for r in extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\n\nBackground\n\n{shared if i < 4 else f'Paragraph {i}'}\n\nOwn words {i}" for i in range(7)}
+    assert len(extraction.template_texts([html for *_, html in rows])) == 1
