@@ -20,6 +20,8 @@ from feedrecon.llm import common
 
 LEVELS = 5  # each level keeps a quarter of the terms of the one before, for longer texts
 GROUPS = 32  # small lexicons per level
+SLOT_BITS = 19  # hash slots of the table that rules out rare terms
+BLOCK = 4096  # slots per row while tasks' tables are added up
 _HEX = np.frombuffer(b"0123456789abcdef", dtype=np.uint8)
 
 
@@ -34,20 +36,52 @@ def _distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owners[new], terms[new]
 
 
+def _slots(terms: np.ndarray) -> np.ndarray:
+    return (terms >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _frequent_slots(documents: DataFrame, least: float) -> np.ndarray:
+    """Marks the hash slots whose terms occur in ``least`` documents or more, all terms of a slot taken together."""
+
+    def count(batches):
+        total = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+        for batch in batches:
+            for part in common.chunks(batch, "text"):
+                total += np.bincount(_slots(_distinct(part.column("text"))[1]), minlength=1 << SLOT_BITS).astype(np.int32)
+        blocks = total.reshape(-1, BLOCK)
+        there = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(there.astype(np.int32)), pa.array(list(blocks[there]), pa.list_(pa.int32()))], ["block", "totals"])
+
+    def add(frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"block": frame["block"].iloc[:1], "totals": [np.sum(frame["totals"].tolist(), axis=0, dtype=np.int64)]})
+
+    counted = documents.select("text").mapInArrow(count, "block int, totals array<int>")
+    # Added up in two steps, so that no group grows with the number of tasks.
+    for keys in (["block", F.spark_partition_id() % 64], ["block"]):
+        counted = counted.groupBy(*keys).applyInPandas(add, "block int, totals array<long>")
+    frequent = np.zeros(1 << SLOT_BITS, dtype=bool).reshape(-1, BLOCK)
+    for row in counted.toPandas().itertuples():
+        frequent[row.block] = np.asarray(row.totals) >= least
+    return frequent.ravel()
+
+
 def lexicon(documents: DataFrame, least_share: float = 0.0005, most_share: float = 0.2) -> np.ndarray:
     """Sorted hashes of the terms that occur in a share of all documents within the band.
 
+    Rare terms, which are most of them, are ruled out by a table of hash slots first; the others are counted exactly.
     A document of n terms adds n to the sum of all frequencies, so at most (mean n) / ``least_share`` terms pass,
     however many documents there are; that bounds what is sent to the tasks.
     """
+    total = documents.count()
+    frequent = _frequent_slots(documents, least_share * total)
 
     def count(batches):
         for batch in batches:
             for part in common.chunks(batch, "text", 8 * common.CHUNK_BYTES):
-                terms, totals = np.unique(_distinct(part.column("text"))[1], return_counts=True)
+                terms = _distinct(part.column("text"))[1]
+                terms, totals = np.unique(terms[frequent[_slots(terms)]], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(totals)], ["term", "total"])
 
-    total = documents.count()
     frequency = (
         documents.select("text").mapInArrow(count, "term long, total long")
         .groupBy("term").agg(F.sum("total").alias("total"))
