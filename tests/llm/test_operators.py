@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -164,6 +165,39 @@ def test_equal_texts_have_equal_fingerprints(odd):
     assert found[3] == found[4] != found[10] and found[1] == found[2]
 
 
+def test_lexicon_holds_exactly_the_terms_within_the_band(spark):
+    """Rare terms are ruled out by shared hash slots; no term of the band may be lost with them. The texts are made up."""
+    chance = random.Random(4)
+    texts = [" ".join(f"t{int(chance.paretovariate(0.6))}" for _ in range(40)) for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts), (900, None), (901, "")], DOCS)
+    found = fingerprints.lexicon(docs, 0.02, 0.3)
+    words = {w for t in texts for w in t.split()}
+    inside = {w for w in words if 0.02 * 402 <= sum(w in t.split() for t in texts) <= 0.3 * 402}
+    hashes = common.word_hashes(*common.buffer(pa.array([" ".join(sorted(inside))]))).hashes
+    assert len(inside) > 10 and found.tolist() == sorted(hashes.tolist())
+
+
+def test_a_large_group_of_near_copies_comes_together_as_by_direct_comparison(spark):
+    """Edited copies, some linked only with the middle of their group, and texts that merely share a passage; made up."""
+    chance = random.Random(9)
+    texts = []
+    for i in range(240):
+        words = [f"w{k}" for k in range(120)]
+        for k in chance.sample(range(120), chance.choice((0, 1, 2, 3, 4, 6))):
+            words[k] = f"edit{i}x{k}"
+        texts.append(" ".join(words))
+    texts += [" ".join([f"own{i}x{k}" for k in range(30)] + [f"w{k}" for k in range(60)]) for i in range(60)]
+    sets = [{tuple(w[k : k + 4]) for k in range(len(w) - 3)} for w in (t.split() for t in texts)]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 85 * len(a | sets[j]) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    found = {r.doc_id: r.component_id for r in near_duplicates.group(spark.createDataFrame([*enumerate(texts)], DOCS), 4, 85).collect()}
+    assert found == dict(enumerate(group)) and 60 < len(set(group)) < 240
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates.group(none).count() == repeated_text.remove_repeats(none).count() == 0
