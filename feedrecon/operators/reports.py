@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedrecon import schemas
 from feedrecon.functions import events as ev
+from feedrecon.functions import ordered
 from feedrecon.functions.clock import local_timestamp, micros_between
 from feedrecon.operators import log as log_ops
 
@@ -144,29 +145,12 @@ def late_events(log: DataFrame, delay: str = "1 hour", bucket_size: int = 1 << 1
     """Logged events that landed more than ``delay`` after registration, or after a lower ``seq`` registered later.
 
     "Some lower seq registered later" is a running maximum of
-    ``registered_at`` in ``seq`` order. It is computed without a global
-    window: seqs are cut into ranges of ``bucket_size`` (a log has one row
-    per seq, so a range holds at most that many rows), the maximum before
-    each range comes from a small per-range table, and the maximum inside a
-    range from a window over that range alone.
+    ``registered_at`` in ``seq`` order, put together from ranges of
+    ``bucket_size`` seqs (:mod:`feedrecon.functions.ordered`).
     """
-    timed = log.where(F.col("registered_at").isNotNull()).withColumn(
-        "bucket", F.floor(F.col("seq") / F.lit(bucket_size))
-    )
-    per_bucket = timed.groupBy("bucket").agg(F.max("registered_at").alias("bucket_max"))
-    before_bucket = per_bucket.select(
-        "bucket",
-        F.max("bucket_max")
-        .over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("prior_max"),
-    )
-    inside = Window.partitionBy("bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = (
-        timed.withColumn("inside_max", F.max("registered_at").over(inside))
-        .join(before_bucket, "bucket", "left")
-        .withColumn("earlier_max", F.greatest("inside_max", "prior_max"))
-    )
-    out_of_order = F.coalesce(F.col("earlier_max") > F.col("registered_at"), F.lit(False))
+    timed = log.where(F.col("registered_at").isNotNull())
+    flagged = ordered.before_each(timed, "seq", "registered_at", F.max, F.greatest, bucket_size)
+    out_of_order = F.coalesce(F.col(ordered.BEFORE) > F.col("registered_at"), F.lit(False))
     late = F.col("landed_at") > F.col("registered_at") + F.expr(f"INTERVAL {delay}")
     seconds = F.floor(micros_between(F.col("registered_at"), F.col("landed_at")) / F.lit(1_000_000))
     return flagged.where(late | out_of_order).select(

@@ -47,6 +47,13 @@ class BatchWork:
             state = docs_ops.replace_rows(state, changed)
         return state
 
+    def pending(self) -> DataFrame:
+        """The pending rows of that state, found without reading the others."""
+        pending = self.store.pending(before=self.batch)
+        for changed in self.changes:
+            pending = docs_ops.replace_rows(pending, changed)
+        return pending.where(F.col("status") == schemas.STATUS_PENDING)
+
     def commit(self) -> None:
         self.store.commit(self.batch, self.attempt, self.cursor, len(self.changes), seqs=self.seqs, again=self.again)
 
@@ -113,11 +120,9 @@ def enrich_into(
     ``(entity_id, seq)``. Returns the changed rows as written.
     """
     store = work.store
-    state = work.state()
+    claimed = work.pending()
     if limit is not None:
-        claimed = docs_ops.oldest_by_status(state, schemas.STATUS_PENDING, limit).select(*docs_ops.STATE_COLUMNS)
-    else:
-        claimed = state.where(F.col("status") == F.lit(schemas.STATUS_PENDING))
+        claimed = docs_ops.oldest_by_status(claimed, schemas.STATUS_PENDING, limit).select(*docs_ops.STATE_COLUMNS)
     claimed = store.write_claimed(work.batch, work.attempt, claimed)
     if payloads is None:
         results, log = enrich_ops.payload_fetch(

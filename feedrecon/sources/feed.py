@@ -9,11 +9,12 @@ worth of events, so exploding a page keeps tasks bounded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedrecon import schemas
+from feedrecon.functions import ordered
 from feedrecon.operators import log as log_ops
 
 # JSON field names of a feed event and our column names.
@@ -134,21 +135,12 @@ def first_occurrences(decoded: DataFrame) -> DataFrame:
 def assign_pages(log: DataFrame, page_size: int, bucket_size: int = 1 << 16) -> DataFrame:
     """Each logged ``seq`` with ``page``: the 1-based page a paged reader from an unset cursor reads it in.
 
-    The page follows from the seq's rank in the log. Ranks are computed
-    without a global window: seqs are cut into ranges of ``bucket_size``
-    (at most that many rows each, as a log holds a seq once), each range's
-    offset is the count of all lower ranges (a small table with one row per
-    range), and the rank inside a range comes from a window over that range.
+    The page follows from the seq's rank in the log, which is counted over
+    ranges of ``bucket_size`` seqs (:mod:`feedrecon.functions.ordered`).
     """
-    seqs = log.select("seq").where(F.col("seq").isNotNull()).withColumn(
-        "bucket", F.floor(F.col("seq") / F.lit(bucket_size))
-    )
-    counts = seqs.groupBy("bucket").agg(F.count("*").alias("n"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    local = seqs.withColumn("local_rank", F.row_number().over(Window.partitionBy("bucket").orderBy("seq")))
-    ranked = local.join(offsets, "bucket", "inner")
-    page = F.floor((F.col("offset") + F.col("local_rank") - 1) / F.lit(page_size)) + 1
+    seqs = log.select("seq", F.lit(1).cast("bigint").alias("events")).where(F.col("seq").isNotNull())
+    ranked = ordered.before_each(seqs, "seq", "events", F.sum, ordered.add_counts, bucket_size)
+    page = F.floor(F.coalesce(F.col(ordered.BEFORE), F.lit(0)) / F.lit(page_size)) + 1
     return ranked.select("seq", page.cast("bigint").alias("page"))
 
 

@@ -58,6 +58,8 @@ COMMIT = T.StructType(
 
 LOG = T.StructType([f for f in schemas.LANDED_EVENT.fields if f.name in LOG_COLUMNS])
 
+SNAPSHOT = T.StructType([*schemas.STATE.fields, T.StructField("pending", T.BooleanType())])
+
 STREAM_STRIDE = 1 << 20
 COMPACT_EVERY = 30  # batches between two snapshots of the state in a stream
 
@@ -208,15 +210,27 @@ class SyncStore:
         reader = self.spark.read.schema(T.StructType(schemas.STATE.fields + order.fields))
         return reader.option("basePath", f"{self.root}/state").parquet(*paths).drop("attempt")
 
-    def state(self, before: int | None = None) -> DataFrame:
+    def pending(self, before: int | None = None) -> DataFrame:
+        """The pending rows of the current state.
+
+        They are found among the latest snapshot's pending rows, which lie in a folder of their own, and the changes
+        since. The other rows are not read, except those of the base table as long as there is no snapshot.
+        """
+        return self.state(before, only_pending=True)
+
+    def state(self, before: int | None = None, only_pending: bool = False) -> DataFrame:
         """Current state: the base rows, each replaced by its newest committed change."""
         changes = self.changes(before)
         snap, _ = self._since_snapshot(before)
         base = self.base_state
         if snap is not None:
-            base = self.spark.read.schema(schemas.STATE).parquet(self._path("snapshot_state", snap.batch, snap.attempt))
+            base = self.spark.read.schema(SNAPSHOT).parquet(self._path("snapshot_state", snap.batch, snap.attempt))
+            if only_pending:  # snapshots without such folders have null there
+                base = base.where(F.coalesce("pending", F.lit(True)))
         if base is None:
             base = self.spark.createDataFrame([], schemas.STATE)
+        wanted = F.col("status") == schemas.STATUS_PENDING if only_pending else F.lit(True)
+        base = base.where(wanted)
         if changes is None:
             return base.select(*schemas.STATE.fieldNames())
         newest = (
@@ -227,7 +241,7 @@ class SyncStore:
             .select(*schemas.STATE.fieldNames())
         )
         kept = base.join(newest.select("entity_id"), "entity_id", "left_anti")
-        return kept.select(*schemas.STATE.fieldNames()).unionByName(newest)
+        return kept.select(*schemas.STATE.fieldNames()).unionByName(newest.where(wanted))
 
     # Writing
 
@@ -276,7 +290,8 @@ class SyncStore:
         self.refresh()
         batch = self.next_batch(before)
         attempt = self.new_attempt()
-        self.state(before).write.mode("errorifexists").parquet(self._path("snapshot_state", batch, attempt))
+        state = self.state(before).withColumn("pending", F.coalesce(F.col("status") == schemas.STATUS_PENDING, F.lit(False)))
+        state.write.mode("errorifexists").partitionBy("pending").parquet(self._path("snapshot_state", batch, attempt))
         self._mark("snapshot_state", batch, attempt)
         self.commit(batch, attempt, self.cursor(before), 0, snapshot=True)
         return batch

@@ -40,3 +40,16 @@ def test_a_batch_opens_only_log_folders_in_its_range(spark, tmp_path):
         sync.ingest_batch(store, frame(spark, [landed(10 * i + 1, 5), landed(10 * i + 2, 5)], schemas.LANDED_EVENT), stream_batch(i))
     assert len(store.log(low=21, high=29).inputFiles()) == len(store.log(low=1, high=2).inputFiles()) < len(store.log().inputFiles())
     assert {r.seq for r in store.log(low=12, high=21).collect()} == {12, 21}
+
+
+def test_pending_rows_are_found_without_reading_the_others(spark, tmp_path):
+    states = [state_row(i, [], status=schemas.STATUS_PENDING if i < 3 else schemas.STATUS_SYNCED) for i in range(1, 7)]
+    store = SyncStore(spark, str(tmp_path), frame(spark, states, schemas.STATE))
+    store.compact()
+    sync.ingest_batch(store, frame(spark, [landed(10, 2, "slettet"), landed(11, 5), landed(12, 9)], schemas.LANDED_EVENT))
+    assert {r.entity_id for r in store.state().collect()} == {1, 2, 3, 4, 5, 6, 9}
+    # Deliberately corrupted: whoever reads the settled rows of the snapshot fails.
+    for part in tmp_path.glob("snapshot_state/*/*/pending=false/*.parquet"):
+        part.write_bytes(b"not a table")
+    assert {r.entity_id for r in store.pending().collect()} == {1, 5, 9}
+    assert {r.entity_id for r in sync.begin_batch(store).pending().collect()} == {1, 5, 9}
