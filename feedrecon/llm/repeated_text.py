@@ -6,8 +6,9 @@ shorter runs inside the window, holds. Phrases overlap, so every window lies
 whole in one phrase, and equal windows always lie in phrases with the same
 trigger. In highly repetitive text most phrases are in the dictionary already
 and are settled by one comparison, whole. Only where phrases share a trigger
-but differ, at the edges of repeats, are the single windows grouped by their
-hashes and put into corpus order, to see which of them came before.
+but differ, at the edges of repeats, are the suffixes of the dictionary's
+phrases sorted; equal neighbours, put into corpus order, show which windows
+came before.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from feedrecon.llm import common
 
 TRIGGER_SHARE = 0.48  # length of the hashed runs as a share of the window
+GROUP_BYTES = 1 << 18  # phrases of one trigger that are sorted together; those of larger groups are split into windows
 
 
 class Rolling:
@@ -103,55 +105,138 @@ def _phrase_rows(documents: DataFrame, length: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(work, "trigger long, phrase long, doc_id long, start int, windows int, cyclic boolean")
 
 
-def _window_rows(marked: DataFrame, length: int) -> DataFrame:
-    """Every window (hash, doc_id, start) of the phrases in ``open``; a negative start marks one known to be repeated."""
+def run_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """The rank of the ``length`` bytes from each place on among all such runs: a suffix array's order, by prefix doubling."""
+    if len(data) < length:
+        return np.zeros(0, np.int64)
+    width = min(7, length)
+    ranks = np.zeros(len(data) - width + 1, np.int64)
+    for i in range(width):
+        ranks = (ranks << 8) | data[i : i + len(ranks)]
+    while True:
+        order = np.argsort(ranks)
+        inside = ranks[order]
+        ranks[order] = np.cumsum(np.concatenate(([0], inside[1:] != inside[:-1])))
+        if width == length:
+            return ranks
+        step = min(width, length - width)
+        ranks = ranks[:-step] * len(data) + ranks[step:]
+        width += step
+
+
+def _places(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` places from each start on."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def _stretches(owners: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where unbroken stretches of places begin, and how many places each has."""
+    firsts = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
+    return firsts, np.diff(np.append(firsts, len(starts)))
+
+
+def _dictionary(marked: DataFrame, length: int) -> DataFrame:
+    """The phrases in ``open`` with their bytes; those with negative ``windows`` window by window.
+
+    Rows without bytes are stretches of windows that came before in the same chunk of documents.
+    """
 
     def work(batches):
         for batch in batches:
             for part in common.chunks(batch, "text"):
                 data, offsets = common.buffer(part.column("text"))
-                rolling = Rolling(data)
+                docs = np.asarray(part.column("doc_id"))
                 lists = part.column("open")
                 owners = np.repeat(np.arange(part.num_rows), np.diff(np.asarray(lists.offsets)))
                 found = lists.flatten()
-                first, counts = np.asarray(found.field("start")).astype(np.int64), np.asarray(found.field("windows")).astype(np.int64)
-                starts = np.repeat(first, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                owners = np.repeat(owners, counts)
-                places = starts + offsets[owners]
-                hashes = rolling.runs(places, places + length)
-                docs = np.asarray(part.column("doc_id"))[owners]
-                known = _later(hashes, docs, starts)
-                hashes = np.where(known, _alone(docs, starts), hashes)
+                starts, windows = (np.asarray(found.field(x)).astype(np.int64) for x in ("start", "windows"))
+                keys = np.asarray(found.field("trigger"))
+                large = windows < 0
+                none = np.zeros(0, np.int64)
+                known = none, none, none
+                if large.any():
+                    at, who = _places(starts[large], -windows[large]), np.repeat(owners[large], -windows[large])
+                    places = at + offsets[who]
+                    before = _later(run_ranks(data, length)[places], docs[who], at)
+                    firsts, counts = _stretches(who[before], at[before])
+                    known = who[before][firsts], at[before][firsts], counts
+                    hashes = Rolling(data).runs(places, places + length).view(np.int64)
+                    keys, owners, starts, windows = (
+                        np.concatenate((x[~large], y[~before])) for x, y in ((keys, hashes), (owners, who), (starts, at), (windows, np.ones(len(at), np.int64)))
+                    )
+                yield rows(_alone(docs[known[0]], known[1]).view(np.int64), docs[known[0]], *known[1:], pa.nulls(len(known[0]), pa.binary()))
+                sizes = windows + length - 1
+                ends = np.cumsum(sizes)
+                cuts = np.searchsorted(ends, np.arange(common.CHUNK_BYTES, ends[-1] if len(ends) else 0, common.CHUNK_BYTES))
+                for some in np.split(np.arange(len(sizes)), np.unique(cuts)):
+                    content = data[_places((starts + offsets[owners])[some], sizes[some])]
+                    limits = np.concatenate(([0], np.cumsum(sizes[some]))).astype(np.int32)
+                    texts = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(limits), pa.py_buffer(content)])
+                    yield rows(keys[some], docs[owners[some]], starts[some], windows[some], texts)
+
+    def rows(keys, docs, starts, windows, content):
+        columns = [pa.array(keys), pa.array(docs), pa.array(starts.astype(np.int32)), pa.array(windows.astype(np.int32)), content]
+        return pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "start", "windows", "content"])
+
+    return marked.select("doc_id", "text", "open").mapInArrow(work, "key long, doc_id long, start int, windows int, content binary")
+
+
+def _repeated_windows(dictionary: DataFrame, length: int) -> DataFrame:
+    """Stretches of windows (doc_id, start, windows) that came before in a phrase with the same key."""
+
+    def work(batches):
+        kept = None  # what the last group has shown so far, as it may go on
+        for batch in batches:
+            for part in common.chunks(batch, "content"):
+                old = kept.num_rows if kept is not None else 0
+                rows = pa.concat_batches([kept, part]) if old else part
+                keys, docs, starts = (np.asarray(rows.column(x)) for x in ("key", "doc_id", "start"))
+                data, offsets = common.buffer(rows.column("content"))
+                counts = np.maximum(np.diff(offsets) - length + 1, 0)
+                owners, places = np.repeat(np.arange(len(counts)), counts), _places(offsets[:-1], counts)
+                ranks = run_ranks(data, length)[places]
+                # Rows come in corpus order, so the first place of each rank is the earliest.
+                earliest = np.zeros(len(data) + 1, np.int64)
+                earliest[ranks[::-1]] = places[::-1]
+                again = earliest[ranks] != places
+                fresh = again & (owners >= old)
+                who, at = owners[fresh], (places - offsets[owners] + starts[owners])[fresh]
+                firsts, many = _stretches(who, at)
+                settled = np.flatnonzero(counts == 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(docs), pa.array(np.where(known, -1 - starts, starts).astype(np.int32))],
-                    ["window", "doc_id", "start"],
+                    [pa.array(np.concatenate((docs[who[firsts]], docs[settled]))),
+                     pa.array(np.concatenate((at[firsts], starts[settled])).astype(np.int32)),
+                     pa.array(np.concatenate((many, np.asarray(rows.column("windows"))[settled])).astype(np.int32))],
+                    ["doc_id", "start", "windows"],
                 )
+                adds = np.bincount(owners[~again], minlength=len(counts)) > 0
+                kept = rows.filter(pa.array(adds & (keys == keys[-1])))
 
-    return marked.select("doc_id", "text", "open").mapInArrow(work, "window long, doc_id long, start int")
+    in_order = dictionary.repartition("key").sortWithinPartitions("key", "doc_id", "start")
+    return in_order.mapInArrow(work, "doc_id long, start int, windows int")
 
 
 def repeats(documents: DataFrame, length: int = 100) -> DataFrame:
-    """For each document with repeats: ``whole`` (start, windows) phrases and single window ``starts`` that came before."""
+    """For each document with repeats, the stretches (start, windows) that came before: ``whole`` phrases and ``parts`` of others."""
     in_phrase = Window.partitionBy("trigger").orderBy("phrase", "doc_id", "start")
+    in_group = Window.partitionBy("trigger")
     settled = (
         _phrase_rows(documents, length)
         .withColumn("before", F.lag("phrase").over(in_phrase))
-        .withColumn("other", F.max("phrase").over(Window.partitionBy("trigger")) != F.min("phrase").over(Window.partitionBy("trigger")))
         .withColumn("whole", (F.col("windows") < 0) | F.coalesce(F.col("before") == F.col("phrase"), F.lit(False)))
+        .withColumn("other", F.max("phrase").over(in_group) != F.min("phrase").over(in_group))
+        .withColumn("bytes", F.sum(F.when(~F.col("whole"), F.col("windows").cast("long") + length)).over(in_group))
         .where("whole or other or cyclic")
     )
     place = F.struct("start", F.abs("windows").alias("windows"))
+    phrase = F.struct("start", F.when(F.col("bytes") > GROUP_BYTES, -F.col("windows")).otherwise(F.col("windows")).alias("windows"), "trigger")
     marks = common.stored(
-        settled.groupBy("doc_id").agg(F.collect_list(F.when(F.col("whole"), place)).alias("whole"), F.collect_list(F.when(~F.col("whole"), place)).alias("open")),
+        settled.groupBy("doc_id").agg(F.collect_list(F.when(F.col("whole"), place)).alias("whole"), F.collect_list(F.when(~F.col("whole"), phrase)).alias("open")),
         "repeated-phrases",
     )
-    in_order = Window.partitionBy("window").orderBy("doc_id", "start")
     edges = documents.join(marks.where("size(open) > 0").select("doc_id", "open"), "doc_id")
-    again = (
-        _window_rows(edges, length).withColumn("place", F.row_number().over(in_order)).where("place > 1 or start < 0")
-        .groupBy("doc_id").agg(F.collect_list(F.when(F.col("start") < 0, -1 - F.col("start")).otherwise(F.col("start"))).alias("starts"))
-    )
-    return marks.select("doc_id", "whole").join(common.stored(again, "repeated-windows"), "doc_id", "left")
+    parts = _repeated_windows(_dictionary(edges, length), length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("parts"))
+    return marks.select("doc_id", "whole").join(common.stored(parts, "repeated-windows"), "doc_id", "left")
 
 
 def remove_repeats(documents: DataFrame, length: int = 100, keep_text: bool = True, carried: tuple[str, ...] = ()) -> DataFrame:
@@ -173,15 +258,11 @@ def remove_repeats(documents: DataFrame, length: int = 100, keep_text: bool = Tr
                 for i in range(part.num_rows):
                     text = data[offsets[i] : offsets[i + 1]]
                     change = np.zeros(len(text) + 1, dtype=np.int32)
-                    if (whole := part.column("whole")[i]).is_valid and len(whole):
-                        values = whole.values
-                        starts = np.asarray(values.field("start"))
-                        np.add.at(change, starts, 1)
-                        np.add.at(change, starts + np.asarray(values.field("windows")) + length - 1, -1)
-                    if (single := part.column("starts")[i]).is_valid and len(single):
-                        starts = np.asarray(single.values)
-                        np.add.at(change, starts, 1)
-                        np.add.at(change, starts + length, -1)
+                    for name in ("whole", "parts"):
+                        if (found := part.column(name)[i]).is_valid and len(found):
+                            starts = np.asarray(found.values.field("start"))
+                            np.add.at(change, starts, 1)
+                            np.add.at(change, starts + np.asarray(found.values.field("windows")) + length - 1, -1)
                     removed = np.cumsum(change[:-1]) > 0
                     kept = text[~removed].tobytes()
                     spans = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
@@ -191,7 +272,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, keep_text: bool = Tr
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
     more = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in carried)
-    out = found.select("doc_id", "text", "whole", "starts", *carried).mapInArrow(
+    out = found.select("doc_id", "text", "whole", "parts", *carried).mapInArrow(
         work, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string" + more
     )
     return out if keep_text else out.drop("text")

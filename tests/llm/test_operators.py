@@ -57,6 +57,43 @@ def test_repeats_match_a_direct_search(odd):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in repeated_text.remove_repeats(odd).collect()} == want
 
 
+def test_suffix_ranks_are_those_of_sorted_runs():
+    data = np.frombuffer(b"abracadabra, abracadabra; " * 3 + bytes(range(200, 256)), np.uint8)
+    for length in (1, 6, 7, 8, 20, 29):
+        runs = [data[i : i + length].tobytes() for i in range(len(data) - length + 1)]
+        order = {run: i for i, run in enumerate(sorted(set(runs)))}
+        assert repeated_text.run_ranks(data, length).tolist() == [order[run] for run in runs]
+    assert len(repeated_text.run_ranks(data[:5], 6)) == 0
+
+
+@pytest.mark.parametrize("group_bytes", [0, 2000, repeated_text.GROUP_BYTES])
+def test_passages_between_other_words_are_removed_as_by_direct_search(spark, monkeypatch, group_bytes):
+    """Made-up texts that share passages with different neighbours, so that triggers have many phrases; also split groups."""
+    monkeypatch.setattr(repeated_text, "GROUP_BYTES", group_bytes)
+    chance = random.Random(3)
+    passages = ["".join(chance.choices("abcd ", k=chance.randrange(60, 400))) for _ in range(6)] + ["xy" * 90]
+    texts = [" ".join(x for _ in range(4) for x in (chance.choice(passages), "".join(chance.choices("efgh", k=9)))) for _ in range(80)]
+    rows = list(enumerate(texts))
+    chance.shuffle(rows)
+    want, seen = {}, set()
+    for i, text in enumerate(texts):
+        gone = np.zeros(len(text), bool)
+        for k in range(len(text) - 99):
+            gone[k : k + 100] |= text[k : k + 100] in seen
+            seen.add(text[k : k + 100])
+        want[i] = "".join(c for c, g in zip(text, gone) if not g)
+    assert {r.doc_id: r.text for r in repeated_text.remove_repeats(spark.createDataFrame(rows, DOCS)).collect()} == want
+
+
+def test_stages_pass_on_columns_named_like_their_own(spark):
+    """The first and third stage, with made-up columns that the operators have themselves."""
+    rows = [(i, f"A made-up text number {i} in plain words", "en", len(BASE), i, "x", [i]) for i in range(1, 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long, score long, n_removed string, `Lang_Pred` array<int>")
+    for stage in (corpus_pipeline.identify_languages, corpus_pipeline.remove_repeated_passages):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and {(r[0], *r[4:6], *r[6]) for r in kept.collect()} == {(i, i, "x", i) for i in range(1, 12)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {**{i: 0 for i in range(1, 41)}, 101: 100}
