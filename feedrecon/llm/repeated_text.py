@@ -124,6 +124,14 @@ def run_ranks(data: np.ndarray, length: int) -> np.ndarray:
         width += step
 
 
+def repeated_runs(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Whether the ``length`` bytes from each of the ascending ``places`` on also stand at an earlier one."""
+    ranks = run_ranks(data, length)[places]
+    earliest = np.zeros(len(data) + 1, np.int64)
+    earliest[ranks[::-1]] = places[::-1]
+    return earliest[ranks] != places
+
+
 def _places(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``counts`` places from each start on."""
     return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
@@ -155,12 +163,15 @@ def _dictionary(marked: DataFrame, length: int) -> DataFrame:
                 none = np.zeros(0, np.int64)
                 known = none, none, none
                 if large.any():
-                    at, who = _places(starts[large], -windows[large]), np.repeat(owners[large], -windows[large])
-                    places = at + offsets[who]
-                    before = _later(run_ranks(data, length)[places], docs[who], at)
+                    ordered = np.flatnonzero(large)[np.lexsort((starts[large], docs[owners[large]]))]
+                    counts = -windows[ordered]
+                    sizes = counts + length - 1
+                    own = data[_places(starts[ordered] + offsets[owners[ordered]], sizes)]
+                    places, at, who = _places(np.cumsum(sizes) - sizes, counts), _places(starts[ordered], counts), np.repeat(owners[ordered], counts)
+                    before = repeated_runs(own, places, length)
                     firsts, counts = _stretches(who[before], at[before])
                     known = who[before][firsts], at[before][firsts], counts
-                    hashes = Rolling(data).runs(places, places + length).view(np.int64)
+                    hashes = Rolling(own).runs(places, places + length).view(np.int64)
                     keys, owners, starts, windows = (
                         np.concatenate((x[~large], y[~before])) for x, y in ((keys, hashes), (owners, who), (starts, at), (windows, np.ones(len(at), np.int64)))
                     )
@@ -194,11 +205,7 @@ def _repeated_windows(dictionary: DataFrame, length: int) -> DataFrame:
                 data, offsets = common.buffer(rows.column("content"))
                 counts = np.maximum(np.diff(offsets) - length + 1, 0)
                 owners, places = np.repeat(np.arange(len(counts)), counts), _places(offsets[:-1], counts)
-                ranks = run_ranks(data, length)[places]
-                # Rows come in corpus order, so the first place of each rank is the earliest.
-                earliest = np.zeros(len(data) + 1, np.int64)
-                earliest[ranks[::-1]] = places[::-1]
-                again = earliest[ranks] != places
+                again = repeated_runs(data, places, length)  # rows come in corpus order
                 fresh = again & (owners >= old)
                 who, at = owners[fresh], (places - offsets[owners] + starts[owners])[fresh]
                 firsts, many = _stretches(who, at)
