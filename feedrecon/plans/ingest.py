@@ -21,7 +21,7 @@ from feedrecon.plans import sync
 from feedrecon.session import new_run_dir
 from feedrecon.sources import feed
 from feedrecon.sources import tables as tb
-from feedrecon.sources.store import SyncStore
+from feedrecon.sources.store import RECORD_ID, SyncStore
 
 STATE_OUTPUT = (
     "entity_id",
@@ -61,7 +61,7 @@ def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     changed rows as a committed batch. Returns the new state, flat.
     """
     store = run_ingest(spark, tables_dir)
-    return docs_ops.flatten_state(store.state()).select(*STATE_OUTPUT)
+    return docs_ops.flatten_state(store.state(record_fields=RECORD_ID)).select(*STATE_OUTPUT)
 
 
 def document_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def catch_up_in_pages(spark: SparkSession, tables_dir: str, page_size: int = 100
     logged = spark.read.parquet(cursor_path).agg(F.sum("events")).first()[0] or 0
     rounds = logged // page_size + 1
     sync.ingest_batch(store, landed)
-    state = docs_ops.flatten_state(store.state())
+    state = docs_ops.flatten_state(store.state(record_fields=RECORD_ID))
     return state.select(
         "entity_id", "seq", "event_type", "status", "updated_at", F.lit(rounds).cast("bigint").alias("rounds")
     )

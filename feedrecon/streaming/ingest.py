@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedrecon import schemas
 from feedrecon.operators import documents as docs_ops
 from feedrecon.plans import sync
-from feedrecon.sources.store import SyncStore, stream_batch
+from feedrecon.sources.store import RECORD_ID, SyncStore, stream_batch
 
 COUNT_DELTA = T.StructType([T.StructField("status", T.StringType()), T.StructField("delta", T.LongType())])
 
@@ -143,4 +143,4 @@ def drain_pending(store: SyncStore, payloads: DataFrame | None = None, fetch=Non
 
 
 def flat_state(store: SyncStore) -> DataFrame:
-    return docs_ops.flatten_state(store.state())
+    return docs_ops.flatten_state(store.state(record_fields=RECORD_ID))

@@ -9,7 +9,7 @@ from feedrecon.plans import sync, upkeep
 from feedrecon.sources.store import BatchTaken, SyncStore, stream_batch
 from feedrecon.streaming.ingest import batch_handler
 
-from .builders import T0, frame, landed, state_row
+from .builders import T0, frame, landed, owner, state_row
 
 
 def test_a_requeue_beside_a_running_stream_lasts(spark, tmp_path):
@@ -53,3 +53,28 @@ def test_pending_rows_are_found_without_reading_the_others(spark, tmp_path):
         part.write_bytes(b"not a table")
     assert {r.entity_id for r in store.pending().collect()} == {1, 5, 9}
     assert {r.entity_id for r in sync.begin_batch(store).pending().collect()} == {1, 5, 9}
+
+
+def test_changes_that_keep_a_record_do_not_carry_it(spark, tmp_path):
+    base = frame(spark, [state_row(i, [owner("1")], seq=1) for i in (5, 6, 7)], schemas.STATE)
+    store = SyncStore(spark, str(tmp_path), base)
+    sync.ingest_and_enrich_batch(store, frame(spark, [landed(10, 5), landed(11, 8)], schemas.LANDED_EVENT), frame(spark, [], schemas.PAYLOADS))
+    upkeep.requeue_failures(store, T0)
+    assert {r.record_kept for r in store.changes().collect()} == {True}
+    assert store.changes().where("payload is not null").isEmpty()
+
+    stored = {r.entity_id: r.payload for r in base.collect()}
+    for _ in range(2):  # before and after compaction
+        assert {r.entity_id: r.payload for r in store.state().collect()} == {**stored, 8: None}
+        store.compact()
+
+
+def test_settled_rows_are_left_out_until_another_writer_adds_some(spark, tmp_path):
+    store = SyncStore(spark, str(tmp_path), frame(spark, [state_row(1, [], status=schemas.STATUS_FAILED)], schemas.STATE))
+    nothing = frame(spark, [], schemas.PAYLOADS)
+    sync.ingest_and_enrich_batch(store, frame(spark, [landed(10, 5)], schemas.LANDED_EVENT), nothing, stream_batch(0))
+    late = sync.begin_batch(store, stream_batch(1))
+    sync.enrich_into(late, nothing)
+    upkeep.requeue_failures(SyncStore(spark, str(tmp_path), store.base_state), T0)
+    late.commit()
+    assert {r.entity_id for r in store.pending().collect()} == {1, 5}
