@@ -19,7 +19,7 @@ from feedrecon.plans import sync
 from feedrecon.session import new_run_dir
 from feedrecon.sources import sinks
 from feedrecon.sources import tables as tb
-from feedrecon.sources.store import SyncStore
+from feedrecon.sources.store import OWNERS, SyncStore
 
 DISCREPANCY = ("entity_id", "nr", "level_code", "diff_type", "person_class")
 
@@ -73,7 +73,7 @@ def update_discrepancies(
 
     def differences(written: dict[str, DataFrame]) -> DataFrame:
         inside = lambda rows: _marked(rows, written["affected_properties"], "entity_id", "hit")
-        source = rec.comparable_owners(rec.owner_normalize(inside(state).where("hit")))
+        source = inside(rec.comparable_owners(rec.owner_normalize(state))).where("hit").drop("hit")
         again = rec.symmetric_diff(source, inside({**old, **written}["register_owners"]).where("hit"))
         return inside(old["differences"]).where("not hit").drop("hit").unionByName(again)
 
@@ -119,7 +119,7 @@ def replay_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, month = [], F.trunc("landed_at", "month")
     for (first,) in events.select(month.alias("month")).distinct().orderBy("month").collect():
         work = sync.ingest_and_enrich_batch(store, events.where(month == first), payloads)
-        after = update_discrepancies(spark, store.state(), changed_properties(work), f"{root}/versions")
+        after = update_discrepancies(spark, store.state(record_fields=OWNERS), changed_properties(work), f"{root}/versions")
         statuses = {r.status: r["count"] for r in store.state().groupBy("status").count().collect()}
         moved = history.changes(before.select(*history.DISCREPANCY_KEY), after.select(*history.DISCREPANCY_KEY))
         opened, closed = moved.agg(F.count_if(F.col("change") == history.OPENED), F.count_if(F.col("change") == history.CLOSED)).first()

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from feedrecon import schemas
+from feedrecon.operators import reconcile
 from feedrecon.plans import sync, upkeep
-from feedrecon.sources.store import BatchTaken, SyncStore, stream_batch
+from feedrecon.sources.store import OWNERS, BatchTaken, SyncStore, stream_batch
 from feedrecon.streaming.ingest import batch_handler
 
 from .builders import T0, frame, landed, owner, state_row
@@ -78,3 +79,12 @@ def test_settled_rows_are_left_out_until_another_writer_adds_some(spark, tmp_pat
     upkeep.requeue_failures(SyncStore(spark, str(tmp_path), store.base_state), T0)
     late.commit()
     assert {r.entity_id for r in store.pending().collect()} == {1, 5}
+
+
+def test_state_moves_only_the_wanted_fields_of_records(spark, tmp_path):
+    store = SyncStore(spark, str(tmp_path), frame(spark, [state_row(i, [owner(str(i))]) for i in (5, 6)], schemas.STATE))
+    sync.ingest_batch(store, frame(spark, [landed(10, 5)], schemas.LANDED_EVENT))
+    slim = store.state(record_fields=OWNERS)
+    assert slim.schema["payload"].dataType.fieldNames() == list(OWNERS)
+    rows = lambda state: {(r.entity_id, r.nr) for r in reconcile.owner_normalize(state).collect()}
+    assert rows(slim) == rows(store.state()) == {(5, "5"), (6, "6")}
