@@ -32,3 +32,14 @@ def level_code(level_name: Column, level_codes: Mapping[str, int] = schemas.LEVE
         value = F.lit(code).cast("int")
         expr = F.when(test, value) if expr is None else expr.when(test, value)
     return expr
+
+
+def compared_parts(owners: Column) -> Column:
+    """The owners of a record with only their ids and ownership level, which is all that the reconciliation compares."""
+    return F.transform(
+        owners,
+        lambda o: F.struct(
+            o["personidentifikator"].alias("personidentifikator"),
+            F.struct(o["eierforhold"]["eiernivaa"].alias("eiernivaa")).alias("eierforhold"),
+        ),
+    )

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrecon import schemas
+from feedrecon.functions.owners import compared_parts
+from feedrecon.operators import enrich as enrich_ops
 from feedrecon.operators import history
 from feedrecon.operators import reconcile as rec
 from feedrecon.plans import sync
 from feedrecon.session import new_run_dir
 from feedrecon.sources import sinks
 from feedrecon.sources import tables as tb
-from feedrecon.sources.store import OWNERS, SyncStore
+from feedrecon.sources.store import SyncStore
 
 DISCREPANCY = ("entity_id", "nr", "level_code", "diff_type", "person_class")
 
@@ -41,10 +43,13 @@ def publish_discrepancies(spark: SparkSession, state: DataFrame, register: DataF
 
 
 def _marked(rows: DataFrame, keys: DataFrame, name: str, mark: str) -> DataFrame:
-    """``rows`` with a boolean ``mark``: whether ``name``, null included, is among the distinct ``keys``."""
-    named = keys.select(F.col(name).alias("_key"), F.lit(True).alias("_hit"))
-    found = rows.join(named, rows[name].eqNullSafe(F.col("_key")), "left")
-    return found.withColumn(mark, F.coalesce("_hit", F.lit(False))).drop("_key", "_hit")
+    """``rows`` with a flag ``mark``: whether ``keys`` has their value of ``name``, null included.
+
+    Joined on the plain column, the rows lie where a later grouping by it and others needs them.
+    """
+    hits = keys.select(name).where(F.col(name).isNotNull()).withColumn("_hit", F.lit(True))
+    null_hit = keys.where(F.col(name).isNull()).agg(F.count("*") > 0).scalar()
+    return rows.join(hits, name, "left").withColumn(mark, F.when(F.col(name).isNull(), null_hit).otherwise(F.col("_hit").isNotNull())).drop("_hit")
 
 
 def update_discrepancies(
@@ -73,12 +78,17 @@ def update_discrepancies(
 
     def differences(written: dict[str, DataFrame]) -> DataFrame:
         inside = lambda rows: _marked(rows, written["affected_properties"], "entity_id", "hit")
-        source = inside(rec.comparable_owners(rec.owner_normalize(state))).where("hit").drop("hit")
+        # Cut by property before its owners are spread out, the state stays where its own rows were put together.
+        moved = state.join(written["affected_properties"], "entity_id", "left_semi")
+        source = rec.comparable_owners(rec.owner_normalize(moved))
         again = rec.symmetric_diff(source, inside({**old, **written}["register_owners"]).where("hit"))
         return inside(old["differences"]).where("not hit").drop("hit").unionByName(again)
 
     def discrepancies(written: dict[str, DataFrame]) -> DataFrame:
-        both = lambda rows: _marked(_marked(rows, written["affected_properties"], "entity_id", "moved"), written["affected_ids"], "nr", "renamed")
+        def both(rows: DataFrame) -> DataFrame:
+            rows = _marked(rows, written["affected_properties"], "entity_id", "moved")
+            return rows.withColumn("renamed", F.lit(False)) if persons is None else _marked(rows, written["affected_ids"], "nr", "renamed")
+
         again = rec.filter_and_label(both(written["differences"]).where("moved or renamed"), {**old, **written}["register_persons"])
         return both(old["discrepancies"]).where("not (moved or renamed)").select(*DISCREPANCY).unionByName(again.select(*DISCREPANCY))
 
@@ -97,6 +107,20 @@ def changed_properties(work: sync.BatchWork) -> DataFrame:
     return reduce(DataFrame.unionByName, [rows.select("entity_id") for rows in work.changes])
 
 
+def records_by_month(events: DataFrame, pending: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The latest record of every event (``event_uuid``, ``fetched_at``, ``payload``), once for each ``month`` that may ask for it.
+
+    A month asks for the records of the ``events`` (event_uuid, month) landed in it, and the first one also for those of the
+    state rows that are ``pending`` before.
+    """
+    first = events.agg(F.min("month").alias("month"))
+    waiting = pending.select(F.col("event.event_uuid").alias("event_uuid")).crossJoin(first)
+    asked = events.select("event_uuid", "month").unionByName(waiting).where("event_uuid is not null")
+    months = asked.groupBy("event_uuid").agg(F.collect_set("month").alias("months"))
+    found = enrich_ops.latest_records(payloads).join(months, "event_uuid")
+    return found.select("event_uuid", "fetched_at", "payload", F.explode("months").alias("month"))
+
+
 MONTH_ROW = "month date, events long, synced long, failed long, deleted long, discrepancies long, opened long, closed long"
 
 
@@ -106,21 +130,31 @@ def replay_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each month's events, by landing time, are ingested and enriched as a committed batch, and its discrepancy table is
     published as a version of its own, updated from the properties that the month has changed. Opened and closed
     discrepancies are counted per property, owner id, level and direction, the first month's against the state as it was
-    before. Only one row of counts per month goes through the driver.
+    before. The fetched records are laid out by month once, so that a month reads only those that it may ask for. Only one
+    row of counts per month goes through the driver.
     """
     root = new_run_dir(spark, "replay_by_month")
     state = tb.property_state(spark, tables_dir)
-    events, payloads = tb.feed_events(spark, tables_dir), tb.payloads(spark, tables_dir)
+    events = tb.feed_events(spark, tables_dir).withColumn("month", F.trunc("landed_at", "month"))
+    records = records_by_month(events, state.where(F.col("status") == schemas.STATUS_PENDING), tb.payloads(spark, tables_dir))
+    records.write.partitionBy("month").parquet(f"{root}/records")
+    records = spark.read.schema(records.schema).parquet(f"{root}/records")
     store = SyncStore(spark, f"{root}/store", state)
     before = publish_discrepancies(spark, state, *register_snapshots(spark, tables_dir), f"{root}/versions")
 
     open_now = before.select(*history.DISCREPANCY_KEY).distinct().count()
 
-    rows, month = [], F.trunc("landed_at", "month")
-    for (first,) in events.select(month.alias("month")).distinct().orderBy("month").collect():
-        work = sync.ingest_and_enrich_batch(store, events.where(month == first), payloads)
-        after = update_discrepancies(spark, store.state(record_fields=OWNERS), changed_properties(work), f"{root}/versions")
-        statuses = {r.status: r["count"] for r in store.state().groupBy("status").count().collect()}
+    owners = compared_parts(F.col("payload.eieropplysninger")).alias("eieropplysninger")
+    kept = state.select("entity_id", "payload", "status")  # what the comparison needs of the state, brought forward month by month
+    rows = []
+    for (first,) in events.select("month").distinct().orderBy("month").collect():
+        this_month = F.col("month") == first
+        work = sync.ingest_and_enrich_batch(store, events.where(this_month).drop("month"), records.where(this_month).drop("month"))
+        kept = SyncStore.newest(kept, None, work.changes, [owners])
+        kept.write.parquet(f"{root}/compared/month={first}")
+        kept = spark.read.schema(kept.schema).parquet(f"{root}/compared/month={first}")
+        after = update_discrepancies(spark, kept, changed_properties(work), f"{root}/versions")
+        statuses = {r.status: r["count"] for r in kept.groupBy("status").count().collect()}
         moved = history.changes(before.select(*history.DISCREPANCY_KEY), after.select(*history.DISCREPANCY_KEY))
         opened, closed = moved.agg(F.count_if(F.col("change") == history.OPENED), F.count_if(F.col("change") == history.CLOSED)).first()
         counts = [statuses.get(s, 0) for s in (schemas.STATUS_SYNCED, schemas.STATUS_FAILED, schemas.STATUS_DELETED)]

@@ -98,6 +98,22 @@ def test_replay_by_month(spark, tables):
         before = after
 
 
+class Seen(Exception):
+    pass
+
+
+def test_a_replayed_month_reads_only_the_records_it_may_ask_for(spark, tables, monkeypatch):
+    def look(store, landed, payloads):
+        raise Seen({r.event_uuid for r in landed.collect()}, Counter(r.event_uuid for r in payloads.collect()))
+
+    monkeypatch.setattr(sync, "ingest_and_enrich_batch", look)
+    with pytest.raises(Seen) as first_month:
+        versions.replay_by_month(spark, tables)
+    asked, records = first_month.value.args
+    stored = {r.event_uuid for r in tb.payloads(spark, tables).collect()}
+    assert records == Counter(asked & stored) and stored - asked
+
+
 def test_correcting_the_register(spark, tables):
     state, owners, persons = tb.property_state(spark, tables), tb.register_owners(spark, tables), tb.register_persons(spark, tables)
     register, table = rec.register_owner_snapshot(owners), full(state, spark, tables)
