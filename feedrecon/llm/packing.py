@@ -14,6 +14,7 @@ import os
 import zlib
 from functools import lru_cache
 from itertools import islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +27,24 @@ CAPACITY = 4096
 END_OF_TEXT = 1
 TOKENIZER = "word_bpe_49k.json"
 KEPT_WORDS = 200_000  # whose ids a Python worker remembers, in about 40 MB, and as many from before
-MARK = "<|startoftext|>"  # the tokenizer cuts a text here, whatever stands around it
+MARK = "\x01"  # between white space, a control character becomes one id of its own
 
 
 class WordTokens:
     """Token ids of whole texts from a tokenizer that drops white space, so that words can be encoded once each.
 
     New words go through the tokenizer many at a time, with a mark in between. When as many as are to be remembered
-    have come, those that have been used since the last time are kept, so frequent words are never forgotten.
+    have come, those that have been used since the last time are kept, so frequent words are never forgotten. Punctuation
+    after a word is encoded apart where the tokenizer cuts it off too, so that a word is the same at the end of a sentence.
     """
 
     def __init__(self, path: str, kept: int = KEPT_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.kept = Tokenizer.from_file(path), kept
-        self.mark = self.tokenizer.token_to_id(MARK)
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        cut = self.tokenizer.pre_tokenizer
+        self.ends = "".join(c for c in punctuation if cut and len(cut.pre_tokenize_str(f"a{c}")) == 2)
         self.seen: dict[str, bytes] = {"": b""}
         self.before: dict[str, bytes] = {}
 
@@ -52,7 +56,7 @@ class WordTokens:
         new = set().union(*parts) - self.seen.keys()
         known = new & self.before.keys()
         self.seen.update((word, self.before[word]) for word in known)
-        self._encode(list(new - known))
+        self._add(new - known)
         get = self.seen.__getitem__
         return [b"".join(map(get, part)) for part in parts]
 
@@ -60,14 +64,27 @@ class WordTokens:
         """Between tasks, remember only the words met first, most of them frequent ones."""
         self.before, self.seen = {}, dict(islice(self.seen.items(), kept))
 
+    def _add(self, words: set[str]) -> None:
+        whole, ended = set(), []
+        for word in words:
+            stem = word.rstrip(self.ends)
+            if len(stem) < len(word) and stem[-1:].isalpha() and "<|" not in word:  # which may begin a special token
+                end = word[len(stem) :]
+                ended.append((word, stem, end))
+                whole.update((stem, end))
+            else:
+                whole.add(word)
+        self._encode(list(whole - self.seen.keys()))
+        self.seen.update([(word, self.seen[stem] + self.seen[end]) for word, stem, end in ended])
+
     def _encode(self, words: list[str]) -> None:
-        marked = [word for word in words if "<|" in word]  # may hold a mark itself
+        marked = [word for word in words if MARK in word]
         for word, found in zip(marked, self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)):
             self.seen[word] = np.array(found.ids, dtype="<u4").tobytes()
-        plain = [word for word in words if "<|" not in word]
+        plain = [word for word in words if MARK not in word]
         for i in range(0, len(plain), 5_000):
             some = plain[i : i + 5_000]
-            ids = np.array(self.tokenizer.encode_batch_fast([MARK.join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
             data, start = ids.tobytes(), 0
             for word, end in zip(some, [*np.flatnonzero(ids == self.mark).tolist(), len(ids)], strict=True):
                 self.seen[word] = data[start : 4 * end]

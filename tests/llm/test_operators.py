@@ -254,6 +254,16 @@ def test_token_ids_are_those_of_whole_texts():
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [x.ids for x in whole]
 
 
+def test_a_word_is_encoded_once_whatever_ends_its_sentence(monkeypatch):
+    encode = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    asked, plain = [], encode._encode
+    monkeypatch.setattr(encode, "_encode", lambda words: asked.extend(words) or plain(words))
+    texts = ["hus hus, hus. hus!? hus", "hus' it's… it's…, a<|endoftext|> x\x01 \x01, 1. é\u0301."]  # made up for the test
+    found = encode(texts[:1]) + encode(texts[1:])
+    assert asked.count("hus") == 1 and not {"hus,", "hus.", "hus!?", "hus'"} & set(asked)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [encode.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_classifiers_learn_from_a_bounded_sample(spark):
     docs = spark.range(4000).selectExpr("id doc_id", "'x' text")
     labels = docs.selectExpr("doc_id", "if(doc_id % 10 = 0, null, int(doc_id % 2)) label")
