@@ -33,7 +33,8 @@ MARK = "\x01"  # between white space, a control character becomes one id of its
 class WordTokens:
     """Token ids of whole texts from a tokenizer that drops white space, so that words can be encoded once each.
 
-    New words go through the tokenizer many at a time, with a mark in between. When as many as are to be remembered
+    New words go through the tokenizer many at a time: words of letters alone, most of all, are told apart by the tokens
+    that end a word, if the tokenizer has such, and others by a mark in between. When as many as are to be remembered
     have come, those that have been used since the last time are kept, so frequent words are never forgotten. Punctuation
     after a word is encoded apart where the tokenizer cuts it off too, so that a word is the same at the end of a sentence.
     """
@@ -45,6 +46,9 @@ class WordTokens:
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         cut = self.tokenizer.pre_tokenizer
         self.ends = "".join(c for c in punctuation if cut and len(cut.pre_tokenize_str(f"a{c}")) == 2)
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # by id: whether it ends a word
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.seen: dict[str, bytes] = {"": b""}
         self.before: dict[str, bytes] = {}
 
@@ -65,8 +69,8 @@ class WordTokens:
         self.before, self.seen = {}, dict(islice(self.seen.items(), kept))
 
     def _add(self, words: set[str]) -> None:
-        whole, ended = set(), []
-        for word in words:
+        whole, ended = {word for word in words if word.isalpha()}, []
+        for word in words - whole:
             stem = word.rstrip(self.ends)
             if len(stem) < len(word) and stem[-1:].isalpha() and "<|" not in word:  # which may begin a special token
                 end = word[len(stem) :]
@@ -78,6 +82,19 @@ class WordTokens:
         self.seen.update([(word, self.seen[stem] + self.seen[end]) for word, stem, end in ended])
 
     def _encode(self, words: list[str]) -> None:
+        letters = [word for word in words if word.isalpha()]
+        words = [word for word in words if not word.isalpha()]
+        for i in range(0, len(letters), 5_000):
+            some = letters[i : i + 5_000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) != len(some):  # the tokenizer splits one of them
+                words += some
+                continue
+            data, start = ids.tobytes(), 0
+            for word, end in zip(some, (4 * ends).tolist()):
+                self.seen[word] = data[start:end]
+                start = end
         marked = [word for word in words if MARK in word]
         for word, found in zip(marked, self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)):
             self.seen[word] = np.array(found.ids, dtype="<u4").tobytes()

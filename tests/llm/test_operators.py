@@ -264,6 +264,23 @@ def test_a_word_is_encoded_once_whatever_ends_its_sentence(monkeypatch):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [encode.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_of_letters_need_no_marks():
+    """Also beside a word that lower-casing splits in two."""
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encode = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    asked, plain, encode.tokenizer = [], encode.tokenizer, Recorder()
+    texts = ["hus Gate überfahrenen", "İstanbul veien hus"]
+    found = encode(texts[:1])
+    assert asked and not any(packing.MARK in text for text in asked)
+    found += encode(texts[1:])
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_classifiers_learn_from_a_bounded_sample(spark):
     docs = spark.range(4000).selectExpr("id doc_id", "'x' text")
     labels = docs.selectExpr("doc_id", "if(doc_id % 10 = 0, null, int(doc_id % 2)) label")
