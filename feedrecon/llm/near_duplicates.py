@@ -1,19 +1,18 @@
 """Near-duplicate documents: an exact Jaccard join of word n-gram sets, and the groups that its links form.
 
 Two sets that are alike enough share one of the first few n-grams of a common
-order, rarest first. Documents that share such a prefix n-gram are candidates;
-length, positional and suffix filters drop most of them, and each pair left is
-verified once on its whole sets. As only the groups are asked for, pairs whose
-documents a chain of links already joins need no check. The first rounds link
-each document to a few likely partners, so that a large group of near copies
-comes together without its pairs being listed; the last compares all candidates
-that are still apart, so no link between groups is lost.
+order, rarest first. Documents that share such a prefix n-gram are candidates,
+unless too little of their sets is left from there on; a filter on the sets'
+sizes per hash range drops more of them, and each pair left is verified once on
+its whole sets. As only the groups are asked for, pairs whose documents a chain
+of links already joins need no check. So each document first meets the least
+edited one that it shares n-grams with, which brings a large group of near
+copies together without its pairs being listed; then all candidates that are
+still apart are compared, so no link between groups is lost.
 """
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -27,8 +26,6 @@ SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS  # hash slots of the frequency table that orders the n-grams
 BLOCK = 4096  # slots per row while tasks' tables are added up
 RANGES = 64  # hash ranges whose sizes the suffix filter compares
-CENTRES = 3  # others that a document is compared with in each round
-FEW_LINKS = 100  # rounds end once no more than one pair in this many links
 
 
 def _frequencies(documents: DataFrame, width: int) -> np.ndarray:
@@ -128,39 +125,36 @@ def _linked(pairs: DataFrame, summaries: DataFrame, documents: DataFrame, width:
 
 
 def _apart(postings: DataFrame, joined: DataFrame) -> DataFrame:
-    """The postings (token, doc_id, n, place) of n-grams whose documents are not all in one component yet."""
+    """The postings (token, doc_id, n, left) of n-grams whose documents are not all in one component yet."""
     labelled = postings.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
     mixed = labelled.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    return common.stored(labelled.join(mixed.select("token"), "token").select("token", "doc_id", "n", "place", "component"), "ngram-apart")
+    return common.stored(labelled.join(mixed.select("token"), "token").select("token", "doc_id", "n", "left", "component"), "ngram-apart")
 
 
-def _centres(apart: DataFrame, tested: DataFrame, links: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of each document and up to ``CENTRES`` others, of other components, that it shares most n-grams with.
+def _alike(a: str, b: str, n_a: str, n_b: str, percent: int) -> Column:
+    """Whether two sets can be alike if an n-gram is the first that they share; ``a`` and ``b`` are what is left from it on.
 
-    The others are drawn anew each ``turn``, in the same order for every n-gram. Documents whose earlier comparisons
-    mostly linked come first: they lie in the middle of their group, where a copy with many edits finds its link.
+    A linked pair meets this at its first shared n-gram, so pairs that meet it at none need no comparison.
     """
-    ends = tested.withColumn("linked", F.lit(0)).unionByName(links.withColumn("linked", F.lit(1)))
-    ends = ends.select(F.explode(F.array("a", "b")).alias("doc_id"), "linked").groupBy("doc_id").agg(
-        ((F.sum("linked") + 1) / (F.count_if(F.col("linked") == 0) + 2)).alias("share")
-    )
-    apart = apart.join(ends, "doc_id", "left")
-    weight = F.pow(F.coalesce("share", F.lit(0.5)), F.lit(4))
-    draws = [
-        F.min(F.struct(-weight * F.pmod(F.xxhash64(F.lit(turn), F.lit(k), "doc_id"), F.lit(1 << 20)), "doc_id", "n", "component")) for k in range(CENTRES)
-    ]
-    met = (
-        apart.join(apart.groupBy("token").agg(F.array_distinct(F.array(*draws)).alias("centres")), "token")
-        .select("doc_id", "n", "component", F.explode("centres").alias("centre")).where("component <> centre.component")
-        .where(_enough(F.least("n", "centre.n"), F.col("n"), F.col("centre.n"), percent))
-        .groupBy("doc_id", F.col("centre.doc_id").alias("other")).agg(F.count("*").alias("shared"))
-    )
-    best = met.groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_set(F.struct("shared", "other")), asc=False), 1, CENTRES).alias("best"))
-    best = best.select("doc_id", F.explode("best.other").alias("other"))
+    return _enough(F.least(a, b), F.col(n_a), F.col(n_b), percent)
+
+
+def _partners(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each document and the ``centre`` that it shares most n-grams with."""
+    met = shared.where("doc_id <> centre.doc_id").where(_alike("left", "centre.left", "n", "centre.n", percent))
+    met = met.groupBy("doc_id", F.col("centre.doc_id").alias("other")).count()
+    best = met.groupBy("doc_id").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
     return best.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
 
 
+def _candidates(apart: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that may link."""
+    a, b = (apart.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "left", "component"))) for x in "ab")
+    met = a.join(b, "token").where("doc_id_a > doc_id_b and component_a <> component_b").where(_alike("left_a", "left_b", "n_a", "n_b", percent))
+    return met.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
 def group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document (doc_id, text).
 
@@ -175,49 +169,20 @@ def group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     classes = everything.where("n > 0").groupBy("n", "key", "key2").agg(F.min("doc_id").alias("first"))
     classes = common.stored(classes, "ngram-classes")
     firsts = everything.join(classes.select(F.col("first").alias("doc_id")), "doc_id")
-    postings = firsts.select("doc_id", "n", F.posexplode("prefix").alias("place", "token"))
+    postings = firsts.select("doc_id", "n", F.posexplode("prefix").alias("place", "token")).withColumn("left", F.col("n") - F.col("place"))
 
-    by_size = Window.partitionBy("token").orderBy("n", "doc_id")
+    # The rarest n-grams come first, and those of edits are rare: where few come before a shared one, few edits were made.
+    by_edits = Window.partitionBy("token").orderBy(F.col("place") / F.col("n"), "doc_id")
     shared = (
-        postings.withColumn("before", F.lag("doc_id").over(by_size)).withColumn("after", F.lead("doc_id").over(by_size))
+        postings.withColumn("before", F.lag("doc_id").over(by_edits)).withColumn("after", F.lead("doc_id").over(by_edits))
+        .withColumn("centre", F.first(F.struct("doc_id", "n", "left")).over(by_edits))
         .where("before is not null or after is not null")
-        .withColumn("lowest", F.first("doc_id").over(by_size))
-    )
-    shared = common.stored(shared.drop("after"), "ngram-postings")
-
-    partner = shared.where("before is not null").select("doc_id", F.explode(F.array(
-        F.struct(F.lit(0).alias("kind"), F.col("before").alias("other")), F.struct(F.lit(1).alias("kind"), F.col("lowest").alias("other"))
-    )).alias("x")).groupBy("doc_id", "x").count()
-    pairs = partner.groupBy("doc_id", "x.kind").agg(F.max_by("x.other", F.struct("count", "x.other")).alias("other"))
-    pairs = pairs.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).where("a <> b").distinct()
-
-    pairs = common.stored(pairs, "ngram-partners")
-    links = _linked(pairs, everything, documents, width, percent)
-    joined = components(links, "ngram-components")
-
-    # Large groups of near copies come together round by round, each document meeting a few others, before the rest is
-    # compared in full. Once few of a round's pairs link, most of what is left belongs apart.
-    tested, apart = pairs, _apart(shared.select("token", "doc_id", "n", "place"), joined)
-    for turn in itertools.count(1):
-        pairs = common.stored(_centres(apart, tested, links, turn, percent).join(tested, ["a", "b"], "left_anti"), "ngram-partners")
-        more = _linked(pairs, everything, documents, width, percent)
-        found = more.count()
-        if found:
-            joined = components(joined.toDF("a", "b").unionByName(more), "ngram-components")
-            apart = _apart(apart.drop("component"), joined)
-        tested, links = tested.unionByName(pairs), links.unionByName(more)
-        if found * FEW_LINKS <= pairs.count():
-            break
-
-    a, b = (apart.toDF("token", x, f"n_{x}", f"place_{x}", f"component_{x}") for x in "ab")
-    # What two sets can share at most, given that they share the n-gram at these places of the common order.
-    bound = F.least("place_a", "place_b") + 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) - 1
-    rest = (
-        a.join(b, "token").where("a > b and component_a <> component_b")
-        .where(_enough(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent))
-        .where(_enough(bound, F.col("n_a"), F.col("n_b"), percent))
-        .select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
     )
+    shared = common.stored(shared.select("token", "doc_id", "n", "left", "centre"), "ngram-postings")
+
+    pairs = common.stored(_partners(shared, percent), "ngram-partners")
+    joined = components(_linked(pairs, everything, documents, width, percent), "ngram-components")
+    rest = _candidates(_apart(shared.drop("centre"), joined), percent).join(pairs, ["a", "b"], "left_anti")
     more = _linked(rest, everything, documents, width, percent)
     if not more.isEmpty():
         joined = components(joined.toDF("a", "b").unionByName(more), "ngram-components")

@@ -235,6 +235,13 @@ def test_a_large_group_of_near_copies_comes_together_as_by_direct_comparison(spa
     assert found == dict(enumerate(group)) and 60 < len(set(group)) < 240
 
 
+def test_only_documents_that_may_link_are_compared(spark):
+    """Of 100 documents that share an n-gram, those with too little left from it on are no candidates."""
+    rows = [(7, i, 100, 99 if i < 3 else 90, i) for i in range(100)]
+    apart = spark.createDataFrame(rows, "token long, doc_id long, n long, left long, component long")
+    assert {tuple(r) for r in near_duplicates._candidates(apart, 85).collect()} == {(1, 0), (2, 0), (2, 1)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates.group(none).count() == repeated_text.remove_repeats(none).count() == 0
