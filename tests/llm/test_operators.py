@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import random
 import re
+import tempfile
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -242,6 +245,20 @@ def test_only_documents_that_may_link_are_compared(spark):
     assert {tuple(r) for r in near_duplicates._candidates(apart, 85).collect()} == {(1, 0), (2, 0), (2, 1)}
 
 
+def test_stored_tables_leave_no_shuffled_data_behind(spark):
+    folder = spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
+
+    def shuffled():
+        return set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data"))
+
+    before = shuffled()
+    found = common.stored(spark.range(1000).repartition(7, "id"), "test")
+    until = time.monotonic() + 20  # files are deleted in the background
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before and found.count() == 1000
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates.group(none).count() == repeated_text.remove_repeats(none).count() == 0
