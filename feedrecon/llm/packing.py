@@ -13,11 +13,12 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
-from itertools import islice
-from string import punctuation
+from itertools import islice, pairwise
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,14 +30,22 @@ TOKENIZER = "word_bpe_49k.json"
 KEPT_WORDS = 200_000  # whose ids a Python worker remembers, in about 40 MB, and as many from before
 MARK = "\x01"  # between white space, a control character becomes one id of its own
 
+# By the last byte of an ASCII character or both bytes of a longer one: whether it is a letter. A capital that becomes a small
+# letter and an accent does not count, as the accent belongs to the punctuation after it.
+SHORT = np.where(np.arange(256) < 0x80, 0, 256)
+LETTERS = np.zeros(1 << 16, dtype=bool)
+LETTERS[[int.from_bytes(chr(i).encode()) for i in range(0x800) if chr(i).lower().isalpha()]] = True
+
 
 class WordTokens:
     """Token ids of whole texts from a tokenizer that drops white space, so that words can be encoded once each.
 
+    Texts are split and put together as columns, and only the distinct words of a call are looked up one by one.
     New words go through the tokenizer many at a time: words of letters alone, most of all, are told apart by the tokens
     that end a word, if the tokenizer has such, and others by a mark in between. When as many as are to be remembered
     have come, those that have been used since the last time are kept, so frequent words are never forgotten. Punctuation
-    after a word is encoded apart where the tokenizer cuts it off too, so that a word is the same at the end of a sentence.
+    after a letter is cut off where the tokenizer does so too, and capitals become small letters where it makes them so;
+    thus a word is the same at either end of a sentence.
     """
 
     def __init__(self, path: str, kept: int = KEPT_WORDS):
@@ -44,43 +53,60 @@ class WordTokens:
 
         self.tokenizer, self.kept = Tokenizer.from_file(path), kept
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        cut = self.tokenizer.pre_tokenizer
-        self.ends = "".join(c for c in punctuation if cut and len(cut.pre_tokenize_str(f"a{c}")) == 2)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        cut, form = self.tokenizer.pre_tokenizer, self.tokenizer.normalizer
+        ends = [c for c in punctuation if cut and all(cut.pre_tokenize_str(x)[0][0] == "a" for x in (f"a{c}", f"a{c}a"))]
+        ends = set(ends).difference(*self.special)
+        self.ends = np.isin(np.arange(256), [ord(c) for c in ends])
+        self.lowers = bool(form) and form.normalize_str(ascii_uppercase) == ascii_lowercase
         suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # by id: whether it ends a word
         self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.seen: dict[str, bytes] = {"": b""}
         self.before: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
+    def __call__(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """Ids as little-endian unsigned 32-bit values, one string of bytes per text."""
-        parts = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
+        parts = pc.split_pattern(self._spaced(pa.array(texts, pa.string()) if isinstance(texts, list) else texts), " ")
+        distinct = parts.flatten().dictionary_encode()
+        # To split one long string is far quicker than to fetch words from a column one by one.
+        data, offsets = common.buffer(distinct.dictionary)
+        words = np.insert(data, offsets[1:-1], ord(" ")).tobytes().decode().split(" ")
         if len(self.seen) > self.kept:
             self.before, self.seen = self.seen, {"": b""}
-        new = set().union(*parts) - self.seen.keys()
-        known = new & self.before.keys()
-        self.seen.update((word, self.before[word]) for word in known)
-        self._add(new - known)
-        get = self.seen.__getitem__
-        return [b"".join(map(get, part)) for part in parts]
+        found = list(map(self.seen.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if self.before:
+            self.seen.update([(words[i], self.before[words[i]]) for i in new if words[i] in self.before])
+        self._encode([words[i] for i in new if words[i] not in self.seen])
+        for i in new:
+            found[i] = self.seen[words[i]]
+        _, places, data = pa.array(found, pa.large_binary()).take(distinct.indices).buffers()
+        cuts = np.frombuffer(places, dtype=np.int64)[parts.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[start:end]) for start, end in pairwise(cuts)]
+
+    def _spaced(self, texts: pa.Array) -> pa.Array:
+        """Texts of the same tokens, with spaces as the only white space and between letters and punctuation after them."""
+        data, offsets = common.buffer(texts)
+        data = np.where(common.WHITE_SPACE[data], np.uint8(ord(" ")), data)
+        if self.lowers:
+            after = np.append(data[1:], np.uint8(0))
+            # Other letters than these may be accents, with which a capital can become one letter where a small one cannot.
+            small = np.where((after < 0x80) | (after == 0xC3), common.LOWER[data], data)
+            text = small.tobytes()
+            if not any(token.encode() in text for token in self.special):
+                data = small
+        ends = np.flatnonzero(self.ends[data])
+        ends = ends[ends > 1]
+        cuts = ends[LETTERS[data[ends - 2].astype(np.int64) * SHORT[data[ends - 1]] + data[ends - 1]]]
+        offsets = offsets + np.searchsorted(cuts, offsets)
+        return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(np.insert(data, cuts, ord(" "))))
 
     def rest(self, kept: int = 50_000) -> None:
         """Between tasks, remember only the words met first, most of them frequent ones."""
         self.before, self.seen = {}, dict(islice(self.seen.items(), kept))
 
-    def _add(self, words: set[str]) -> None:
-        whole, ended = {word for word in words if word.isalpha()}, []
-        for word in words - whole:
-            stem = word.rstrip(self.ends)
-            if len(stem) < len(word) and stem[-1:].isalpha() and "<|" not in word:  # which may begin a special token
-                end = word[len(stem) :]
-                ended.append((word, stem, end))
-                whole.update((stem, end))
-            else:
-                whole.add(word)
-        self._encode(list(whole - self.seen.keys()))
-        self.seen.update([(word, self.seen[stem] + self.seen[end]) for word, stem, end in ended])
-
     def _encode(self, words: list[str]) -> None:
         letters = [word for word in words if word.isalpha()]
         words = [word for word in words if not word.isalpha()]
@@ -126,7 +152,7 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> Da
         for batch in batches:
             for part in common.chunks(batch, "text"):
                 rows = []
-                for doc, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text").to_pylist())):
+                for doc, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text"))):
                     ids += end
                     for i, at in enumerate(range(0, len(ids), 4 * capacity)):
                         piece = ids[at : at + 4 * capacity]

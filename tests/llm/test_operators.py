@@ -288,6 +288,17 @@ def test_a_word_is_encoded_once_whatever_ends_its_sentence(monkeypatch):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [encode.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_a_word_is_encoded_once_whatever_its_capitals(monkeypatch):
+    encode = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    asked, plain = [], encode._encode
+    monkeypatch.setattr(encode, "_encode", lambda words: asked.extend(words) or plain(words))
+    # Made up for the test: accents that only small letters join, special tokens in capitals, and letters at the edges of texts.
+    texts = ["Hus HUS hus", "(Hus) hus-Hus\tДом, ΟΔΟΣ.", "J\u030c E\u0301 T\u0308, İ, İ", "a", ".b's, DON'T", "É", "<|STARTOFTEXT|>", "A<|endoftext|>B"]
+    found = encode(texts[:1]) + encode(texts[1:6]) + encode(texts[6:])
+    assert asked.count("hus") == 1 and not {"Hus", "HUS", "Дом,"} & set(asked)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [encode.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_words_of_letters_need_no_marks():
     """Also beside a word that lower-casing splits in two."""
 
